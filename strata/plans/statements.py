@@ -1,0 +1,86 @@
+"""Reference SQL: DuckDB statements stating what each query returns.
+
+Each statement runs over the raw tables registered under their own names.
+The silver and gold layers are spelled out once as common table expressions
+(``cleanse.SILVER_TABLES_SQL`` and ``star.STAR_TABLES_SQL``) and each query
+adds its own select, kept beside the query's code.  They serve as
+independent checks of the Spark jobs on small data.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from strata.operators import analyses, cleanse, explore, quality, reports, star
+
+
+def date_literal(as_of: dt.date | str | None) -> str:
+    """SQL for the run date: a DATE literal, or CURRENT_DATE when not given."""
+    return "CURRENT_DATE" if as_of is None else f"DATE '{as_of}'"
+
+
+def with_layers(select_sql: str, as_of: dt.date | str | None = None) -> str:
+    """A complete statement: silver and gold CTEs followed by ``select_sql``."""
+    prefix = "WITH " + cleanse.SILVER_TABLES_SQL.strip() + ",\n" + star.STAR_TABLES_SQL.strip()
+    return (prefix + "\n" + select_sql.strip()).replace("{as_of}", date_literal(as_of))
+
+
+#: Select per query name, over the layer CTEs.
+SELECTS = {
+    "silver_customers": cleanse.SILVER_CUSTOMERS_SQL,
+    "silver_products": cleanse.SILVER_PRODUCTS_SQL,
+    "silver_sales": cleanse.SILVER_SALES_SQL,
+    "silver_erp_customers": cleanse.SILVER_ERP_CUSTOMERS_SQL,
+    "silver_erp_locations": cleanse.SILVER_ERP_LOCATIONS_SQL,
+    "silver_erp_categories": cleanse.SILVER_ERP_CATEGORIES_SQL,
+    "dim_customers": star.DIM_CUSTOMERS_SQL,
+    "dim_products": star.DIM_PRODUCTS_SQL,
+    "fact_sales": star.FACT_SALES_SQL,
+    "distinct_countries": explore.DISTINCT_COUNTRIES_SQL,
+    "product_hierarchy": explore.PRODUCT_HIERARCHY_SQL,
+    "customers_by_country": explore.CUSTOMERS_BY_COUNTRY_SQL,
+    "customers_by_gender": explore.CUSTOMERS_BY_GENDER_SQL,
+    "products_by_category": explore.PRODUCTS_BY_CATEGORY_SQL,
+    "avg_cost_by_category": explore.AVG_COST_BY_CATEGORY_SQL,
+    "customer_age_range": explore.CUSTOMER_AGE_RANGE_SQL,
+    "order_date_range": explore.ORDER_DATE_RANGE_SQL,
+    "ordering_customers": explore.ORDERING_CUSTOMERS_SQL,
+    "key_metrics": explore.KEY_METRICS_SQL,
+    "revenue_by_category": explore.REVENUE_BY_CATEGORY_SQL,
+    "revenue_by_customer": explore.REVENUE_BY_CUSTOMER_SQL,
+    "items_by_country": explore.ITEMS_BY_COUNTRY_SQL,
+    "top_products": explore.TOP_PRODUCTS_SQL,
+    "bottom_products": explore.BOTTOM_PRODUCTS_SQL,
+    "ranked_products": explore.RANKED_PRODUCTS_SQL,
+    "top_customers": explore.TOP_CUSTOMERS_SQL,
+    "least_active_customers": explore.LEAST_ACTIVE_CUSTOMERS_SQL,
+    "sales_by_year": analyses.SALES_BY_YEAR_SQL,
+    "sales_by_month": analyses.SALES_BY_MONTH_SQL,
+    "running_sales": analyses.RUNNING_SALES_SQL,
+    "product_performance": analyses.PRODUCT_PERFORMANCE_SQL,
+    "category_share": analyses.CATEGORY_SHARE_SQL,
+    "cost_bands": analyses.COST_BANDS_SQL,
+    "customer_segments": analyses.CUSTOMER_SEGMENTS_SQL,
+    "category_sales_by_year": analyses.CATEGORY_SALES_BY_YEAR_SQL,
+    "country_sales_by_year": analyses.COUNTRY_SALES_BY_YEAR_SQL,
+    "monthly_margin": analyses.MONTHLY_MARGIN_SQL,
+    "report_customers": reports.REPORT_CUSTOMERS_SQL,
+    "report_products": reports.REPORT_PRODUCTS_SQL,
+    "check_keys": quality.CHECK_KEYS_SQL,
+    "check_whitespace": quality.CHECK_WHITESPACE_SQL,
+    "profile_domain": quality.PROFILE_DOMAIN_SQL,
+    "check_cost": quality.CHECK_COST_SQL,
+    "check_validity_order": quality.CHECK_VALIDITY_ORDER_SQL,
+    "check_references": quality.CHECK_REFERENCES_SQL,
+    "check_int_dates": quality.CHECK_INT_DATES_SQL,
+    "check_sales_consistency": quality.CHECK_SALES_CONSISTENCY_SQL,
+    "check_birthdates": quality.CHECK_BIRTHDATES_SQL,
+    "profile_countries": quality.PROFILE_COUNTRIES_SQL,
+    "duplicate_sales_lines": quality.DUPLICATE_SALES_LINES_SQL,
+    "schema_violations": quality.SCHEMA_VIOLATIONS_SQL,
+    "column_profile": quality.COLUMN_PROFILE_SQL,
+}
+
+
+def statement(name: str, as_of: dt.date | str | None = None) -> str:
+    return with_layers(SELECTS[name], as_of)
