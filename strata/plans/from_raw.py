@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import analyses, cleanse, explore, quality, reports
 from strata.plans.layers import bronze_layer, run_date, silver_layer, star_from_raw
-from strata.sources.raw import read_raw
+from strata.sources import extracts
+from strata.sources.raw import read_extract_lines, read_raw
 
 
 # --- silver -----------------------------------------------------------------
@@ -273,3 +274,18 @@ def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, source_dir: str, table: str = "crm_sales_details") -> DataFrame:
     return quality.column_profile(read_raw(spark, source_dir, table))
+
+
+# --- delivered files -------------------------------------------------------
+
+
+def ingest_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.ingest_sales_files(read_extract_lines(spark, source_dir))
+
+
+def quarantine_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.quarantine_rejected_lines(read_extract_lines(spark, source_dir))
+
+
+def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.delivery_lateness(read_extract_lines(spark, source_dir))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from strata.operators import analyses, cleanse, explore, quality, reports, star
+from strata.sources import extracts
 
 
 def date_literal(as_of: dt.date | str | None) -> str:
@@ -79,6 +80,9 @@ SELECTS = {
     "duplicate_sales_lines": quality.DUPLICATE_SALES_LINES_SQL,
     "schema_violations": quality.SCHEMA_VIOLATIONS_SQL,
     "column_profile": quality.COLUMN_PROFILE_SQL,
+    "ingest_sales_files": extracts.INGEST_SALES_FILES_SQL,
+    "quarantine_rejected_lines": extracts.QUARANTINE_REJECTED_LINES_SQL,
+    "delivery_lateness": extracts.DELIVERY_LATENESS_SQL,
 }
 
 

@@ -14,8 +14,23 @@ from pyspark.sql import types as T
 TEXT_LIMIT = 50
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "STRING": T.StringType(),
+    "INT": T.IntegerType(),
+    "BIGINT": T.LongType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """A nullable schema from ``"name TYPE, name TYPE, ..."`` (flat types only)."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 BRONZE = {

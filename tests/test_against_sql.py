@@ -1,0 +1,48 @@
+"""Each query against its DuckDB reference statement on the sample and odd tables."""
+
+import collections
+import datetime as dt
+import os
+
+import duckdb
+import pytest
+
+from strata import schemas
+from strata.plans import from_raw, statements
+
+from conftest import AS_OF, DATA_DIR
+
+FOLDERS = [os.path.join(DATA_DIR, "sf0.01"), os.path.join(DATA_DIR, "odd")]
+DATED = {"silver_erp_customers", "customer_age_range", "report_customers", "report_products", "check_birthdates"}
+
+
+def _duck(folder):
+    con = duckdb.connect()
+    for t in list(schemas.BRONZE) + ["extract_lines"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+@pytest.fixture(scope="module", params=FOLDERS, ids=["sf0.01", "odd"])
+def folder(request):
+    return request.param
+
+
+@pytest.mark.parametrize("name", list(statements.SELECTS))
+def test_query_matches_reference_sql(spark, folder, name):
+    fn = getattr(from_raw, name)
+    df = fn(spark, folder, as_of=AS_OF) if name in DATED else fn(spark, folder)
+    cols = [c for c in df.columns if c != "dwh_create_date"]
+    got = collections.Counter(tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect())
+    cur = _duck(folder).execute(statements.statement(name, AS_OF if name in DATED else None))
+    assert [d[0] for d in cur.description] == cols
+    expected = collections.Counter(tuple(_norm(v) for v in r) for r in cur.fetchall())
+    assert got == expected
