@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata import schemas
 from strata.operators import cleanse
 from strata.operators.star import Star, build_star
+from strata.session import materialize
 from strata.sources.raw import read_raw
 
 _STARS: dict[tuple[str, str, str], Star] = {}
@@ -48,7 +49,11 @@ def silver_layer(
 
 
 def star_from_silver(silver: dict[str, DataFrame], as_of: dt.date | str | None = None) -> Star:
-    return build_star(silver, run_date(as_of))
+    """The gold star with its fact written once, so every analysis reads the
+    keyed lines (pruned to the columns it needs) instead of re-joining them."""
+    star = build_star(silver, run_date(as_of))
+    star.fact_sales = materialize(star.fact_sales, "fact_sales")
+    return star
 
 
 def star_from_raw(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> Star:

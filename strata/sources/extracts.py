@@ -101,10 +101,15 @@ def classify_lines(extract_lines: DataFrame, marker: str, schema: T.StructType)
     """Every data line of the matching files with its reject reason (NULL when good) and typed fields."""
     lines = _data_lines(extract_lines, marker)
     text = _text()
-    fields = _fields(text)
-    return lines.select(
+    parsed = F.struct(text.alias("t"), _fields(text).alias("f"))
+    # The checks read the split fields many times.  Binding them once through a
+    # lambda keeps the line split once per row even after the optimizer pushes
+    # a filter on ``reason`` below the projection.
+    reason = F.transform(F.array(parsed), lambda p: _reject_reason(p["t"], p["f"], schema))[0]
+    fields = F.col("_parsed.f")
+    return lines.select("file_name", "delivered_at", "line_no", "line", parsed.alias("_parsed")).select(
         "file_name", "delivered_at", "line_no", "line",
-        _reject_reason(text, fields, schema).alias("reason"),
+        reason.alias("reason"),
         *_typed(fields, schema),
     )
 
