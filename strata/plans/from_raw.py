@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import analyses, cleanse, explore, quality, reports
+from strata.plans import warehouse
 from strata.plans.layers import bronze_layer, run_date, silver_layer, star_from_raw
+from strata.session import scratch_path
 from strata.sources import extracts
 from strata.sources.raw import read_extract_lines, read_raw
 
@@ -289,3 +291,35 @@ def quarantine_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame
 
 def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return extracts.delivery_lateness(read_extract_lines(spark, source_dir))
+
+
+# --- load and refresh jobs ---------------------------------------------------
+# Each call stores its tables in a fresh warehouse folder under the session's
+# shared checkpoint folder; pass ``root`` to load into a chosen warehouse.
+
+
+def load_bronze(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return warehouse.load_bronze(spark, source_dir, root or scratch_path(spark, "warehouse"))
+
+
+def load_silver(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, "warehouse")
+    warehouse.load_bronze(spark, source_dir, root)
+    return warehouse.load_silver(spark, root, as_of)
+
+
+def build_star(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, "warehouse")
+    warehouse.load_bronze(spark, source_dir, root)
+    warehouse.load_silver(spark, root, as_of)
+    return warehouse.build_star(spark, root)
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
+    return warehouse.refresh_warehouse(spark, source_dir, root or scratch_path(spark, "warehouse"), as_of)
+
+
+def table_inventory(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, source_dir, root, as_of)
+    return warehouse.table_inventory(spark, root)
