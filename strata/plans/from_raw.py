@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import analyses, cleanse, explore, quality, reports
-from strata.plans import warehouse
+from strata.plans import incremental, warehouse
+from strata.plans.storage import Warehouse, timed_store
 from strata.plans.layers import bronze_layer, run_date, silver_layer, star_from_raw
 from strata.session import scratch_path
 from strata.sources import extracts
@@ -323,3 +324,39 @@ def table_inventory(spark: SparkSession, source_dir: str, root: str | None = Non
     root = root or scratch_path(spark, "warehouse")
     warehouse.refresh_warehouse(spark, source_dir, root, as_of)
     return warehouse.table_inventory(spark, root)
+
+
+# --- incremental jobs over delivered files -----------------------------------
+
+
+def append_sales_deliveries(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stores silver sales, applies every pending sales file once, returns the resulting table."""
+    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    if wh.current_version("silver", "crm_sales_details") is None:
+        timed_store(wh, "silver", "crm_sales_details", lambda: silver_sales(spark, source_dir), "initial")
+    appender = incremental.SalesAppender(wh)
+    appender.apply(read_extract_lines(spark, source_dir))
+    return appender.table()
+
+
+def upsert_customer_deliveries(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Starts from silver customers, merges every pending customer delivery, returns the merged table."""
+    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    merger = incremental.CustomerMerger(wh)
+    merger.initialise(silver_customers(spark, source_dir))
+    merger.apply(read_extract_lines(spark, source_dir))
+    return merger.table()
+
+
+def refresh_fact_months(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
+    """Builds the star, stores the fact by month, appends delivered sales and rewrites the months they touch."""
+    root = root or scratch_path(spark, "warehouse")
+    wh = Warehouse(spark, root)
+    if wh.current_version("gold", "fact_sales") is None:
+        warehouse.refresh_warehouse(spark, source_dir, root, as_of)
+    months = incremental.FactMonthRefresher(wh)
+    months.initialise(wh.read("gold", "fact_sales"))
+    appender = incremental.SalesAppender(wh)
+    appender.apply(read_extract_lines(spark, source_dir))
+    months.apply(appender)
+    return months.table()

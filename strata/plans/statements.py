@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from strata.operators import analyses, cleanse, explore, quality, reports, star
+from strata.plans import incremental
 from strata.sources import extracts
 
 
@@ -83,6 +84,9 @@ SELECTS = {
     "ingest_sales_files": extracts.INGEST_SALES_FILES_SQL,
     "quarantine_rejected_lines": extracts.QUARANTINE_REJECTED_LINES_SQL,
     "delivery_lateness": extracts.DELIVERY_LATENESS_SQL,
+    "append_sales_deliveries": incremental.APPEND_SALES_DELIVERIES_SQL,
+    "upsert_customer_deliveries": incremental.UPSERT_CUSTOMER_DELIVERIES_SQL,
+    "refresh_fact_months": incremental.REFRESH_FACT_MONTHS_SQL,
 }
 
 
