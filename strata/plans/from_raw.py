@@ -19,6 +19,7 @@ from strata.plans.layers import bronze_layer, run_date, silver_layer, star_from_
 from strata.session import scratch_path
 from strata.sources import extracts
 from strata.sources.raw import read_extract_lines, read_raw
+from strata.streaming.deliveries import CustomerChangeStream, SalesStream, delivered_lines_stream
 
 
 # --- silver -----------------------------------------------------------------
@@ -360,3 +361,31 @@ def refresh_fact_months(spark: SparkSession, source_dir: str, root: str | None =
     appender.apply(read_extract_lines(spark, source_dir))
     months.apply(appender)
     return months.table()
+
+
+# --- streaming ----------------------------------------------------------------
+# Each call streams the folder's delivered lines to completion (available-now
+# trigger) into a fresh folder, then returns the stream's table.
+
+
+def _lines_glob(source_dir: str) -> str:
+    return f"{source_dir.rstrip('/')}/extract_lines*.parquet"
+
+
+def stream_sales_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    stream = SalesStream(spark, root or scratch_path(spark, "stream"))
+    stream.start(delivered_lines_stream(spark, _lines_glob(source_dir))).awaitTermination()
+    return stream.table()
+
+
+def stream_monthly_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    stream = SalesStream(spark, root or scratch_path(spark, "stream"))
+    stream.start(delivered_lines_stream(spark, _lines_glob(source_dir))).awaitTermination()
+    return stream.stored_monthly()
+
+
+def stream_customer_changes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    stream = CustomerChangeStream(spark, root or scratch_path(spark, "stream"))
+    stream.initialise(silver_customers(spark, source_dir))
+    stream.start(delivered_lines_stream(spark, _lines_glob(source_dir))).awaitTermination()
+    return stream.table()

@@ -128,29 +128,40 @@ def cleansed_delivered_customers(good_lines: DataFrame) -> DataFrame:
     )
 
 
-def newest_customer_versions(existing: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per id: latest create date; NULL dates lose; then delivered over existing,
-    later delivery, higher line number (file name last, for a reproducible result)."""
-    old = existing.select(
+PROVENANCE = ["_src", "_at", "_line", "_file"]
+
+
+def with_provenance(customers: DataFrame) -> DataFrame:
+    """Existing customer rows: not delivered, no delivery time, line or file."""
+    return customers.select(
         *CUSTOMER_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("timestamp").alias("_at"),
         F.lit(None).cast("bigint").alias("_line"), F.lit(None).cast("string").alias("_file"),
     )
-    new = candidates.select(
+
+
+def candidates_with_provenance(candidates: DataFrame) -> DataFrame:
+    return candidates.select(
         *CUSTOMER_COLUMNS, F.lit(1).alias("_src"), F.col("delivered_at").alias("_at"),
         F.col("line_no").alias("_line"), F.col("file_name").alias("_file"),
     )
+
+
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """One row per id: latest create date (NULL loses), then delivered over existing, later
+    delivery, higher line number, and the file name last for a reproducible result."""
     order = [
         F.col("cst_create_date").desc_nulls_last(), F.col("_src").desc(), F.col("_at").desc_nulls_last(),
         F.col("_line").desc_nulls_last(), F.col("_file").desc_nulls_last(),
     ]
-    ranked = old.unionByName(new).withColumn("_rank", F.row_number().over(Window.partitionBy("cst_id").orderBy(*order)))
-    return ranked.where(F.col("_rank") == 1).select(*CUSTOMER_COLUMNS)
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("cst_id").orderBy(*order)))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def upsert_customer_deliveries(silver_customers: DataFrame, extract_lines: DataFrame) -> DataFrame:
     """Final merged customers, computed in one pass over every delivery."""
     candidates = cleansed_delivered_customers(extracts.customer_deliveries(extract_lines))
-    return newest_customer_versions(silver_customers, candidates)
+    rows = with_provenance(silver_customers).unionByName(candidates_with_provenance(candidates))
+    return newest_versions(rows).select(*CUSTOMER_COLUMNS)
 
 
 def customer_bucket(cst_id: Column | str) -> Column:
@@ -158,6 +169,20 @@ def customer_bucket(cst_id: Column | str) -> Column:
     return F.pmod(F.xxhash64(c), F.lit(CUSTOMER_BUCKETS)).cast("int")
 
 
+def merge_customers(spark: SparkSession, path: str, candidates: DataFrame) -> None:
+    """Merge cleansed candidates into the bucketed customer table at ``path``.
+
+    Only buckets holding a candidate are read and rewritten.  Rows keep their
+    provenance, so merging the same candidates again changes nothing.
+    """
+    new = candidates_with_provenance(candidates).withColumn("bucket", customer_bucket("cst_id"))
+    touched = new.select("bucket").distinct()
+    existing = spark.read.parquet(path).join(touched, "bucket", "left_semi")
+    merged = newest_versions(existing.unionByName(new)).withColumn("bucket", customer_bucket("cst_id"))
+    # Materialise before overwriting the buckets the merge itself reads.
+    _dynamic_overwrite(materialize(merged, "customer_merge"), path, ["bucket"])
+
+
 class CustomerMerger:
     """Stateful form: merges pending customer deliveries into a stored table.
 
@@ -174,7 +199,7 @@ class CustomerMerger:
 
     def initialise(self, silver_customers: DataFrame) -> None:
         if not self.wh._exists(f"{self.path}/_SUCCESS"):
-            silver_customers.select(*CUSTOMER_COLUMNS, customer_bucket("cst_id").alias("bucket")).write.mode(
+            with_provenance(silver_customers).withColumn("bucket", customer_bucket("cst_id")).write.mode(
                 "overwrite"
             ).partitionBy("bucket").parquet(self.path)
 
@@ -194,16 +219,8 @@ class CustomerMerger:
         classified = extracts.classify_customer_lines(lines)
         rejected = classified.where(F.col("reason").isNotNull()).select("file_name", "delivered_at", "line_no", "line", "reason")
         _dynamic_overwrite(rejected, self.quarantine, ["file_name"])
-        good = classified.where(F.col("reason").isNull())
-        candidates = cleansed_delivered_customers(good).withColumn("bucket", customer_bucket("cst_id"))
-        touched = candidates.select("bucket").distinct()
-        current = self.wh.spark.read.parquet(self.path)
-        existing = current.join(touched, "bucket", "left_semi")
-        merged = newest_customer_versions(existing, candidates).withColumn("bucket", customer_bucket("cst_id"))
-        # Materialise before overwriting the buckets the merge itself reads.
-        merged = materialize(merged, "customer_merge")
-        _dynamic_overwrite(merged, self.path, ["bucket"])
-        _record_applied(self.wh, "customers", todo)
+        merge_customers(self.wh.spark, self.path, cleansed_delivered_customers(classified.where(F.col("reason").isNull())))
+        _record_applied(self.wh, "customers", todo.select("file_name", "delivered_at"))
         return todo.count()
 
     def table(self) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from strata.operators import analyses, cleanse, explore, quality, reports, star
-from strata.plans import incremental
+from strata.plans import incremental, warehouse
 from strata.sources import extracts
 
 
@@ -87,6 +87,15 @@ SELECTS = {
     "append_sales_deliveries": incremental.APPEND_SALES_DELIVERIES_SQL,
     "upsert_customer_deliveries": incremental.UPSERT_CUSTOMER_DELIVERIES_SQL,
     "refresh_fact_months": incremental.REFRESH_FACT_MONTHS_SQL,
+    "stream_sales_ingest": incremental.STREAM_SALES_INGEST_SQL,
+    "stream_monthly_sales": incremental.STREAM_MONTHLY_SALES_SQL,
+    "stream_customer_changes": incremental.UPSERT_CUSTOMER_DELIVERIES_SQL,
+    "run_quality_checks": quality.RUN_QUALITY_CHECKS_SQL,
+    "load_bronze": warehouse.LOAD_BRONZE_SQL,
+    "load_silver": warehouse.LOAD_SILVER_SQL,
+    "build_star": warehouse.BUILD_STAR_SQL,
+    "refresh_warehouse": warehouse.REFRESH_WAREHOUSE_SQL,
+    "table_inventory": warehouse.TABLE_INVENTORY_SQL,
 }
 
 
