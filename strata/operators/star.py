@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import match_key
+from strata.operators.joins import left_lookup
 from strata.operators.keys import dense_keys
 from strata.session import broadcast_if_small
 
@@ -44,7 +45,8 @@ def customer_rows(customers: DataFrame, erp_customers: DataFrame, erp_locations:
     )
     e = erp_customers.select(match_key("cid").alias("_ek"), "bdate", "gen")
     loc = erp_locations.select(match_key("cid").alias("_lk"), "cntry")
-    joined = c.join(e, F.col("_k") == F.col("_ek"), "left").join(loc, F.col("_k") == F.col("_lk"), "left")
+    spread = ["cst_id", "cst_key"]
+    joined = left_lookup(left_lookup(c, "_k", e, "_ek", spread), "_k", loc, "_lk", spread)
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -96,10 +98,10 @@ def fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFra
     """Sales lines with surrogate keys; unmatched lines keep NULL keys.
 
     Only the two narrow key maps are joined.  A business key on several
-    dimension rows repeats the line once per match.  A hot product or
-    customer is split by adaptive skew-join handling; NULL business keys
-    never match and are routed around the join inputs' hot partition by the
-    same mechanism.
+    dimension rows repeats the line once per match.  Lines with a NULL
+    business key are spread over many partitions instead of one (see
+    :func:`strata.operators.joins.left_lookup`); a hot product or customer is
+    split by adaptive skew-join handling.
     """
     pmap = dim_products.select(match_key("product_number").alias("_pk"), "product_key").where(F.col("_pk").isNotNull())
     cmap = dim_customers.select(F.col("customer_id").alias("_ck"), "customer_key").where(F.col("_ck").isNotNull())
@@ -114,7 +116,8 @@ def fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFra
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
-    joined = lines.join(pmap, F.col("_sp") == F.col("_pk"), "left").join(cmap, F.col("_sc") == F.col("_ck"), "left")
+    spread = ["order_number", "_sp", "_sc", "order_date", "sales_amount", "quantity", "price"]
+    joined = left_lookup(left_lookup(lines, "_sp", pmap, "_pk", spread), "_sc", cmap, "_ck", spread)
     return joined.select(
         "order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
         "sales_amount", "quantity", "price",
