@@ -1,10 +1,15 @@
 """Incremental jobs over delivered CSV files: append sales, merge customers, refresh fact months.
 
-Each job keeps an *applied* log in the warehouse and writes its output so
-that repeating a step gives the same rows: appended sales are stored in one
-folder per source file, customer state and fact months are replaced whole by
-dynamic partition overwrite, and the log is written last.  A job stopped at
-any point and started again therefore neither doubles nor loses a file.
+Each job keeps an *applied* log in the warehouse, written last:
+
+* appended sales go to one folder per batch, and readers only take batches
+  named in the log, so a batch stopped half-way is never seen and its files
+  are simply applied again by the next run (the log is a commit log);
+* customer state and fact months are replaced whole by dynamic partition
+  overwrite and merging is idempotent, so repeating a step gives the same rows.
+
+A job stopped at any point and started again therefore neither doubles nor
+loses a file.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.functions import match_key
 from strata.operators import cleanse
-from strata.plans.storage import Warehouse
+from strata.plans.storage import Warehouse, new_run_id
 from strata.session import materialize
 from strata.sources import extracts
 
@@ -66,8 +71,9 @@ class SalesAppender:
     """Stateful form: applies pending sales files to a stored warehouse.
 
     Layout: ``silver/crm_sales_details`` (the starting rows), appended lines
-    in ``silver_appends/sales/source_file=...``, rejected lines in
-    ``quarantine/sales``, and the applied-file log in ``_applied/sales``.
+    in ``silver_appends/sales/batch=...``, rejected lines in
+    ``quarantine/sales/batch=...``, and the applied-file log (file, delivery,
+    batch) in ``_applied/sales``.
     """
 
     def __init__(self, wh: Warehouse):
@@ -83,30 +89,37 @@ class SalesAppender:
         return first if done is None else first.join(done.select("file_name"), "file_name", "left_anti")
 
     def apply(self, extract_lines: DataFrame) -> int:
-        """Apply every pending file; returns the number of files applied."""
+        """Apply every pending file as one batch; returns the number of files applied."""
         # Freeze the set of files this batch applies, so the log names exactly what was written.
         todo = materialize(self.pending(extract_lines), "sales_pending")
+        batch = new_run_id()
         lines = extract_lines.join(todo, ["file_name", "delivered_at"], "left_semi")
         classified = extracts.classify_sales_lines(lines)
-        good = classified.where(F.col("reason").isNull())
-        rows = cleansed_delivered_sales(good)
-        # One folder per file: repeating a file after a stop replaces it, never doubles it.
-        _dynamic_overwrite(rows, self.appends, ["source_file"])
-        rejected = classified.where(F.col("reason").isNotNull()).select(
-            "file_name", "delivered_at", "line_no", "line", "reason"
+        cleansed_delivered_sales(classified.where(F.col("reason").isNull())).write.mode("overwrite").parquet(
+            f"{self.appends}/batch={batch}"
         )
-        _dynamic_overwrite(rejected, self.quarantine, ["file_name"])
-        _record_applied(self.wh, "sales", todo)
+        classified.where(F.col("reason").isNotNull()).select(
+            "file_name", "delivered_at", "line_no", "line", "reason"
+        ).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch}")
+        _record_applied(self.wh, "sales", todo.withColumn("batch", F.lit(batch)))
         return todo.count()
 
+    def appended(self) -> DataFrame | None:
+        """Appended lines of committed batches only (those named in the applied log)."""
+        done = _applied(self.wh, "sales")
+        if done is None:
+            return None
+        rows = self.wh.spark.read.parquet(self.appends)
+        return rows.join(F.broadcast(done.select("batch").distinct()), "batch", "left_semi").drop("batch")
+
     def table(self) -> DataFrame:
         base = self.wh.read("silver", "crm_sales_details").select(
             *SALES_COLUMNS, F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("bigint").alias("source_line")
         )
-        if not self.wh._exists(self.appends):
+        appended = self.appended()
+        if appended is None:
             return base
-        appended = self.wh.spark.read.parquet(self.appends).select(*SALES_COLUMNS, "source_file", "source_line")
-        return base.unionByName(appended)
+        return base.unionByName(appended.select(*SALES_COLUMNS, "source_file", "source_line"))
 
 
 # --- customers ----------------------------------------------------------------
@@ -218,7 +231,7 @@ class CustomerMerger:
         lines = extract_lines.join(todo, ["file_name", "delivered_at"], "left_semi")
         classified = extracts.classify_customer_lines(lines)
         rejected = classified.where(F.col("reason").isNotNull()).select("file_name", "delivered_at", "line_no", "line", "reason")
-        _dynamic_overwrite(rejected, self.quarantine, ["file_name"])
+        rejected.write.mode("overwrite").parquet(f"{self.quarantine}/batch={new_run_id()}")
         merge_customers(self.wh.spark, self.path, cleansed_delivered_customers(classified.where(F.col("reason").isNull())))
         _record_applied(self.wh, "customers", todo.select("file_name", "delivered_at"))
         return todo.count()
@@ -255,13 +268,14 @@ class FactMonthRefresher:
             ).partitionBy("order_month").parquet(self.path)
 
     def apply(self, appender: SalesAppender) -> int:
-        if not appender.wh._exists(appender.appends):
+        appended = appender.appended()
+        if appended is None:
             return 0
-        applied = self.wh.spark.read.parquet(appender.appends).select("source_file").distinct()
+        applied = appended.select("source_file").distinct()
         done = _applied(self.wh, "fact_months")
         pending = applied if done is None else applied.join(done.select(F.col("file_name").alias("source_file")), "source_file", "left_anti")
         todo = materialize(pending, "fact_pending")
-        batch = self.wh.spark.read.parquet(appender.appends).join(todo, "source_file", "left_semi")
+        batch = appended.join(todo, "source_file", "left_semi")
         keyed = self._key_with_source(batch.select(*SALES_COLUMNS, "source_file"))
         new = keyed.select(*FACT_COLUMNS, "source_file", order_month().alias("order_month"))
         months = new.select("order_month").distinct()
