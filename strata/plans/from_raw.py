@@ -268,6 +268,10 @@ def run_quality_checks(spark: SparkSession, source_dir: str, as_of: dt.date | st
     return quality.run_quality_checks(bronze, silver, run_date(as_of))
 
 
+def dimension_fanout_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dimension_fanout_keys(_layers(spark, source_dir)[1])
+
+
 def schema_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.schema_violations(bronze_layer(spark, source_dir))
 

@@ -91,6 +91,7 @@ SELECTS = {
     "stream_monthly_sales": incremental.STREAM_MONTHLY_SALES_SQL,
     "stream_customer_changes": incremental.UPSERT_CUSTOMER_DELIVERIES_SQL,
     "run_quality_checks": quality.RUN_QUALITY_CHECKS_SQL,
+    "dimension_fanout_keys": quality.DIMENSION_FANOUT_KEYS_SQL,
     "load_bronze": warehouse.LOAD_BRONZE_SQL,
     "load_silver": warehouse.LOAD_SILVER_SQL,
     "build_star": warehouse.BUILD_STAR_SQL,
