@@ -17,6 +17,7 @@ stopped stream resumes where it stood.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,8 +81,14 @@ class SalesStream:
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = materialize(batch.where(F.col("file_name").contains(extracts.SALES_FILES)), "stream_batch")
+        # The micro-batch feeds several writes; keep it cached (it is recomputable from the source).
+        lines = batch.where(F.col("file_name").contains(extracts.SALES_FILES)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._process_sales(batch.sparkSession, lines, batch_id)
+        finally:
+            lines.unpersist()
+
+    def _process_sales(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> None:
         earlier = _earlier(spark, self.accepted, batch_id)
         firsts = lines.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
         if earlier is not None:
@@ -92,7 +99,7 @@ class SalesStream:
         mine = lines.join(accepted, ["file_name", "delivered_at"], "left_semi")
         classified = extracts.classify_sales_lines(mine)
         good = classified.where(F.col("reason").isNull())
-        cleansed = materialize(incremental.cleansed_delivered_sales(good).select(*SALES_OUTPUT), "stream_sales")
+        cleansed = incremental.cleansed_delivered_sales(good).select(*SALES_OUTPUT).persist(StorageLevel.MEMORY_AND_DISK)
         _overwrite_batch(cleansed, self.sales, batch_id)
         _overwrite_batch(
             classified.where(F.col("reason").isNotNull()).select("file_name", "delivered_at", "line_no", "line", "reason"),
@@ -108,6 +115,7 @@ class SalesStream:
         )
         _overwrite_batch(contributions, self.month_orders, batch_id)
         self._refresh_months(contributions.select("order_month").distinct())
+        cleansed.unpersist()
         _overwrite_batch(firsts, self.accepted, batch_id)
 
     def _refresh_months(self, touched: DataFrame) -> None:
@@ -170,13 +178,16 @@ class CustomerChangeStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("file_name").contains(extracts.CUSTOMER_FILES))
-        classified = materialize(extracts.classify_customer_lines(lines), "stream_customers")
-        _overwrite_batch(
-            classified.where(F.col("reason").isNotNull()).select("file_name", "delivered_at", "line_no", "line", "reason"),
-            self.quarantine, batch_id,
-        )
-        candidates = incremental.cleansed_delivered_customers(classified.where(F.col("reason").isNull()))
-        incremental.merge_customers(self.spark, self.path, candidates)
+        classified = extracts.classify_customer_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _overwrite_batch(
+                classified.where(F.col("reason").isNotNull()).select("file_name", "delivered_at", "line_no", "line", "reason"),
+                self.quarantine, batch_id,
+            )
+            candidates = incremental.cleansed_delivered_customers(classified.where(F.col("reason").isNull()))
+            incremental.merge_customers(self.spark, self.path, candidates)
+        finally:
+            classified.unpersist()
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = lines.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint)
