@@ -103,6 +103,30 @@ def ordering_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.ordering_customers(star_from_raw(spark, source_dir).fact_sales)
 
 
+def total_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.total_sales(star_from_raw(spark, source_dir).fact_sales)
+
+
+def total_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.total_quantity(star_from_raw(spark, source_dir).fact_sales)
+
+
+def average_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.average_price(star_from_raw(spark, source_dir).fact_sales)
+
+
+def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.total_orders(star_from_raw(spark, source_dir).fact_sales)
+
+
+def total_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.total_products(star_from_raw(spark, source_dir).dim_products)
+
+
+def total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.total_customers(star_from_raw(spark, source_dir).dim_customers)
+
+
 def key_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.key_metrics(star_from_raw(spark, source_dir))
 

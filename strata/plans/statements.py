@@ -48,6 +48,12 @@ SELECTS = {
     "order_date_range": explore.ORDER_DATE_RANGE_SQL,
     "ordering_customers": explore.ORDERING_CUSTOMERS_SQL,
     "key_metrics": explore.KEY_METRICS_SQL,
+    "total_sales": explore.TOTAL_SALES_SQL,
+    "total_quantity": explore.TOTAL_QUANTITY_SQL,
+    "average_price": explore.AVERAGE_PRICE_SQL,
+    "total_orders": explore.TOTAL_ORDERS_SQL,
+    "total_products": explore.TOTAL_PRODUCTS_SQL,
+    "total_customers": explore.TOTAL_CUSTOMERS_SQL,
     "revenue_by_category": explore.REVENUE_BY_CATEGORY_SQL,
     "revenue_by_customer": explore.REVENUE_BY_CUSTOMER_SQL,
     "items_by_country": explore.ITEMS_BY_COUNTRY_SQL,
