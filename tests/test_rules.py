@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from strata.functions import int_div, months_between_boundaries, parse_yyyymmdd, percent_text
 from strata.operators import analyses, cleanse, reports
