@@ -277,11 +277,12 @@ class FactMonthRefresher:
         batch = appended.join(todo, "source_file", "left_semi")
         keyed = self._key_with_source(batch.select(*SALES_COLUMNS, "source_file"))
         new = keyed.select(*FACT_COLUMNS, "source_file", order_month().alias("order_month"))
-        months = new.select("order_month").distinct()
+        # Months touched by the batch: one row per calendar month (and the undated slot), so broadcast.
+        months = F.broadcast(materialize(new.select(F.col("order_month").alias("_m")).distinct(), "fact_months_touched"))
         current = self.wh.spark.read.parquet(self.path)
         kept = (
-            current.join(months, current["order_month"].eqNullSafe(months["order_month"]), "left_semi")
-            .join(todo, "source_file", "left_anti")
+            current.join(months, current["order_month"].eqNullSafe(F.col("_m")), "left_semi")
+            .join(F.broadcast(todo), "source_file", "left_anti")
         )
         rewritten = materialize(kept.unionByName(new), "fact_months")
         _dynamic_overwrite(rewritten, self.path, ["order_month"])

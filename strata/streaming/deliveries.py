@@ -38,12 +38,13 @@ def delivered_lines_stream(spark: SparkSession, source: str, max_files_per_trigg
     return reader.parquet(source)
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _overwrite_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Replace this batch's part of ``path`` (split by ``by`` columns, then batch id)."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*by, "batch_id")
         .parquet(path)
     )
 
@@ -65,7 +66,7 @@ class SalesStream:
 
     Folders under ``root``: ``sales`` (cleansed lines), ``accepted`` (the
     delivery accepted for each file), ``quarantine`` (rejected lines),
-    ``month_orders`` (per batch, month and order: sales, units, lines),
+    ``month_orders`` (per month, batch and order: sales, units, lines),
     ``monthly`` (current totals, one folder per month, rewritten only for
     months a batch touched) and ``_checkpoint``.
     """
@@ -113,7 +114,8 @@ class SalesStream:
                 F.count(F.lit(1)).alias("lines"),
             )
         )
-        _overwrite_batch(contributions, self.month_orders, batch_id)
+        # Split by month too, so refreshing a month reads only that month's contributions.
+        _overwrite_batch(contributions, self.month_orders, batch_id, ("order_month",))
         self._refresh_months(contributions.select("order_month").distinct())
         cleansed.unpersist()
         _overwrite_batch(firsts, self.accepted, batch_id)
@@ -121,7 +123,10 @@ class SalesStream:
     def _refresh_months(self, touched: DataFrame) -> None:
         """Recompute the months a batch touched from all contributions; other months stay as they are."""
         all_parts = self.spark.read.parquet(self.month_orders)
-        monthly = materialize(monthly_totals(all_parts.join(touched, "order_month", "left_semi")), "stream_months")
+        touched = materialize(touched, "stream_touched_months")
+        monthly = materialize(
+            monthly_totals(all_parts.join(F.broadcast(touched), "order_month", "left_semi")), "stream_months"
+        )
         monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(
             self.monthly_path
         )
