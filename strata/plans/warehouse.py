@@ -22,7 +22,7 @@ from strata.operators import cleanse, reports
 from strata.operators.star import dim_customers, dim_products, fact_sales
 from strata.plans.layers import run_date
 from strata.plans.storage import StepResult, Warehouse, new_run_id, timed_store
-from strata.sources.raw import conform, read_csv_extract, read_raw
+from strata.sources.raw import conform, read_csv_extract, read_raw, split_overlong
 
 SOURCE_FILES = {
     "crm_cust_info": "source_crm/cust_info.csv",
@@ -68,8 +68,22 @@ def extract_reader(spark: SparkSession, source_dir: str, fmt: str = "parquet", m
     return read
 
 
-def _bronze_steps(wh: Warehouse, read, run_id: str) -> list[StepResult]:
-    return [timed_store(wh, "bronze", name, lambda n=name: read(n), run_id) for name in schemas.BRONZE_TABLES]
+def _bronze_steps(wh: Warehouse, read, run_id: str, reject_overlong: bool = False) -> list[StepResult]:
+    """Store each extract as read; with ``reject_overlong``, rows holding text over the declared
+    limit go to ``quarantine/bronze/<table>`` instead (a conforming load)."""
+
+    def builder(name: str):
+        def build() -> DataFrame:
+            rows = read(name)
+            if not reject_overlong:
+                return rows
+            kept, rejected = split_overlong(rows, schemas.BRONZE[name])
+            rejected.write.mode("overwrite").parquet(f"{wh.root}/quarantine/bronze/{name}/run={run_id}")
+            return kept
+
+        return build
+
+    return [timed_store(wh, "bronze", name, builder(name), run_id) for name in schemas.BRONZE_TABLES]
 
 
 def _silver_steps(wh: Warehouse, as_of: dt.date, load_time: dt.datetime, run_id: str) -> list[StepResult]:
@@ -119,11 +133,14 @@ def _report_steps(wh: Warehouse, as_of: dt.date, run_id: str) -> list[StepResult
     ]
 
 
-def load_bronze(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet", max_bad_rows: int = 10) -> DataFrame:
+def load_bronze(
+    spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet", max_bad_rows: int = 10,
+    reject_overlong: bool = False,
+) -> DataFrame:
     """Load the six extracts into bronze; returns (table_name, rows_loaded)."""
     wh = Warehouse(spark, root)
     run_id = new_run_id()
-    results = _bronze_steps(wh, extract_reader(spark, source_dir, fmt, max_bad_rows), run_id)
+    results = _bronze_steps(wh, extract_reader(spark, source_dir, fmt, max_bad_rows), run_id, reject_overlong)
     wh.log(run_id, results)
     return _counts(spark, results, False, "rows_loaded")
 

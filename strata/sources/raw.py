@@ -8,7 +8,7 @@ inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def overlong_text(schema: T.StructType, limit: int = schemas.TEXT_LIMIT) -> Column:
+    """True for rows holding a text value longer than the declared limit."""
+    cols = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return F.exists(F.array(*[F.col(c) for c in cols]), lambda v: F.coalesce(F.length(v) > limit, F.lit(False)))
+
+
+def split_overlong(df: DataFrame, schema: T.StructType, limit: int = schemas.TEXT_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """(rows that fit the declared text limit, rows that do not)."""
+    bad = overlong_text(schema, limit)
+    return df.where(~bad), df.where(bad)
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 

@@ -86,3 +86,14 @@ def test_load_bronze_from_csv(spark, workdir, tmp_path):
     assert cust[1].cst_firstname == " Ann " and cust[2].cst_lastname is None and cust[2].cst_create_date is None
     with pytest.raises(RuntimeError, match="crm_cust_info"):
         warehouse.load_bronze(spark, str(src), workdir, fmt="csv", max_bad_rows=0)
+
+
+def test_conforming_load_rejects_overlong_text(spark, workdir):
+    folder = os.path.join(DATA_DIR, "odd")
+    out = {r.table_name: r.rows_loaded for r in warehouse.load_bronze(spark, folder, workdir, reject_overlong=True).collect()}
+    violations = from_raw.schema_violations(spark, folder)
+    bad_prd = violations.where(F.col("table_name") == "crm_prd_info").count()
+    raw_prd = spark.read.parquet(f"{folder}/crm_prd_info.parquet").count()
+    assert bad_prd > 0
+    rejected = spark.read.parquet(f"{workdir}/quarantine/bronze/crm_prd_info").count()
+    assert out["crm_prd_info"] + rejected == raw_prd and rejected <= bad_prd
