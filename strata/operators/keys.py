@@ -39,3 +39,18 @@ def dense_keys(df: DataFrame, order: list[Column], key_name: str, label: str = "
     keyed = tagged.join(F.broadcast(offsets), partition == F.col("_part"), "inner")
     key = (F.col("_offset") + position + 1).cast("bigint").alias(key_name)
     return keyed.select(key, *[F.col(f"`{c}`") for c in df.columns])
+
+
+def next_in_order(df: DataFrame, key: str, order: list[Column], value: str, out: str, label: str = "next") -> DataFrame:
+    """Add ``out``: ``value`` of the next row with the same ``key`` in ``order`` (NULL for the last).
+
+    The distributed form of ``lead(value) over (partition by key order by ...)``:
+    rows are numbered globally by (key, order) with :func:`dense_keys`, and
+    each row is joined to the row numbered one higher when that row has the
+    same key (NULL keys form one group).  The join is on a unique number, so
+    a key holding a large share of the rows never lands in a single task.
+    """
+    numbered = dense_keys(df, [F.col(key).asc_nulls_first(), *order], "_pos", label)
+    following = numbered.select((F.col("_pos") - 1).alias("_prev"), F.col(key).alias("_next_key"), F.col(value).alias(out))
+    cond = (F.col("_pos") == F.col("_prev")) & F.col(key).eqNullSafe(F.col("_next_key"))
+    return numbered.join(following, cond, "left").drop("_pos", "_prev", "_next_key")

@@ -45,8 +45,8 @@ def test_split_product_key_and_intervals(spark):
         "prd_id BIGINT, prd_key STRING, prd_start_dt DATE",
     )
     cat_id, number = cleanse.split_product_key()
-    end = cleanse.close_validity_intervals("prd_key", "prd_start_dt", ["prd_id"])
-    got = df.select(cat_id.alias("c"), number.alias("n"), end.alias("e")).orderBy("e").collect()
+    closed = cleanse.close_validity_intervals(df, "prd_key", "prd_start_dt", ["prd_id"], "e")
+    got = closed.select(cat_id.alias("c"), number.alias("n"), "e").collect()
     assert {(r.c, r.n) for r in got} == {("AB_CD", "XY-100")}
     assert sorted([r.e for r in got], key=lambda d: (d is not None, d)) == [None, D(1998, 12, 31), D(1999, 12, 31)]
 
