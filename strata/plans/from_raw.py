@@ -305,7 +305,9 @@ def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, source_dir: str, table: str = "crm_sales_details") -> DataFrame:
-    return quality.column_profile(read_raw(spark, source_dir, table))
+    """Columns of one raw table (any of the six extracts or ``extract_lines``) with NULL counts."""
+    df = read_extract_lines(spark, source_dir) if table == "extract_lines" else read_raw(spark, source_dir, table)
+    return quality.column_profile(df)
 
 
 # --- delivered files -------------------------------------------------------

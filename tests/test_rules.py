@@ -151,3 +151,16 @@ def test_product_segments(spark):
     got = {r.product_key: r for r in reports.report_products(fact, dim, "2002-01-01").collect()}
     assert [got[k].product_segment for k in range(4)] == ["Low Performer", "Mid Performer", "Mid Performer", "High Performer"]
     assert got[0].avg_selling_price == 4999.5 and got[9].avg_selling_price is None
+
+
+def test_column_profile_of_every_raw_table(spark, data_dir):
+    import os
+
+    from strata.plans import from_raw
+
+    folder = os.path.join(data_dir, "odd")
+    lines = {r.column_name: r for r in from_raw.column_profile(spark, folder, "extract_lines").collect()}
+    assert lines["delivered_at"].data_type == "timestamp" and lines["line_no"].position == 2
+    cust = {r.column_name: r for r in from_raw.column_profile(spark, folder, "crm_cust_info").collect()}
+    raw = spark.read.parquet(f"{folder}/crm_cust_info.parquet")
+    assert cust["cst_id"].nulls == raw.where("cst_id IS NULL").count() and cust["cst_create_date"].data_type == "date"
