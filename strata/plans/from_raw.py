@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import analyses, cleanse, explore, quality, reports
 from strata.plans import incremental, warehouse
-from strata.plans.storage import Warehouse, timed_store
+from strata.plans.storage import Warehouse, new_run_id, timed_store
 from strata.plans.layers import bronze_layer, run_date, silver_layer, star_from_raw
 from strata.session import scratch_path
 from strata.sources import extracts
@@ -287,9 +287,16 @@ def profile_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.profile_countries(bronze_layer(spark, source_dir))
 
 
-def run_quality_checks(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+def run_quality_checks(
+    spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None, root: str | None = None
+) -> DataFrame:
+    """Violations per check and target, stored as this run's version of ``quality.run_quality_checks``."""
     bronze, silver = _layers(spark, source_dir, as_of)
-    return quality.run_quality_checks(bronze, silver, run_date(as_of))
+    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    run_id = new_run_id()
+    summary = quality.run_quality_checks(bronze, silver, run_date(as_of))
+    wh.log(run_id, [timed_store(wh, "quality", "run_quality_checks", lambda: summary, run_id)])
+    return wh.read("quality", "run_quality_checks")
 
 
 def dimension_fanout_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,8 +320,12 @@ def column_profile(spark: SparkSession, source_dir: str, table: str = "crm_sales
 # --- delivered files -------------------------------------------------------
 
 
-def ingest_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return extracts.ingest_sales_files(read_extract_lines(spark, source_dir))
+def ingest_sales_files(
+    spark: SparkSession, source_dir: str, root: str | None = None, max_rejects_per_file: int | None = None
+) -> DataFrame:
+    """Stores the good lines of every sales delivery, quarantines the rest and logs each delivery."""
+    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    return incremental.ingest_sales_files_job(wh, read_extract_lines(spark, source_dir), max_rejects_per_file)
 
 
 def quarantine_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:

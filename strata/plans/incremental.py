@@ -121,6 +121,43 @@ class SalesAppender:
         return base.unionByName(appended.select(*SALES_COLUMNS, "source_file", "source_line"))
 
 
+def ingest_sales_files_job(wh: Warehouse, extract_lines: DataFrame, max_rejects_per_file: int | None = None) -> DataFrame:
+    """Parse every sales delivery, quarantine rejected lines and log each delivery.
+
+    A delivery with more than ``max_rejects_per_file`` rejected lines fails
+    as a whole: none of its lines is stored and its log row says so.  Good
+    lines go to ``ingest/sales/batch=...``, rejects to
+    ``quarantine/ingest/batch=...`` and one row per delivery (good and
+    rejected counts, status) to ``_log/ingest``.  Returns the stored good lines.
+    """
+    batch = new_run_id()
+    classified = extracts.classify_sales_lines(extract_lines)
+    per_delivery = materialize(
+        classified.groupBy("file_name", "delivered_at").agg(
+            F.count(F.when(F.col("reason").isNull(), 1)).alias("good_lines"),
+            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected_lines"),
+        ),
+        "ingest_deliveries",
+    )
+    limit = F.lit(max_rejects_per_file) if max_rejects_per_file is not None else None
+    failed = per_delivery.where(F.col("rejected_lines") > limit) if limit is not None else per_delivery.limit(0)
+    names = schemas.BRONZE["crm_sales_details"].fieldNames()
+    good = classified.where(F.col("reason").isNull()).join(
+        F.broadcast(failed.select("file_name", "delivered_at")), ["file_name", "delivered_at"], "left_anti"
+    )
+    out = f"{wh.root}/ingest/sales/batch={batch}"
+    good.select("file_name", "delivered_at", "line_no", *names).write.mode("overwrite").parquet(out)
+    classified.where(F.col("reason").isNotNull()).select(
+        "file_name", "delivered_at", "line_no", "line", "reason"
+    ).write.mode("overwrite").parquet(f"{wh.root}/quarantine/ingest/batch={batch}")
+    status = F.when(F.col("rejected_lines") > limit, F.lit("failed")) if limit is not None else F.lit(None)
+    per_delivery.select(
+        F.lit(batch).alias("batch"), "file_name", "delivered_at", "good_lines", "rejected_lines",
+        F.coalesce(status, F.lit("ok")).alias("status"),
+    ).write.mode("append").parquet(f"{wh.root}/_log/ingest")
+    return wh.spark.read.parquet(out)
+
+
 # --- customers ----------------------------------------------------------------
 
 

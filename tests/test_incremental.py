@@ -109,3 +109,17 @@ def test_customer_stream_matches_batch_merge(spark, lines, workdir, tmp_path):
         os.link(os.path.join(path, src), landing / f"{os.path.basename(path)}.parquet")
         stream.start(delivered_lines_stream(spark, str(landing))).awaitTermination()
     assert _sorted(stream.table()) == _sorted(incremental.upsert_customer_deliveries(silver, lines))
+
+
+def test_ingest_job_fails_files_over_the_reject_limit(spark, lines, workdir):
+    wh = Warehouse(spark, workdir)
+    stored = incremental.ingest_sales_files_job(wh, lines, max_rejects_per_file=5)
+    log = spark.read.parquet(f"{workdir}/_log/ingest")
+    failed = log.where(F.col("status") == "failed")
+    assert failed.count() > 0 and failed.where(F.col("rejected_lines") <= 5).count() == 0
+    assert log.where(F.col("status") == "ok").count() > 0
+    assert stored.join(failed, ["file_name", "delivered_at"], "left_semi").count() == 0
+    ok_good = log.where(F.col("status") == "ok").agg(F.coalesce(F.sum("good_lines"), F.lit(0))).first()[0]
+    assert stored.count() == ok_good
+    quarantined = spark.read.parquet(f"{workdir}/quarantine/ingest").count()
+    assert quarantined == log.agg(F.sum("rejected_lines")).first()[0]
