@@ -1,12 +1,20 @@
 """Dense, ordered surrogate keys computed in parallel.
 
-A global ``row_number()`` window puts every row in one task.  Instead the
-rows are range-partitioned and sorted by the ordering columns (Spark samples
-the key space, so even a heavy value range is split across tasks), each row
-takes its position inside its partition, and the result is written once to
-the shared checkpoint folder so positions never change.  Per-partition row
-counts (one row per partition, a size known before reading any data) give
-each partition's offset; key = offset + position + 1.
+A global ``row_number()`` window puts every row in one task.  Instead:
+
+1. identical rows are counted into one row with a ``copies`` weight (a
+   partial aggregate, so even a huge group of copies collapses map-side);
+2. the distinct rows are range-partitioned and sorted by the ordering
+   columns (Spark samples the key space, so a heavy value range is split
+   across tasks), each row takes its position inside its partition, and the
+   result is written once to the shared checkpoint folder so positions never
+   change;
+3. per-partition copy totals (one row per partition, a size known before
+   reading any data) give each partition's offset;
+4. when every row is distinct, a row's key is its partition's offset plus
+   its position; otherwise a running sum of copies within the partition
+   gives each row's first key and the row is expanded back to its copies
+   with consecutive keys.
 """
 
 from __future__ import annotations
@@ -22,23 +30,45 @@ _POSITION_BITS = 33  # monotonically_increasing_id: partition index above bit 33
 def dense_keys(df: DataFrame, order: list[Column], key_name: str, label: str = "keys") -> DataFrame:
     """Number the rows of ``df`` 1..n by ``order`` (ties take consecutive keys).
 
-    Returns a materialised DataFrame with ``key_name`` (BIGINT) first.
+    Returns a DataFrame with ``key_name`` (BIGINT) first, built on a
+    materialised numbering.
     """
-    tagged = materialize(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()), label)
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    tagged = materialize(distinct.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()), label)
     partition = F.shiftright(F.col("_row_id"), _POSITION_BITS)
-    position = F.col("_row_id") - F.shiftleft(partition, _POSITION_BITS)
-    counts = tagged.groupBy(partition.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    totals = tagged.groupBy(partition.alias("_part")).agg(
+        F.sum("_copies").alias("_rows"), F.max("_copies").alias("_most")
+    )
     # One row per partition of the materialised data: a bounded, tiny table.
-    offsets = counts.select(
+    offsets = totals.select(
         "_part",
         F.coalesce(
             F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    keyed = tagged.join(F.broadcast(offsets), partition == F.col("_part"), "inner")
-    key = (F.col("_offset") + position + 1).cast("bigint").alias(key_name)
-    return keyed.select(key, *[F.col(f"`{c}`") for c in df.columns])
+    has_copies = (totals.agg(F.max("_most")).first()[0] or 1) > 1
+    if not has_copies:
+        # Every row is distinct: its position inside the partition is its rank there.
+        position = F.col("_row_id") - F.shiftleft(partition, _POSITION_BITS)
+        keyed = tagged.withColumn("_part", partition).join(F.broadcast(offsets), "_part", "inner")
+        return keyed.select((F.col("_offset") + position + 1).cast("bigint").alias(key_name), *cols)
+    # Copies before this row within its partition (rows of one partition stay in one task).
+    before = F.coalesce(
+        F.sum("_copies").over(
+            Window.partitionBy("_part").orderBy("_row_id").rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        F.lit(0),
+    )
+    first = (
+        tagged.withColumn("_part", partition)
+        .join(F.broadcast(offsets), "_part", "inner")
+        .withColumn("_first", F.col("_offset") + before + 1)
+    )
+    expanded = first.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)))
+    key = (F.col("_first") + F.col("_copy")).cast("bigint").alias(key_name)
+    return expanded.select(key, *cols)
 
 
 def next_in_order(df: DataFrame, key: str, order: list[Column], value: str, out: str, label: str = "next") -> DataFrame:

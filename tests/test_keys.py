@@ -24,3 +24,12 @@ def test_keys_with_ties_and_nulls(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "v INT")
     assert dense_keys(df, [F.col("v").asc()], "k").count() == 0
+
+
+def test_large_group_of_copies(spark):
+    # A third of the rows are copies of one row; the rest are distinct.
+    df = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id")).alias("v"))
+    keyed = sorted(dense_keys(df.repartition(7), [F.col("v").asc()], "k").collect(), key=lambda r: r.k)
+    assert [r.k for r in keyed] == list(range(1, 3001))
+    assert [r.v for r in keyed][:1000] == [-1] * 1000
+    assert [r.v for r in keyed][1000:] == sorted(r.v for r in keyed if r.v != -1)
