@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.operators import analyses, cleanse, explore, quality, reports
 from strata.plans import incremental, warehouse
 from strata.plans.storage import Warehouse, new_run_id, timed_store
-from strata.plans.layers import bronze_layer, run_date, silver_layer, star_from_raw
+from strata.plans.layers import bronze_layer, run_date, silver_from_raw, star_from_raw
 from strata.session import scratch_path
 from strata.sources import extracts
 from strata.sources.raw import read_extract_lines, read_raw
@@ -30,7 +30,7 @@ def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleanse.silver_products(read_raw(spark, source_dir, "crm_prd_info"))
+    return silver_from_raw(spark, source_dir)["crm_prd_info"]
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,8 +243,7 @@ def report_products(spark: SparkSession, source_dir: str, as_of: dt.date | str |
 
 
 def _layers(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None):
-    bronze = bronze_layer(spark, source_dir)
-    return bronze, silver_layer(bronze, as_of)
+    return bronze_layer(spark, source_dir), silver_from_raw(spark, source_dir, as_of)
 
 
 def check_keys(spark: SparkSession, source_dir: str) -> DataFrame:

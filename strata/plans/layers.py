@@ -20,6 +20,7 @@ from strata.session import materialize
 from strata.sources.raw import read_raw
 
 _STARS: dict[tuple[str, str, str], Star] = {}
+_SILVER: dict[tuple[str, str, str], dict[str, DataFrame]] = {}
 
 
 def run_date(as_of: dt.date | str | None) -> dt.date:
@@ -56,17 +57,32 @@ def star_from_silver(silver: dict[str, DataFrame], as_of: dt.date | str | None =
     return star
 
 
+def _memo_key(spark: SparkSession, source_dir: str, day: dt.date) -> tuple[str, str, str]:
+    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), day.isoformat())
+
+
+def silver_from_raw(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
+    """Silver layer over a folder of raw extracts, built once per session, folder and run date
+    (product versions are numbered and written when it is built; the rest stays lazy)."""
+    day = run_date(as_of)
+    key = _memo_key(spark, source_dir, day)
+    if key not in _SILVER:
+        _SILVER[key] = silver_layer(bronze_layer(spark, source_dir), day)
+    return _SILVER[key]
+
+
 def star_from_raw(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> Star:
     """Gold star over a folder of raw extracts, built once per session, folder and run date."""
     day = run_date(as_of)
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), day.isoformat())
+    key = _memo_key(spark, source_dir, day)
     star = _STARS.get(key)
     if star is None:
-        star = star_from_silver(silver_layer(bronze_layer(spark, source_dir), day), day)
+        star = star_from_silver(silver_from_raw(spark, source_dir, day), day)
         _STARS[key] = star
     return star
 
 
 def forget_stars() -> None:
-    """Drop remembered stars so the next query rebuilds from the extracts."""
+    """Drop remembered layers so the next query rebuilds from the extracts."""
     _STARS.clear()
+    _SILVER.clear()
