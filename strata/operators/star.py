@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions import match_key
 from strata.operators.joins import left_lookup
 from strata.operators.keys import dense_keys
-from strata.session import broadcast_if_small
+from strata.session import broadcast_if_small, warn_if_skew_handling_off
 
 #: Rows of the category lookup above which it is joined without a broadcast.
 CATEGORY_BROADCAST_LIMIT = 100_000
@@ -103,6 +103,7 @@ def fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFra
     :func:`strata.operators.joins.left_lookup`); a hot product or customer is
     split by adaptive skew-join handling.
     """
+    warn_if_skew_handling_off(sales.sparkSession)
     pmap = dim_products.select(match_key("product_number").alias("_pk"), "product_key").where(F.col("_pk").isNotNull())
     cmap = dim_customers.select(F.col("customer_id").alias("_ck"), "customer_key").where(F.col("_ck").isNotNull())
     lines = sales.select(

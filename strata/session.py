@@ -9,6 +9,7 @@ executor never recomputes them differently.
 from __future__ import annotations
 
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,3 +62,14 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     choice to the planner (sort-merge join, or an adaptive broadcast when the
     runtime size turns out small)."""
     return F.broadcast(df) if row_count_at_most(df, limit) else df
+
+
+def warn_if_skew_handling_off(spark: SparkSession) -> None:
+    """Warn when adaptive execution or its skew-join splitting is switched off.
+
+    Large joins keyed on a hot business key (one product on a large share of
+    the sales lines) rely on it to split the oversized partition.
+    """
+    for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+        if str(spark.conf.get(key, "true")).lower() != "true":
+            warnings.warn(f"{key} is off: a hot join key will be processed by a single task", stacklevel=2)

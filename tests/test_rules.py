@@ -124,6 +124,7 @@ def _customer_report(spark, lines, dims, as_of="2002-01-01"):
 
 
 def test_customer_report_segments_and_ages(spark):
+    # Made-up customers and order lines for the test.
     lines = [
         ("o1", 1, 1, D(2000, 1, 31), 3000, 1), ("o2", 1, 1, D(2001, 1, 1), 3000, 1),
         ("o3", 1, 2, D(2000, 1, 31), 2500, 1), ("o4", 1, 2, D(2001, 2, 1), 2500, 1),
