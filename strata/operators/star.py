@@ -66,9 +66,14 @@ def dim_customers(customers: DataFrame, erp_customers: DataFrame, erp_locations:
     return dense_keys(rows, [F.col(c).asc_nulls_first() for c in CUSTOMER_KEY_ORDER], "customer_key", "dim_customers")
 
 
+def current_versions(products: DataFrame) -> DataFrame:
+    """Product versions still open: no end date."""
+    return products.where(F.col("prd_end_dt").isNull())
+
+
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions left-joined to their subcategory, before numbering."""
-    current = products.where(F.col("prd_end_dt").isNull()).select(
+    current = current_versions(products).select(
         "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt",
         match_key("cat_id").alias("_k"),
     )

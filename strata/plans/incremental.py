@@ -168,8 +168,8 @@ def cleansed_delivered_customers(good_lines: DataFrame) -> DataFrame:
         "cst_key",
         cleanse.trim_spaces("cst_firstname").alias("cst_firstname"),
         cleanse.trim_spaces("cst_lastname").alias("cst_lastname"),
-        cleanse.decode("cst_marital_status", cleanse.MARITAL_STATUS_CODES).alias("cst_marital_status"),
-        cleanse.decode("cst_gndr", cleanse.CRM_GENDER_CODES).alias("cst_gndr"),
+        cleanse.decode_marital_status().alias("cst_marital_status"),
+        cleanse.decode_crm_gender().alias("cst_gndr"),
         "cst_create_date",
         "file_name",
         "delivered_at",
