@@ -239,6 +239,10 @@ def report_products(spark: SparkSession, source_dir: str, as_of: dt.date | str |
     return reports.report_products(s.fact_sales, s.dim_products, run_date(as_of))
 
 
+def report_customers_by_segment(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    return reports.customer_report_rollup(report_customers(spark, source_dir, as_of))
+
+
 # --- quality ----------------------------------------------------------------
 
 
@@ -331,6 +335,10 @@ def quarantine_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame
     return extracts.quarantine_rejected_lines(read_extract_lines(spark, source_dir))
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.quarantine_summary(read_extract_lines(spark, source_dir))
+
+
 def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return extracts.delivery_lateness(read_extract_lines(spark, source_dir))
 
@@ -361,6 +369,13 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str | None = N
     return warehouse.refresh_warehouse(spark, source_dir, root or scratch_path(spark, "warehouse"), as_of)
 
 
+def load_run_log(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
+    """Refreshes the warehouse and returns its run log: rows, seconds and status per stored table."""
+    root = root or scratch_path(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, source_dir, root, as_of)
+    return Warehouse(spark, root).run_log().select("run_id", "layer", "table_name", "rows", "seconds", "status", "error")
+
+
 def table_inventory(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
     root = root or scratch_path(spark, "warehouse")
     warehouse.refresh_warehouse(spark, source_dir, root, as_of)

@@ -74,6 +74,7 @@ SELECTS = {
     "monthly_margin": analyses.MONTHLY_MARGIN_SQL,
     "report_customers": reports.REPORT_CUSTOMERS_SQL,
     "report_products": reports.REPORT_PRODUCTS_SQL,
+    "report_customers_by_segment": reports.REPORT_CUSTOMERS_BY_SEGMENT_SQL,
     "check_keys": quality.CHECK_KEYS_SQL,
     "check_whitespace": quality.CHECK_WHITESPACE_SQL,
     "profile_domain": quality.PROFILE_DOMAIN_SQL,
@@ -90,6 +91,7 @@ SELECTS = {
     "ingest_sales_files": extracts.INGEST_SALES_FILES_SQL,
     "quarantine_rejected_lines": extracts.QUARANTINE_REJECTED_LINES_SQL,
     "delivery_lateness": extracts.DELIVERY_LATENESS_SQL,
+    "quarantine_summary": extracts.QUARANTINE_SUMMARY_SQL,
     "append_sales_deliveries": incremental.APPEND_SALES_DELIVERIES_SQL,
     "upsert_customer_deliveries": incremental.UPSERT_CUSTOMER_DELIVERIES_SQL,
     "refresh_fact_months": incremental.REFRESH_FACT_MONTHS_SQL,

@@ -146,6 +146,19 @@ def quarantine_rejected_lines(extract_lines: DataFrame) -> DataFrame:
     return sales.unionByName(customers)
 
 
+def quarantine_summary(extract_lines: DataFrame) -> DataFrame:
+    """Rejected data lines per delivered file and reason, to tell senders what to repair."""
+    return (
+        quarantine_rejected_lines(extract_lines)
+        .groupBy("file_name", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("rejected_lines"),
+            F.count_distinct("delivered_at").alias("deliveries"),
+            F.min("line_no").alias("first_line_no"),
+        )
+    )
+
+
 #: A good line is late when its delivery date is more than this many days after its order date.
 LATE_AFTER_DAYS = 1
 
@@ -247,3 +260,8 @@ FROM (
                     ELSE CAST(try_strptime(CAST(d AS VARCHAR), '%Y%m%d') AS DATE) END) AS BIGINT) END AS delay
     FROM ({_SALES_PARSE_SQL}) p) d
   GROUP BY file_name, delivered_at) g"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT file_name, reason, count(*) AS rejected_lines, count(DISTINCT delivered_at) AS deliveries,
+       min(line_no) AS first_line_no
+FROM ({QUARANTINE_REJECTED_LINES_SQL}) q GROUP BY file_name, reason"""

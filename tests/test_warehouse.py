@@ -97,3 +97,12 @@ def test_conforming_load_rejects_overlong_text(spark, workdir):
     assert bad_prd > 0
     rejected = spark.read.parquet(f"{workdir}/quarantine/bronze/crm_prd_info").count()
     assert out["crm_prd_info"] + rejected == raw_prd and rejected <= bad_prd
+
+
+def test_load_run_log(spark, workdir):
+    log = from_raw.load_run_log(spark, SMALL, workdir, AS_OF).collect()
+    assert len(log) == 17 and {r.status for r in log} == {"ok"}
+    assert {(r.layer, r.table_name) for r in log} == {
+        (r.layer, r.table_name) for r in warehouse.table_inventory(spark, workdir).collect()
+    }
+    assert all(r.seconds >= 0 and r.rows >= 0 for r in log)
