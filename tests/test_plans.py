@@ -27,3 +27,32 @@ def test_plan_is_jvm_only(spark, name):
 def test_scan_prunes_columns(spark):
     plan = _plan(from_raw.check_int_dates(spark, FOLDER))
     assert "ReadSchema: struct<sls_order_dt:int,sls_ship_dt:int,sls_due_dt:int>" in plan
+
+
+def test_fact_lookups_spread_null_keys(spark):
+    from strata.operators.star import fact_sales
+
+    sales = spark.createDataFrame(
+        [("SO1", None, None, None, None, None, 1, 1, 1)],
+        "sls_ord_num STRING, sls_prd_key STRING, sls_cust_id BIGINT, sls_order_dt DATE, sls_ship_dt DATE, "
+        "sls_due_dt DATE, sls_sales INT, sls_quantity INT, sls_price INT",
+    )
+    products = spark.createDataFrame([(1, "P1")], "product_key BIGINT, product_number STRING")
+    customers = spark.createDataFrame([(1, 7)], "customer_key BIGINT, customer_id BIGINT")
+    df = fact_sales(sales, products, customers)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan and "coalesce" in plan
+    row = df.first()
+    assert row.product_key is None and row.customer_key is None
+
+
+def test_version_successor_is_a_position_join(spark):
+    from pyspark.sql import functions as F
+
+    from strata.operators.keys import next_in_order
+
+    df = spark.createDataFrame([("k", 1), ("k", 2), (None, 3)], "key STRING, v INT")
+    out = next_in_order(df, "key", [F.col("v").asc()], "v", "next_v")
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan.split("Join")[0]
+    assert sorted((r.v, r.next_v) for r in out.collect()) == [(1, 2), (2, None), (3, None)]
