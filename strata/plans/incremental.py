@@ -22,7 +22,7 @@ from strata import schemas
 from strata.functions import match_key
 from strata.operators import cleanse
 from strata.plans.storage import Warehouse, new_run_id
-from strata.session import materialize
+from strata.session import broadcast_if_small, materialize
 from strata.sources import extracts
 
 SALES_COLUMNS = [f.name for f in schemas.SILVER["crm_sales_details"].fields if f.name != "dwh_create_date"]
@@ -109,7 +109,7 @@ class SalesAppender:
         if done is None:
             return None
         rows = self.wh.spark.read.parquet(self.appends)
-        return rows.join(F.broadcast(done.select("batch").distinct()), "batch", "left_semi").drop("batch")
+        return rows.join(broadcast_if_small(done.select("batch").distinct()), "batch", "left_semi").drop("batch")
 
     def table(self) -> DataFrame:
         base = self.wh.read("silver", "crm_sales_details").select(
@@ -143,7 +143,7 @@ def ingest_sales_files_job(wh: Warehouse, extract_lines: DataFrame, max_rejects_
     failed = per_delivery.where(F.col("rejected_lines") > limit) if limit is not None else per_delivery.limit(0)
     names = schemas.BRONZE["crm_sales_details"].fieldNames()
     good = classified.where(F.col("reason").isNull()).join(
-        F.broadcast(failed.select("file_name", "delivered_at")), ["file_name", "delivered_at"], "left_anti"
+        broadcast_if_small(failed.select("file_name", "delivered_at")), ["file_name", "delivered_at"], "left_anti"
     )
     out = f"{wh.root}/ingest/sales/batch={batch}"
     good.select("file_name", "delivered_at", "line_no", *names).write.mode("overwrite").parquet(out)
@@ -319,7 +319,7 @@ class FactMonthRefresher:
         current = self.wh.spark.read.parquet(self.path)
         kept = (
             current.join(months, current["order_month"].eqNullSafe(F.col("_m")), "left_semi")
-            .join(F.broadcast(todo), "source_file", "left_anti")
+            .join(broadcast_if_small(todo), "source_file", "left_anti")
         )
         rewritten = materialize(kept.unionByName(new), "fact_months")
         _dynamic_overwrite(rewritten, self.path, ["order_month"])
