@@ -137,21 +137,20 @@ class Warehouse:
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         return int(seen.get["rows"])
 
-    def store_partitioned(self, layer: str, table: str, df: DataFrame, run_id: str, by: list[str]) -> int:
-        """As :meth:`store`, split into one folder per value of ``by``."""
-        path = self.version_dir(layer, table, run_id)
-        if self.committed(layer, table, run_id):
-            return self.spark.read.parquet(path).count()
-        seen = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(*by).parquet(path)
-        return int(seen.get["rows"])
-
     def publish(self, layer: str, table: str) -> None:
-        """Make the current version readable as ``layer.table`` in the session catalog."""
+        """Make the current version readable as ``layer.table`` in the session catalog.
+
+        An existing name is re-pointed to the new version in one catalog
+        change, so readers by name never find the table missing.
+        """
         path = self.current_version(layer, table)
+        name = f"`{layer}`.`{table}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
-        self.spark.sql(f"CREATE TABLE `{layer}`.`{table}` USING parquet LOCATION '{path}'")
+        if self.spark.catalog.tableExists(f"{layer}.{table}"):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {name}")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
     # --- runs -----------------------------------------------------------------
 

@@ -106,3 +106,13 @@ def test_load_run_log(spark, workdir):
         (r.layer, r.table_name) for r in warehouse.table_inventory(spark, workdir).collect()
     }
     assert all(r.seconds >= 0 and r.rows >= 0 for r in log)
+
+
+def test_publish_repoints_to_the_new_version(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    wh.store("gold", "t_publish", spark.range(3), "run1")
+    wh.publish("gold", "t_publish")
+    assert spark.table("gold.t_publish").count() == 3
+    wh.store("gold", "t_publish", spark.range(5), "run2")
+    wh.publish("gold", "t_publish")
+    assert spark.table("gold.t_publish").count() == 5
