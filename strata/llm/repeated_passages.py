@@ -70,7 +70,7 @@ def _prime(n: int) -> int:
 
 def _packed(part: np.ndarray, ids: np.ndarray, keys: np.ndarray, settled: bool | None = None) -> pa.Table:
     """One row for each part, with its ids and keys as binary values."""
-    order = np.argsort(part, kind="stable")
+    order = np.lexsort((ids, part))
     part, ids, keys = part[order], ids[order], keys[order]
     at = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, int)
     ends = np.append(at[1:], len(part))[: len(at)]
@@ -83,18 +83,17 @@ def _packed(part: np.ndarray, ids: np.ndarray, keys: np.ndarray, settled: bool |
 
 
 def _shrink(ids: np.ndarray) -> bytes:
-    """The smallest id, then each one's distance from it, in four bytes where that fits."""
-    low = ids.min()
-    far = (ids - low).view(np.uint64)
-    return low.tobytes() + (far.astype(np.uint32) if far.max() < 2**32 else far).tobytes()
+    """The first of ascending ids, then the steps between them in as few bytes as the largest needs."""
+    steps = np.diff(ids, prepend=ids[:1]).view(np.uint64)
+    return ids[:1].tobytes() + steps.astype(np.min_scalar_type(steps.max())).tobytes()
 
 
 def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
     ids, keys = [np.zeros(0, np.int64)], [np.zeros(0, kind)]
     for packed, own in zip(table["ids"].to_pylist(), table["keys"].to_pylist(), strict=True):
         keys.append(np.frombuffer(own, kind))
-        wide = np.uint32 if len(packed) - 8 == 4 * len(keys[-1]) else np.uint64
-        ids.append(np.frombuffer(packed, np.int64, 1) + np.frombuffer(packed, wide, offset=8).astype(np.uint64).view(np.int64))
+        steps = np.frombuffer(packed, f"<u{(len(packed) - 8) // len(keys[-1])}", offset=8)
+        ids.append(np.frombuffer(packed, np.int64, 1) + np.cumsum(steps, dtype=np.uint64).view(np.int64))
     return np.concatenate(ids), np.concatenate(keys)
 
 
@@ -226,11 +225,11 @@ def _extend(groups: int):
     return extend
 
 
-_WINDOW = np.dtype([("a", "<u8"), ("b", "<u8")])
+_WINDOW = np.dtype([("a", "<u8"), ("b", "<u4")])
 
 
 def _window_keys(words: Words, at: np.ndarray) -> np.ndarray:
-    """128-bit hashes of the windows that start at ``at``."""
+    """96-bit hashes of the windows that start at ``at``."""
     hashes, keys = word_hashes(words), np.zeros(len(at), _WINDOW)
     keys["a"] = window_hashes(hashes, WINDOW_WORDS)[at]
     keys["b"] = window_hashes(mix(hashes + np.uint64(0xD6E8FEB86659FD93)), WINDOW_WORDS)[at]
