@@ -24,8 +24,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     sorted strings) and ``contaminated``, one row for each row.
 
     A text can only hold a window if it holds the window's rarest 3-word
-    shingle, so only that one is joined; its position gives the one place where
-    the window can start, which must lie inside the text.  The words there are
+    shingle, so only that one is joined with the places where shingles stand; its
+    position gives the one place where the window can start, which must lie
+    inside the text.  The words there are
     then compared.  Spark broadcasts the benchmark's side of a join where it is
     small enough, and shuffles both sides otherwise.
 
@@ -42,11 +43,17 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = [r[0] for r in windows.select(F.least(F.size("window"), F.lit(SHINGLE_WORDS))).distinct().collect()]  # 1, 2 and 3 at most
 
     worded = docs.select("doc_id", alnum_words("text").alias("words"))
-    prefixes = _rarest_shingles(windows, worded, sizes)
-    starts = F.col("place.pos") - F.col("at")
+    shingles = materialize(
+        windows.select("window_id", F.size("window").alias("length"), F.explode(_shingles(F.col("window"), sizes)).alias("s"))
+        .select("window_id", "length", F.col("s.pos").alias("at"), F.col("s.key").alias("key")), "shingles")
+    # One pass over the texts finds where any of the benchmark's shingles stand.
+    found = materialize(
+        worded.select("doc_id", F.size("words").alias("n"), F.explode(_shingles(F.col("words"), sizes)).alias("s"))
+        .select("doc_id", "n", F.col("s.pos").alias("pos"), F.col("s.key").alias("key"))
+        .join(materialize(shingles.select("key").distinct(), "keys"), "key"), "places")
+    starts = F.col("pos") - F.col("at")
     candidates = (
-        worded.select("doc_id", F.size("words").alias("n"), F.explode(_shingles(F.col("words"), sizes)).alias("place"))
-        .select("doc_id", "n", "place", F.col("place.key").alias("key")).join(prefixes, "key")
+        found.join(_rarest_shingles(shingles, found), "key")
         .where((starts >= 0) & (starts + F.col("length") <= F.col("n")))
         .select("doc_id", "window_id", starts.alias("start")).distinct())
     by_doc = (candidates.join(windows, "window_id").groupBy("doc_id")
@@ -78,16 +85,9 @@ def _shingles(words: Column, sizes: list[int]) -> Column:
     return F.concat(*map(of_size, sizes)) if sizes else F.array().cast("array<struct<pos:int,key:bigint>>")
 
 
-def _rarest_shingles(windows: DataFrame, worded: DataFrame, sizes: list[int]) -> DataFrame:
+def _rarest_shingles(shingles: DataFrame, found: DataFrame) -> DataFrame:
     """The shingle of each window that the documents hold least often."""
-    own = F.filter(_shingles(F.col("window"), sizes), lambda s: F.lit(True))
-    shingles = materialize(
-        windows.select("window_id", F.size("window").alias("length"), F.explode(own).alias("s"))
-        .select("window_id", "length", F.col("s.pos").alias("at"), F.col("s.key").alias("key")), "shingles")
-    keys = materialize(shingles.select("key").distinct(), "keys")
-    counts = (worded.select(F.explode(_shingles(F.col("words"), sizes)).alias("s")).select(F.col("s.key").alias("key"))
-              .join(keys, "key").groupBy("key").count())
-    ranked = shingles.join(counts, "key", "left").groupBy("window_id", "length").agg(
+    ranked = shingles.join(found.groupBy("key").count(), "key", "left").groupBy("window_id", "length").agg(
         F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "key", "at")).alias("rarest"))
     return materialize(ranked.select("window_id", "length", "rarest.key", "rarest.at"), "prefixes")
 
