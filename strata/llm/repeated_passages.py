@@ -42,12 +42,13 @@ def remove_repeats(documents: DataFrame, groups: int | None = None) -> DataFrame
     rows with equal ids do not remove each other's words.
 
     ``groups`` is the number of groups that hashes and documents are dealt to
-    (by default four for each shuffle partition); a task holds one at a time.
+    (by default one for each shuffle partition); a task holds one at a time.  Each
+    group sends one row to each other at most, as many as a shuffle has blocks.
     ``documents`` should be a stored table, whose rows come in the same order
     when a lost task runs again.
     """
     spark = documents.sparkSession
-    groups = _prime(groups or 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    groups = _prime(groups or int(spark.conf.get("spark.sql.shuffle.partitions")))
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     dealt = docs.withColumn("part", F.coalesce(F.pmod("doc_id", F.lit(groups)), F.lit(0)).cast("int"))
 
