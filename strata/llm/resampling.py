@@ -13,6 +13,7 @@ document that it has many copies without a label.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,21 @@ from strata.session import materialize
 
 #: Both models have one probability for each of this many hash values.
 BUCKETS = 1 << 18
+#: Word beginnings of these lengths also count, as inflected words share them.
+STEM_BYTES = (4, 5)
+#: Text bytes handled at once; every word gives several n-grams.
+SLICE_BYTES = 2 << 20
 #: Labelled documents that the models are fitted on, at most.
 MAX_LABELS = 200_000
 #: Differences that chance explains, and those too small to tell texts apart, count as none.
 MIN_CHI_SQUARE = 20.0
 MIN_LOG_RATIO = 1.0
+#: Every distinct n-gram speaks this much for the target, which spends less on odd ones.
+ORDINARY = 0.002
 #: Below 1, sampling keeps closer to the highest weights.
 TEMPERATURE = 0.1
 #: A document still counts as the target's kind if its log weight is not below this.
-MIN_LOG_WEIGHT = -2.0
+MIN_LOG_WEIGHT = -3.0
 
 
 def resample(documents: DataFrame, labels: DataFrame, size: int | None = None, seed: int = 0,
@@ -64,7 +71,10 @@ def resample(documents: DataFrame, labels: DataFrame, size: int | None = None, s
 
 
 def score(documents: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
-    """``doc_id`` and ``log_weight`` of every document; NULL for a text without words."""
+    """``doc_id`` and ``log_weight`` of every document; NULL for a text without words.
+
+    Weights end at 1 (a log of 0), so a long text does not outweigh a short one.
+    """
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = (labels.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
              .agg(F.min(F.coalesce("target", F.lit(False))).alias("good"))
@@ -78,13 +88,17 @@ def score(documents: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS)
 
 def _features(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Rows and buckets of the distinct n-grams of each text: bare lower-case
-    words and their pairs, pairs of word shapes, and a word said three times on end."""
+    words, their pairs and first letters, pairs of word shapes, and a word said
+    three times on end."""
     bare = words_of(table["text"], NON_ALNUM, lower=True)
     written = shapes(words_of(table["text"], BLANKS), BLANKS)
     single, shape, parts = word_hashes(bare), mix(word_hashes(written) + np.uint64(1)), []
     for words, hashes in ((bare, single), (written, shape)):
         at = window_starts(words, 2)
         parts += [(words.rows, hashes), (words.rows[at], window_hashes(hashes, 2)[at])]
+    for size in STEM_BYTES:
+        stems = replace(bare, ends=np.minimum(bare.ends, bare.starts + size))
+        parts.append((bare.rows, mix(word_hashes(stems) + np.uint64(size))))
     at = window_starts(bare, 3)
     at = at[(single[at] == single[at + 1]) & (single[at] == single[at + 2])]
     parts.append((bare.rows[at], np.zeros(len(at), np.uint64)))
@@ -97,7 +111,7 @@ def _features(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents of each kind that hold each n-gram; bucket -1 counts all documents."""
     good, raw = np.zeros(BUCKETS + 1, np.int64), np.zeros(BUCKETS + 1, np.int64)
-    for table in slices(batches, "text"):
+    for table in slices(batches, "text", SLICE_BYTES):
         rows, buckets = _features(table)
         is_good = table["good"].to_numpy()
         raw[:-1] += np.bincount(buckets, minlength=BUCKETS)
@@ -125,13 +139,14 @@ def _log_ratios(counts) -> np.ndarray:
 
 def _score(ratios: np.ndarray):
     def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in slices(batches, "text"):
+        for table in slices(batches, "text", SLICE_BYTES):
             rows, buckets = _features(table)
             n = table.num_rows
-            weight = np.bincount(rows, ratios[buckets], n)
-            empty = np.bincount(rows, minlength=n) == 0
+            found = np.bincount(rows, minlength=n)
+            weight = np.bincount(rows, ratios[buckets], n) + ORDINARY * found * ratios.any()
+            empty = found == 0
             yield pa.RecordBatch.from_arrays(
-                [table["doc_id"].combine_chunks(), pa.array(weight, mask=empty)], ["doc_id", "log_weight"])
+                [table["doc_id"].combine_chunks(), pa.array(np.minimum(weight, 0.0), mask=empty)], ["doc_id", "log_weight"])
 
     return score_texts
 
