@@ -113,73 +113,16 @@ def report_products(fact: DataFrame, dim_products: DataFrame, as_of: dt.date | s
 
 def customer_report_rollup(report: DataFrame) -> DataFrame:
     """The customer report rolled up by segment and age band: customers, sales, orders and the
-    whole-number average order value and sales per customer of each cell."""
+    whole-number average order value and sales per customer of each cell.  Sales of unknown
+    customers count in the totals, not in sales per customer."""
     per = report.groupBy("customer_segment", "age_group").agg(
         F.count("customer_key").alias("customers"),
         F.sum("total_sales").cast("bigint").alias("total_sales"),
         F.sum("total_orders").cast("bigint").alias("total_orders"),
+        F.sum(F.when(F.col("customer_key").isNotNull(), F.col("total_sales"))).cast("bigint").alias("_known_sales"),
     )
     return per.select(
         "customer_segment", "age_group", "customers", "total_sales", "total_orders",
         int_div("total_sales", "total_orders").alias("avg_order_value"),
-        int_div("total_sales", "customers").alias("sales_per_customer"),
+        int_div("_known_sales", "customers").alias("sales_per_customer"),
     ).orderBy("customer_segment", "age_group")
-
-
-# --- reference SQL -----------------------------------------------------------
-
-REPORT_CUSTOMERS_SQL = """
-SELECT customer_key, customer_number, customer_name, age,
-       CASE WHEN age < 20 THEN 'Under 20' WHEN age BETWEEN 20 AND 29 THEN '20-29'
-            WHEN age BETWEEN 30 AND 39 THEN '30-39' WHEN age BETWEEN 40 AND 49 THEN '40-49'
-            ELSE 'Above 50' END AS age_group,
-       total_orders, total_sales, total_quantity, total_products, last_order_date,
-       CAST(12 * (year({as_of}) - year(last_order_date)) + month({as_of}) - month(last_order_date) AS INTEGER) AS recency,
-       lifespan,
-       CASE WHEN lifespan > 12 AND total_sales > 5000 THEN 'VIP'
-            WHEN lifespan > 12 AND total_sales <= 5000 THEN 'Regular' ELSE 'New' END AS customer_segment,
-       CAST(CASE WHEN total_orders = 0 THEN 0 ELSE total_sales // total_orders END AS BIGINT) AS avg_order_value,
-       CAST(CASE WHEN lifespan = 0 THEN total_sales ELSE total_sales // lifespan END AS BIGINT) AS average_monthly_spend
-FROM (
-  SELECT c.customer_key, c.customer_number,
-         concat(coalesce(c.first_name, ''), ' ', coalesce(c.last_name, '')) AS customer_name,
-         CAST(year({as_of}) - year(c.birthdate) AS INTEGER) AS age,
-         count(DISTINCT f.order_number) AS total_orders,
-         CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
-         CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
-         count(DISTINCT f.product_key) AS total_products,
-         max(f.order_date) AS last_order_date,
-         CAST(12 * (year(max(f.order_date)) - year(min(f.order_date))) + month(max(f.order_date)) - month(min(f.order_date)) AS INTEGER) AS lifespan
-  FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
-  WHERE f.order_date IS NOT NULL
-  GROUP BY c.customer_key, c.customer_number, c.first_name, c.last_name, c.birthdate) t"""
-
-REPORT_PRODUCTS_SQL = """
-SELECT product_key, product_name, category, subcategory, cost, last_sales_date,
-       CAST(12 * (year({as_of}) - year(last_sales_date)) + month({as_of}) - month(last_sales_date) AS INTEGER) AS recency_in_months,
-       CASE WHEN total_sales > 50000 THEN 'High Performer' WHEN total_sales >= 10000 THEN 'Mid Performer'
-            ELSE 'Low Performer' END AS product_segment,
-       lifespan, total_orders, total_customers, total_sales, total_quantity,
-       round(avg_price, 1) AS avg_selling_price,
-       CAST(CASE WHEN total_orders = 0 THEN 0 ELSE total_sales // total_orders END AS BIGINT) AS avg_order_value,
-       CAST(CASE WHEN lifespan = 0 THEN total_sales ELSE total_sales // lifespan END AS BIGINT) AS average_monthly_revenue
-FROM (
-  SELECT p.product_key, p.product_name, p.category, p.subcategory, p.cost,
-         max(f.order_date) AS last_sales_date,
-         CAST(12 * (year(max(f.order_date)) - year(min(f.order_date))) + month(max(f.order_date)) - month(min(f.order_date)) AS INTEGER) AS lifespan,
-         count(DISTINCT f.order_number) AS total_orders,
-         count(DISTINCT f.customer_key) AS total_customers,
-         CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
-         CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
-         avg(CASE WHEN f.quantity != 0 THEN CAST(f.sales_amount AS DOUBLE) / f.quantity END) AS avg_price
-  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
-  WHERE f.order_date IS NOT NULL
-  GROUP BY p.product_key, p.product_name, p.category, p.subcategory, p.cost) t"""
-
-REPORT_CUSTOMERS_BY_SEGMENT_SQL = f"""
-SELECT customer_segment, age_group, customers, total_sales, total_orders,
-       CAST(total_sales // nullif(total_orders, 0) AS BIGINT) AS avg_order_value,
-       CAST(total_sales // nullif(customers, 0) AS BIGINT) AS sales_per_customer
-FROM (SELECT customer_segment, age_group, count(customer_key) AS customers,
-             CAST(sum(total_sales) AS BIGINT) AS total_sales, CAST(sum(total_orders) AS BIGINT) AS total_orders
-      FROM ({REPORT_CUSTOMERS_SQL}) r GROUP BY customer_segment, age_group) t"""

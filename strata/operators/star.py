@@ -9,7 +9,8 @@ and trailing spaces.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,65 +131,33 @@ def fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFra
     )
 
 
-@dataclass
 class Star:
-    """The gold star: two numbered dimensions and the sales fact."""
-
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_sales: DataFrame
-    as_of: dt.date | str | None = None
-
-
-def build_star(silver: dict[str, DataFrame], as_of: dt.date | str | None = None) -> Star:
-    """Gold star from the six silver tables (keyed by source table name)."""
-    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    fact = fact_sales(silver["crm_sales_details"], products, customers)
-    return Star(customers, products, fact, as_of)
-
-
-# --- reference SQL -----------------------------------------------------------
-# DuckDB statements over the silver CTEs of ``cleanse.SILVER_TABLES_SQL``.
-
-STAR_TABLES_SQL = """
-dim_customers AS (
-  SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST,
-             first_name NULLS FIRST, last_name NULLS FIRST, country NULLS FIRST, gender NULLS FIRST,
-             marital_status NULLS FIRST, birthdate NULLS FIRST, create_date NULLS FIRST) AS BIGINT) AS customer_key,
-         *
-  FROM (
-    SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
-           c.cst_lastname AS last_name, l.cntry AS country,
-           CASE WHEN c.cst_gndr != 'n/a' THEN c.cst_gndr ELSE coalesce(e.gen, 'n/a') END AS gender,
-           c.cst_marital_status AS marital_status, e.bdate AS birthdate, c.cst_create_date AS create_date
-    FROM silver_customers c
-    LEFT JOIN silver_erp_customers e ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(e.cid, ' '))
-    LEFT JOIN silver_erp_locations l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' '))) r
-),
-dim_products AS (
-  SELECT CAST(row_number() OVER (ORDER BY start_date NULLS FIRST, product_number NULLS FIRST,
-             product_id NULLS FIRST, product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST,
-             subcategory NULLS FIRST, maintenance NULLS FIRST, cost NULLS FIRST, product_line NULLS FIRST) AS BIGINT) AS product_key,
-         *
-  FROM (
-    SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
-           p.cat_id AS category_id, g.cat AS category, g.subcat AS subcategory, g.maintenance,
-           p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
-    FROM silver_products p
-    LEFT JOIN silver_erp_categories g ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(g.id, ' '))
-    WHERE p.prd_end_dt IS NULL) r
-),
-fact_sales AS (
-  SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
-         s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-         s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-  FROM silver_sales s
-  LEFT JOIN dim_products p ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.product_number, ' '))
-  LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id
-)
-"""
+    """The gold star over the six silver tables (keyed by source table name).
+
+    Each part is built when first asked for.  ``customers`` and ``products``
+    are the dimensions' rows without surrogate keys, for questions that need
+    none; the fact stays lazy, so a query reads only the columns it uses.
+    """
+
+    def __init__(self, silver: Mapping[str, DataFrame], as_of: dt.date | str | None = None):
+        self._silver, self.as_of = silver, as_of
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return customer_rows(*(self._silver[t] for t in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return product_rows(self._silver["crm_prd_info"], self._silver["erp_px_cat_g1v2"])
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return dim_customers(*(self._silver[t] for t in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")))
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return dim_products(self._silver["crm_prd_info"], self._silver["erp_px_cat_g1v2"])
 
-DIM_CUSTOMERS_SQL = "SELECT * FROM dim_customers"
-DIM_PRODUCTS_SQL = "SELECT * FROM dim_products"
-FACT_SALES_SQL = "SELECT * FROM fact_sales"
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return fact_sales(self._silver["crm_sales_details"], self.dim_products, self.dim_customers)

@@ -68,31 +68,31 @@ def fact_sales(spark: SparkSession, source_dir: str, as_of: dt.date | str | None
 
 
 def distinct_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.distinct_countries(star_from_raw(spark, source_dir).dim_customers)
+    return explore.distinct_countries(star_from_raw(spark, source_dir).customers)
 
 
 def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.product_hierarchy(star_from_raw(spark, source_dir).dim_products)
+    return explore.product_hierarchy(star_from_raw(spark, source_dir).products)
 
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.customers_by_country(star_from_raw(spark, source_dir).dim_customers)
+    return explore.customers_by_country(star_from_raw(spark, source_dir).customers)
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.customers_by_gender(star_from_raw(spark, source_dir).dim_customers)
+    return explore.customers_by_gender(star_from_raw(spark, source_dir).customers)
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.products_by_category(star_from_raw(spark, source_dir).dim_products)
+    return explore.products_by_category(star_from_raw(spark, source_dir).products)
 
 
 def avg_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.avg_cost_by_category(star_from_raw(spark, source_dir).dim_products)
+    return explore.avg_cost_by_category(star_from_raw(spark, source_dir).products)
 
 
 def customer_age_range(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    return explore.customer_age_range(star_from_raw(spark, source_dir, as_of).dim_customers, run_date(as_of))
+    return explore.customer_age_range(star_from_raw(spark, source_dir, as_of).customers, run_date(as_of))
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -389,7 +389,7 @@ def append_sales_deliveries(spark: SparkSession, source_dir: str, root: str | No
     """Stores silver sales, applies every pending sales file once, returns the resulting table."""
     wh = Warehouse(spark, root or scratch_path(spark, "warehouse"))
     if wh.current_version("silver", "crm_sales_details") is None:
-        timed_store(wh, "silver", "crm_sales_details", lambda: silver_sales(spark, source_dir), "initial")
+        timed_store(wh, "silver", "crm_sales_details", lambda: silver_sales(spark, source_dir), new_run_id())
     appender = incremental.SalesAppender(wh)
     appender.apply(read_extract_lines(spark, source_dir))
     return appender.table()

@@ -344,67 +344,3 @@ class FactMonthRefresher:
 
     def table(self) -> DataFrame:
         return self.wh.spark.read.parquet(self.path).select(*FACT_COLUMNS)
-
-
-# --- reference SQL -----------------------------------------------------------
-# DuckDB selects over the layer CTEs (see ``strata.plans.statements``).
-
-_FIRST_DELIVERY_SALES_SQL = (
-    "SELECT g.file_name AS source_file, g.line_no AS source_line, "
-    + cleanse.SILVER_SALES_COLUMNS_SQL
-    + """
-  FROM (SELECT p.file_name, p.delivered_at, p.line_no,
-               nullif(f[1], '') AS sls_ord_num, nullif(f[2], '') AS sls_prd_key, CAST(nullif(f[3], '') AS BIGINT) AS sls_cust_id,
-               CAST(nullif(f[4], '') AS INTEGER) AS sls_order_dt, CAST(nullif(f[5], '') AS INTEGER) AS sls_ship_dt,
-               CAST(nullif(f[6], '') AS INTEGER) AS sls_due_dt, CAST(nullif(f[7], '') AS INTEGER) AS sls_sales,
-               CAST(nullif(f[8], '') AS INTEGER) AS sls_quantity, CAST(nullif(f[9], '') AS INTEGER) AS sls_price
-        FROM ("""
-    + extracts._SALES_PARSE_SQL
-    + """) p WHERE p.reason IS NULL) g
-  JOIN (SELECT file_name, min(delivered_at) AS first_at FROM extract_lines
-        WHERE file_name LIKE '%sales_details_%' GROUP BY file_name) d
-    ON g.file_name = d.file_name AND g.delivered_at = d.first_at"""
-)
-
-_SALES_OUT = "sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price"
-
-APPEND_SALES_DELIVERIES_SQL = f"""
-SELECT {_SALES_OUT}, CAST(NULL AS VARCHAR) AS source_file, CAST(NULL AS BIGINT) AS source_line FROM silver_sales
-UNION ALL
-SELECT {_SALES_OUT}, source_file, source_line FROM ({_FIRST_DELIVERY_SALES_SQL}) a"""
-
-STREAM_SALES_INGEST_SQL = f"SELECT source_file, source_line, {_SALES_OUT} FROM ({_FIRST_DELIVERY_SALES_SQL}) a"
-
-STREAM_MONTHLY_SALES_SQL = f"""
-SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month,
-       CAST(sum(sls_sales) AS BIGINT) AS total_sales, CAST(sum(sls_quantity) AS BIGINT) AS total_quantity,
-       count(DISTINCT sls_ord_num) AS total_orders, count(*) AS total_lines
-FROM ({_FIRST_DELIVERY_SALES_SQL}) a WHERE sls_order_dt IS NOT NULL GROUP BY 1"""
-
-REFRESH_FACT_MONTHS_SQL = f"""
-SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
-       s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-       s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-FROM ({APPEND_SALES_DELIVERIES_SQL}) s
-LEFT JOIN dim_products p ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.product_number, ' '))
-LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id"""
-
-UPSERT_CUSTOMER_DELIVERIES_SQL = (
-    """
-SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date FROM (
-  SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST, src DESC,
-                               d_at DESC NULLS LAST, ln DESC NULLS LAST, fl DESC NULLS LAST) AS rn
-  FROM (
-    SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date,
-           0 AS src, CAST(NULL AS TIMESTAMP WITH TIME ZONE) AS d_at, CAST(NULL AS BIGINT) AS ln, CAST(NULL AS VARCHAR) AS fl
-    FROM silver_customers
-    UNION ALL
-    SELECT CAST(nullif(f[1], '') AS BIGINT), nullif(f[2], ''), trim(nullif(f[3], ''), ' '), trim(nullif(f[4], ''), ' '),
-           CASE upper(trim(nullif(f[5], ''), ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END,
-           CASE upper(trim(nullif(f[6], ''), ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END,
-           CAST(nullif(f[7], '') AS DATE), 1, delivered_at, line_no, file_name
-    FROM ("""
-    + extracts._CUSTOMER_PARSE_SQL
-    + """) p WHERE reason IS NULL AND nullif(f[1], '') IS NOT NULL) u) r
-WHERE rn = 1"""
-)

@@ -1,26 +1,44 @@
 """Compose the layers from a folder of raw extracts: bronze, silver and the gold star.
 
-These builders are lazy except for the dimension keys, which are computed
-and materialised once per star.  A star built from a folder is remembered
-for the session (keyed by folder and run date) so a series of analyses over
-the same extracts numbers the dimensions only once; call
-:func:`forget_stars` after the extracts change.
+Every table is built when it is first asked for, so a query over one dimension
+reads only the extracts behind it.  Layers are remembered for the session as
+long as the extracts' files stay the same; once a file changes, the next query
+builds them again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import schemas
 from strata.operators import cleanse
-from strata.operators.star import Star, build_star
-from strata.session import materialize
+from strata.operators.star import Star
 from strata.sources.raw import read_raw
 
-_STARS: dict[tuple[str, str, str], Star] = {}
-_SILVER: dict[tuple[str, str, str], dict[str, DataFrame]] = {}
+#: Per application, folder and run date: the state of the extracts, and what was built from it.
+_BUILT: dict[tuple[str, str, str], tuple[tuple, "LazyTables", Star]] = {}
+
+
+class LazyTables(Mapping):
+    """Tables by name, each built once, when first asked for."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders, self._tables = builders, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._builders[name]()
+        return self._tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
 
 
 def run_date(as_of: dt.date | str | None) -> dt.date:
@@ -29,60 +47,53 @@ def run_date(as_of: dt.date | str | None) -> dt.date:
     return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
 
 
-def bronze_layer(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def bronze_layer(spark: SparkSession, source_dir: str) -> LazyTables:
     """The six raw extracts in their declared layouts."""
-    return {name: read_raw(spark, source_dir, name) for name in schemas.BRONZE_TABLES}
+    return LazyTables({name: partial(read_raw, spark, source_dir, name) for name in schemas.BRONZE_TABLES})
 
 
 def silver_layer(
-    bronze: dict[str, DataFrame], as_of: dt.date | str | None = None, load_time: dt.datetime | None = None
-) -> dict[str, DataFrame]:
+    bronze: Mapping[str, DataFrame], as_of: dt.date | str | None = None, load_time: dt.datetime | None = None
+) -> LazyTables:
     """The six silver tables, all stamped with one load time."""
     stamp = cleanse.load_time_column(load_time)
     day = run_date(as_of)
-    out = {}
-    for name, job in cleanse.SILVER_JOBS.items():
-        if name == "erp_cust_az12":
-            out[name] = job(bronze[name], day, stamp)
-        else:
-            out[name] = job(bronze[name], stamp)
-    return out
 
+    def builder(name: str, job: Callable[..., DataFrame]) -> Callable[[], DataFrame]:
+        extra = (day,) if name == "erp_cust_az12" else ()
+        return lambda: job(bronze[name], *extra, stamp)
 
-def star_from_silver(silver: dict[str, DataFrame], as_of: dt.date | str | None = None) -> Star:
-    """The gold star with its fact written once, so every analysis reads the
-    keyed lines (pruned to the columns it needs) instead of re-joining them."""
-    star = build_star(silver, run_date(as_of))
-    star.fact_sales = materialize(star.fact_sales, "fact_sales")
-    return star
+    return LazyTables({name: builder(name, job) for name, job in cleanse.SILVER_JOBS.items()})
 
 
-def _memo_key(spark: SparkSession, source_dir: str, day: dt.date) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), day.isoformat())
+def _extract_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Name, size and modification time of every file behind the extracts."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = []
+    for name in schemas.BRONZE_TABLES:
+        files = fs.listFiles(path(f"{source_dir.rstrip('/')}/{name}.parquet"), True)
+        while files.hasNext():
+            file = files.next()
+            state.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(state))
 
 
-def silver_from_raw(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
-    """Silver layer over a folder of raw extracts, built once per session, folder and run date
-    (product versions are numbered and written when it is built; the rest stays lazy)."""
+def _built(spark: SparkSession, source_dir: str, as_of: dt.date | str | None) -> tuple[tuple, LazyTables, Star]:
     day = run_date(as_of)
-    key = _memo_key(spark, source_dir, day)
-    if key not in _SILVER:
-        _SILVER[key] = silver_layer(bronze_layer(spark, source_dir), day)
-    return _SILVER[key]
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), day.isoformat())
+    state = _extract_state(spark, source_dir)
+    if key not in _BUILT or _BUILT[key][0] != state:
+        silver = silver_layer(bronze_layer(spark, source_dir), day)
+        _BUILT[key] = (state, silver, Star(silver, day))
+    return _BUILT[key]
+
+
+def silver_from_raw(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> LazyTables:
+    """Silver layer over the extracts as they are now."""
+    return _built(spark, source_dir, as_of)[1]
 
 
 def star_from_raw(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> Star:
-    """Gold star over a folder of raw extracts, built once per session, folder and run date."""
-    day = run_date(as_of)
-    key = _memo_key(spark, source_dir, day)
-    star = _STARS.get(key)
-    if star is None:
-        star = star_from_silver(silver_from_raw(spark, source_dir, day), day)
-        _STARS[key] = star
-    return star
-
-
-def forget_stars() -> None:
-    """Drop remembered layers so the next query rebuilds from the extracts."""
-    _STARS.clear()
-    _SILVER.clear()
+    """Gold star over the extracts as they are now."""
+    return _built(spark, source_dir, as_of)[2]

@@ -197,35 +197,3 @@ def table_inventory(spark: SparkSession, root: str) -> DataFrame:
         for table in wh.tables(layer):
             rows.append((layer, table, "table", wh.read(layer, table).count()))
     return spark.createDataFrame(rows, "layer STRING, table_name STRING, kind STRING, rows BIGINT")
-
-
-# --- reference SQL -----------------------------------------------------------
-# Row counts each job reports, over the layer CTEs of ``strata.plans.statements``.
-
-
-def _count_rows_sql(entries: list[tuple[str, str, str]], rows_name: str, with_layer: bool, kind: bool = False) -> str:
-    parts = []
-    for layer, table, relation in entries:
-        cols = (f"'{layer}' AS layer, " if with_layer else "") + f"'{table}' AS table_name, "
-        cols += "'table' AS kind, " if kind else ""
-        parts.append(f"SELECT {cols}count(*) AS {rows_name} FROM {relation}")
-    return "\nUNION ALL ".join(parts)
-
-
-_SILVER_RELATIONS = {
-    "crm_cust_info": "silver_customers", "crm_prd_info": "silver_products", "crm_sales_details": "silver_sales",
-    "erp_cust_az12": "silver_erp_customers", "erp_loc_a101": "silver_erp_locations", "erp_px_cat_g1v2": "silver_erp_categories",
-}
-_BRONZE = [("bronze", t, t) for t in schemas.BRONZE_TABLES]
-_SILVER = [("silver", t, _SILVER_RELATIONS[t]) for t in schemas.BRONZE_TABLES]
-_GOLD = [("gold", t, t) for t in GOLD_TABLES]
-_REPORTS = [
-    ("gold", "report_customers", f"({reports.REPORT_CUSTOMERS_SQL}) rc"),
-    ("gold", "report_products", f"({reports.REPORT_PRODUCTS_SQL}) rp"),
-]
-
-LOAD_BRONZE_SQL = _count_rows_sql(_BRONZE, "rows_loaded", False)
-LOAD_SILVER_SQL = _count_rows_sql(_SILVER, "rows_loaded", False)
-BUILD_STAR_SQL = _count_rows_sql(_GOLD, "rows", False)
-REFRESH_WAREHOUSE_SQL = _count_rows_sql(_BRONZE + _SILVER + _GOLD + _REPORTS, "rows", True)
-TABLE_INVENTORY_SQL = _count_rows_sql(_BRONZE + _SILVER + _GOLD + _REPORTS, "rows", True, kind=True)

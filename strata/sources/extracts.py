@@ -166,6 +166,7 @@ LATE_AFTER_DAYS = 1
 def delivery_lateness(extract_lines: DataFrame) -> DataFrame:
     """Per sales delivery: good, rejected and late lines, the longest delay, and redelivery.
 
+    A delivery with only a header has no lines but is one row like any other.
     The per-file window runs over one row per delivery.
     """
     lines = classify_sales_lines(extract_lines)
@@ -177,9 +178,11 @@ def delivery_lateness(extract_lines: DataFrame) -> DataFrame:
         F.count(F.when(delay > LATE_AFTER_DAYS, 1)).alias("late_lines"),
         F.max(delay).cast("int").alias("max_delay_days"),
     )
+    deliveries = extract_lines.where(F.col("file_name").contains(SALES_FILES)).select("file_name", "delivered_at").distinct()
     first = F.min("delivered_at").over(Window.partitionBy("file_name"))
-    return per.select(
-        "file_name", "delivered_at", "good_lines", "rejected_lines", "late_lines", "max_delay_days",
+    return deliveries.join(per, ["file_name", "delivered_at"], "left").select(
+        "file_name", "delivered_at",
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("good_lines", "rejected_lines", "late_lines")), "max_delay_days",
         (F.col("delivered_at") > first).alias("redelivery"),
     )
 
@@ -192,76 +195,3 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     """
     first = lines.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
     return lines.join(first, ["file_name", "delivered_at"], "left_semi")
-
-
-# --- reference SQL -----------------------------------------------------------
-
-_SALES_PARSE_SQL = """
-SELECT file_name, delivered_at, line_no, line, f,
-  CASE WHEN t = '' THEN 'empty line'
-       WHEN len(f) != 9 THEN 'expected 9 fields, found ' || CAST(len(f) AS VARCHAR)
-       WHEN length(f[1]) > 50 THEN 'sls_ord_num over 50 characters'
-       WHEN length(f[2]) > 50 THEN 'sls_prd_key over 50 characters'
-       WHEN NOT (f[3] = '' OR (regexp_full_match(f[3], '-?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL)) THEN 'sls_cust_id not a valid bigint'
-       WHEN NOT (f[4] = '' OR (regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL)) THEN 'sls_order_dt not a valid int'
-       WHEN NOT (f[5] = '' OR (regexp_full_match(f[5], '-?[0-9]+') AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL)) THEN 'sls_ship_dt not a valid int'
-       WHEN NOT (f[6] = '' OR (regexp_full_match(f[6], '-?[0-9]+') AND TRY_CAST(f[6] AS INTEGER) IS NOT NULL)) THEN 'sls_due_dt not a valid int'
-       WHEN NOT (f[7] = '' OR (regexp_full_match(f[7], '-?[0-9]+') AND TRY_CAST(f[7] AS INTEGER) IS NOT NULL)) THEN 'sls_sales not a valid int'
-       WHEN NOT (f[8] = '' OR (regexp_full_match(f[8], '-?[0-9]+') AND TRY_CAST(f[8] AS INTEGER) IS NOT NULL)) THEN 'sls_quantity not a valid int'
-       WHEN NOT (f[9] = '' OR (regexp_full_match(f[9], '-?[0-9]+') AND TRY_CAST(f[9] AS INTEGER) IS NOT NULL)) THEN 'sls_price not a valid int'
-  END AS reason
-FROM (SELECT *, string_split(t, ',') AS f
-      FROM (SELECT *, regexp_replace(line, '\\r$', '') AS t FROM extract_lines
-            WHERE file_name LIKE '%sales_details_%' AND line_no != 1) a) b"""
-
-_CUSTOMER_PARSE_SQL = """
-SELECT file_name, delivered_at, line_no, line, f,
-  CASE WHEN t = '' THEN 'empty line'
-       WHEN len(f) != 7 THEN 'expected 7 fields, found ' || CAST(len(f) AS VARCHAR)
-       WHEN NOT (f[1] = '' OR (regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL)) THEN 'cst_id not a valid bigint'
-       WHEN length(f[2]) > 50 THEN 'cst_key over 50 characters'
-       WHEN length(f[3]) > 50 THEN 'cst_firstname over 50 characters'
-       WHEN length(f[4]) > 50 THEN 'cst_lastname over 50 characters'
-       WHEN length(f[5]) > 50 THEN 'cst_marital_status over 50 characters'
-       WHEN length(f[6]) > 50 THEN 'cst_gndr over 50 characters'
-       WHEN NOT (f[7] = '' OR (regexp_full_match(f[7], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(f[7], '%Y-%m-%d') IS NOT NULL)) THEN 'cst_create_date not a date yyyy-mm-dd'
-  END AS reason
-FROM (SELECT *, string_split(t, ',') AS f
-      FROM (SELECT *, regexp_replace(line, '\\r$', '') AS t FROM extract_lines
-            WHERE file_name LIKE '%cust_info_%' AND line_no != 1) a) b"""
-
-INGEST_SALES_FILES_SQL = f"""
-SELECT file_name, CAST(delivered_at AS TIMESTAMP WITH TIME ZONE) AS delivered_at, line_no,
-       nullif(f[1], '') AS sls_ord_num, nullif(f[2], '') AS sls_prd_key, CAST(nullif(f[3], '') AS BIGINT) AS sls_cust_id,
-       CAST(nullif(f[4], '') AS INTEGER) AS sls_order_dt, CAST(nullif(f[5], '') AS INTEGER) AS sls_ship_dt,
-       CAST(nullif(f[6], '') AS INTEGER) AS sls_due_dt, CAST(nullif(f[7], '') AS INTEGER) AS sls_sales,
-       CAST(nullif(f[8], '') AS INTEGER) AS sls_quantity, CAST(nullif(f[9], '') AS INTEGER) AS sls_price
-FROM ({_SALES_PARSE_SQL}) p WHERE reason IS NULL"""
-
-QUARANTINE_REJECTED_LINES_SQL = f"""
-SELECT file_name, delivered_at, line_no, line, reason FROM ({_SALES_PARSE_SQL}) s WHERE reason IS NOT NULL
-UNION ALL
-SELECT file_name, delivered_at, line_no, line, reason FROM ({_CUSTOMER_PARSE_SQL}) c WHERE reason IS NOT NULL"""
-
-DELIVERY_LATENESS_SQL = f"""
-SELECT file_name, delivered_at, good_lines, rejected_lines, late_lines, max_delay_days,
-       delivered_at > min(delivered_at) OVER (PARTITION BY file_name) AS redelivery
-FROM (
-  SELECT file_name, delivered_at,
-         count(*) FILTER (WHERE reason IS NULL) AS good_lines,
-         count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_lines,
-         count(*) FILTER (WHERE delay > 1) AS late_lines,
-         CAST(max(delay) AS INTEGER) AS max_delay_days
-  FROM (
-    SELECT file_name, delivered_at, reason, TRY_CAST(nullif(f[4], '') AS INTEGER) AS d,
-           CASE WHEN reason IS NULL THEN
-             CAST(CAST(delivered_at AT TIME ZONE 'UTC' AS DATE) - (
-               CASE WHEN d = 0 OR length(CAST(d AS VARCHAR)) != 8 THEN NULL
-                    ELSE CAST(try_strptime(CAST(d AS VARCHAR), '%Y%m%d') AS DATE) END) AS BIGINT) END AS delay
-    FROM ({_SALES_PARSE_SQL}) p) d
-  GROUP BY file_name, delivered_at) g"""
-
-QUARANTINE_SUMMARY_SQL = f"""
-SELECT file_name, reason, count(*) AS rejected_lines, count(DISTINCT delivered_at) AS deliveries,
-       min(line_no) AS first_line_no
-FROM ({QUARANTINE_REJECTED_LINES_SQL}) q GROUP BY file_name, reason"""
