@@ -298,7 +298,7 @@ def run_quality_checks(
     wh = Warehouse(spark, root or scratch_path(spark, "warehouse"))
     run_id = new_run_id()
     summary = quality.run_quality_checks(bronze, silver, run_date(as_of))
-    wh.log(run_id, [timed_store(wh, "quality", "run_quality_checks", lambda: summary, run_id)])
+    timed_store(wh, "quality", "run_quality_checks", lambda: summary, run_id)
     return wh.read("quality", "run_quality_checks")
 
 
@@ -348,8 +348,10 @@ def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 # shared checkpoint folder; pass ``root`` to load into a chosen warehouse.
 
 
-def load_bronze(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return warehouse.load_bronze(spark, source_dir, root or scratch_path(spark, "warehouse"))
+def load_bronze(
+    spark: SparkSession, source_dir: str, root: str | None = None, fmt: str = "parquet", max_bad_rows: int = 0
+) -> DataFrame:
+    return warehouse.load_bronze(spark, source_dir, root or scratch_path(spark, "warehouse"), fmt, max_bad_rows)
 
 
 def load_silver(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
@@ -411,13 +413,22 @@ def refresh_fact_months(spark: SparkSession, source_dir: str, root: str | None =
     if wh.current_version("gold", "fact_sales") is None:
         warehouse.refresh_warehouse(spark, source_dir, root, as_of)
     months = incremental.FactMonthRefresher(wh)
-    months.initialise(wh.read("gold", "fact_sales"))
-    appender = incremental.SalesAppender(wh)
-    appender.apply(read_extract_lines(spark, source_dir))
-    months.apply(appender)
+    months.initialise()
+    incremental.SalesAppender(wh).apply(read_extract_lines(spark, source_dir))
+    months.apply()
     return months.table()
 
 
+def refresh_from_deliveries(
+    spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Brings the warehouse up to date with delivered sales and customer files; returns the customer report."""
+    root = root or scratch_path(spark, "warehouse")
+    if Warehouse(spark, root).current_version("gold", "report_customers") is None:
+        warehouse.refresh_warehouse(spark, source_dir, root, as_of)
+    return warehouse.refresh_from_deliveries(spark, read_extract_lines(spark, source_dir), root, as_of)
+
+
 # --- streaming ----------------------------------------------------------------
 # Each call streams the folder's delivered lines to completion (available-now
 # trigger) into a fresh folder, then returns the stream's table.

@@ -1,26 +1,21 @@
 """Incremental jobs over delivered CSV files: append sales, merge customers, refresh fact months.
 
-Each job keeps an *applied* log in the warehouse, written last:
-
-* appended sales go to one folder per batch, and readers only take batches
-  named in the log, so a batch stopped half-way is never seen and its files
-  are simply applied again by the next run (the log is a commit log);
-* customer state and fact months are replaced whole by dynamic partition
-  overwrite and merging is idempotent, so repeating a step gives the same rows.
-
-A job stopped at any point and started again therefore neither doubles nor
-loses a file.
+Each job writes its new folders beside the old ones.  Then one record switches
+readers to them and notes the deliveries as applied, both at once, so a job
+stopped at any point and started again neither doubles nor loses a file.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata import schemas
-from strata.functions import match_key
 from strata.operators import cleanse
+from strata.operators.star import fact_sales
 from strata.plans.storage import Warehouse, new_run_id
 from strata.session import broadcast_if_small, materialize
 from strata.sources import extracts
@@ -29,22 +24,23 @@ SALES_COLUMNS = [f.name for f in schemas.SILVER["crm_sales_details"].fields if f
 CUSTOMER_COLUMNS = schemas.BRONZE["crm_cust_info"].fieldNames()
 FACT_COLUMNS = schemas.GOLD["fact_sales"].fieldNames()
 
-#: Number of hash buckets the merged customer table is split into; a merge
-#: rewrites only the buckets its delivered customers fall in.
-CUSTOMER_BUCKETS = 64
-
+#: Silver sales with the file and line they were delivered in, NULL for those of the extract.
+DELIVERED_SALES = StructType(
+    [f for f in schemas.SILVER["crm_sales_details"].fields if f.name != "dwh_create_date"]
+    + [StructField("source_file", StringType()), StructField("source_line", LongType())]
+)
 
-def _dynamic_overwrite(df: DataFrame, path: str, by: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
+def _applied(wh: Warehouse, table: str) -> DataFrame | None:
+    return wh.read("silver_applied", table) if wh.parts("silver_applied", table) else None
 
-def _applied(wh: Warehouse, name: str) -> DataFrame | None:
-    path = f"{wh.root}/_applied/{name}"
-    return wh.spark.read.parquet(path) if wh._exists(path) else None
 
-
-def _record_applied(wh: Warehouse, name: str, df: DataFrame) -> None:
-    df.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(f"{wh.root}/_applied/{name}")
+def _record_applied(wh: Warehouse, table: str, deliveries: DataFrame, batch: str, parts: list[str]) -> None:
+    """Switch a silver table to ``parts`` and note the deliveries it holds now."""
+    wh.write("silver_applied", table, deliveries.withColumn("applied_at", F.current_timestamp()), batch)
+    applied = [*wh.parts("silver_applied", table), f"run={batch}"]
+    wh.switch({("silver", table): parts, ("silver_applied", table): applied})
+    wh.publish("silver", table)
 
 
 # --- sales ------------------------------------------------------------------
@@ -62,63 +58,51 @@ def append_sales_deliveries(silver_sales: DataFrame, extract_lines: DataFrame) -
     base = silver_sales.select(
         *SALES_COLUMNS, F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("bigint").alias("source_line")
     )
-    delivered = cleansed_delivered_sales(extracts.first_deliveries(extracts.ingest_sales_files(extract_lines)))
+    # The first delivery counts even if all its lines are rejected.
+    delivered = cleansed_delivered_sales(extracts.ingest_sales_files(extracts.first_deliveries(extract_lines)))
     return base.unionByName(delivered.select(*SALES_COLUMNS, "source_file", "source_line"))
 
 
 class SalesAppender:
-    """Stateful form: applies pending sales files to a stored warehouse.
+    """Applies pending sales files to the stored silver sales table.
 
-    Layout: ``silver/crm_sales_details`` (the starting rows), appended lines
-    in ``silver_appends/sales/batch=...``, rejected lines in
-    ``quarantine/sales/batch=...``, and the applied-file log (file, delivery,
-    batch) in ``_applied/sales``.
+    Each batch adds one folder to the table; rejected lines go to
+    ``quarantine/sales/batch=...``.
     """
 
+    TABLE = "crm_sales_details"
+
     def __init__(self, wh: Warehouse):
         self.wh = wh
-        self.appends = f"{wh.root}/silver_appends/sales"
-        self.quarantine = f"{wh.root}/quarantine/sales"
 
     def pending(self, extract_lines: DataFrame) -> DataFrame:
         """First delivery of every sales file not applied yet: (file_name, delivered_at)."""
         files = extract_lines.where(F.col("file_name").contains(extracts.SALES_FILES))
         first = files.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
-        done = _applied(self.wh, "sales")
+        done = _applied(self.wh, self.TABLE)
         return first if done is None else first.join(done.select("file_name"), "file_name", "left_anti")
 
     def apply(self, extract_lines: DataFrame) -> int:
         """Apply every pending file as one batch; returns the number of files applied."""
         # Freeze the set of files this batch applies, so the log names exactly what was written.
         todo = materialize(self.pending(extract_lines), "sales_pending")
+        count = todo.count()
+        if not count:
+            return 0
         batch = new_run_id()
         lines = extract_lines.join(todo, ["file_name", "delivered_at"], "left_semi")
         classified = extracts.classify_sales_lines(lines)
-        cleansed_delivered_sales(classified.where(F.col("reason").isNull())).write.mode("overwrite").parquet(
-            f"{self.appends}/batch={batch}"
-        )
+        good = cleansed_delivered_sales(classified.where(F.col("reason").isNull()))
+        stamped = good.select(*SALES_COLUMNS, cleanse.load_time_column(None).alias("dwh_create_date"), "source_file", "source_line")
+        self.wh.write("silver", self.TABLE, stamped, batch)
         classified.where(F.col("reason").isNotNull()).select(
             "file_name", "delivered_at", "line_no", "line", "reason"
-        ).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch}")
-        _record_applied(self.wh, "sales", todo.withColumn("batch", F.lit(batch)))
-        return todo.count()
-
-    def appended(self) -> DataFrame | None:
-        """Appended lines of committed batches only (those named in the applied log)."""
-        done = _applied(self.wh, "sales")
-        if done is None:
-            return None
-        rows = self.wh.spark.read.parquet(self.appends)
-        return rows.join(broadcast_if_small(done.select("batch").distinct()), "batch", "left_semi").drop("batch")
+        ).write.mode("overwrite").parquet(f"{self.wh.root}/quarantine/sales/batch={batch}")
+        _record_applied(self.wh, self.TABLE, todo, batch, [*self.wh.parts("silver", self.TABLE), f"run={batch}"])
+        return count
 
     def table(self) -> DataFrame:
-        base = self.wh.read("silver", "crm_sales_details").select(
-            *SALES_COLUMNS, F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("bigint").alias("source_line")
-        )
-        appended = self.appended()
-        if appended is None:
-            return base
-        return base.unionByName(appended.select(*SALES_COLUMNS, "source_file", "source_line"))
+        return self.wh.read("silver", self.TABLE, schema=DELIVERED_SALES)
 
 
 def ingest_sales_files_job(wh: Warehouse, extract_lines: DataFrame, max_rejects_per_file: int | None = None) -> DataFrame:
@@ -213,44 +197,21 @@ def upsert_customer_deliveries(silver_customers: DataFrame, extract_lines: DataF
     return newest_versions(rows).select(*CUSTOMER_COLUMNS)
 
 
-def customer_bucket(cst_id: Column | str) -> Column:
-    c = F.col(cst_id) if isinstance(cst_id, str) else cst_id
-    return F.pmod(F.xxhash64(c), F.lit(CUSTOMER_BUCKETS)).cast("int")
-
-
-def merge_customers(spark: SparkSession, path: str, candidates: DataFrame) -> None:
-    """Merge cleansed candidates into the bucketed customer table at ``path``.
-
-    Only buckets holding a candidate are read and rewritten.  Rows keep their
-    provenance, so merging the same candidates again changes nothing.
-    """
-    new = candidates_with_provenance(candidates).withColumn("bucket", customer_bucket("cst_id"))
-    touched = new.select("bucket").distinct()
-    existing = spark.read.parquet(path).join(touched, "bucket", "left_semi")
-    merged = newest_versions(existing.unionByName(new)).withColumn("bucket", customer_bucket("cst_id"))
-    # Materialise before overwriting the buckets the merge itself reads.
-    _dynamic_overwrite(materialize(merged, "customer_merge"), path, ["bucket"])
-
-
 class CustomerMerger:
-    """Stateful form: merges pending customer deliveries into a stored table.
+    """Merges customer deliveries into the stored silver customer table.
 
-    The merged table lives in ``silver_merged/customers`` split by hash
-    bucket of ``cst_id``; a merge reads and rewrites only the buckets its
-    candidates touch.  Merging the same deliveries twice gives the same rows,
-    so a stop before the applied log is written is harmless.
+    A merge writes the table anew.  Rows keep the delivery they came with, so
+    merging the same deliveries twice, or in parts, gives the same rows.
     """
 
+    TABLE = "crm_cust_info"
+
     def __init__(self, wh: Warehouse):
         self.wh = wh
-        self.path = f"{wh.root}/silver_merged/customers"
-        self.quarantine = f"{wh.root}/quarantine/customers"
 
     def initialise(self, silver_customers: DataFrame) -> None:
-        if not self.wh._exists(f"{self.path}/_SUCCESS"):
-            with_provenance(silver_customers).withColumn("bucket", customer_bucket("cst_id")).write.mode(
-                "overwrite"
-            ).partitionBy("bucket").parquet(self.path)
+        if not self.wh.parts("silver", self.TABLE):
+            self.wh.store("silver", self.TABLE, silver_customers, new_run_id())
 
     def pending(self, extract_lines: DataFrame) -> DataFrame:
         deliveries = (
@@ -258,89 +219,106 @@ class CustomerMerger:
             .select("file_name", "delivered_at")
             .distinct()
         )
-        done = _applied(self.wh, "customers")
+        done = _applied(self.wh, self.TABLE)
         return deliveries if done is None else deliveries.join(done, ["file_name", "delivered_at"], "left_anti")
 
     def apply(self, extract_lines: DataFrame) -> int:
         """Merge all pending deliveries (in one batch); returns how many were applied."""
         todo = materialize(self.pending(extract_lines), "customer_pending")
+        count = todo.count()
+        if not count:
+            return 0
         lines = extract_lines.join(todo, ["file_name", "delivered_at"], "left_semi")
         classified = extracts.classify_customer_lines(lines)
         rejected = classified.where(F.col("reason").isNotNull()).select("file_name", "delivered_at", "line_no", "line", "reason")
-        rejected.write.mode("overwrite").parquet(f"{self.quarantine}/batch={new_run_id()}")
-        merge_customers(self.wh.spark, self.path, cleansed_delivered_customers(classified.where(F.col("reason").isNull())))
-        _record_applied(self.wh, "customers", todo.select("file_name", "delivered_at"))
-        return todo.count()
+        batch = new_run_id()
+        rejected.write.mode("overwrite").parquet(f"{self.wh.root}/quarantine/customers/batch={batch}")
+        self._write_merged(cleansed_delivered_customers(classified.where(F.col("reason").isNull())), batch)
+        _record_applied(self.wh, self.TABLE, todo.select("file_name", "delivered_at"), batch, [f"run={batch}"])
+        return count
+
+    def merge(self, candidates: DataFrame) -> None:
+        """Merge cleansed lines without noting their delivery, which may not be complete yet."""
+        batch = new_run_id()
+        self._write_merged(candidates, batch)
+        self.wh.switch({("silver", self.TABLE): [f"run={batch}"]})
+
+    def _write_merged(self, candidates: DataFrame, batch: str) -> None:
+        existing = self.wh.read("silver", self.TABLE)
+        if "_src" not in existing.columns:
+            existing = with_provenance(existing)
+        merged = newest_versions(existing.select(*CUSTOMER_COLUMNS, *PROVENANCE).unionByName(candidates_with_provenance(candidates)))
+        stamp = cleanse.load_time_column(None).alias("dwh_create_date")
+        self.wh.write("silver", self.TABLE, merged.select(*CUSTOMER_COLUMNS, stamp, *PROVENANCE), batch)
 
     def table(self) -> DataFrame:
-        return self.wh.spark.read.parquet(self.path).select(*CUSTOMER_COLUMNS)
+        return self.wh.read("silver", self.TABLE).select(*CUSTOMER_COLUMNS)
 
 
 # --- fact months --------------------------------------------------------------
 
 
-def order_month(c: str = "order_date") -> Column:
-    """Fact partition: first day of the order month; undated lines share the NULL slot."""
-    return F.trunc(F.col(c), "month")
+def _month_folder(month: dt.date | None) -> str:
+    return f"order_month={month or '__HIVE_DEFAULT_PARTITION__'}"
 
 
 class FactMonthRefresher:
-    """Keeps ``gold/fact_by_month`` (split by order month) in step with appended sales.
+    """Keeps ``gold.fact_by_month`` in step with the stored silver sales.
 
-    Each stored line carries its ``source_file`` (NULL for the initial fact),
-    so rewriting a month is "old lines of other files + this batch's lines":
-    repeating a batch after a stop replaces the same month with the same
-    rows.  Months without new lines are not touched.
+    The table has one folder for each order month; undated lines share one.
+    New lines are keyed with the dimensions the table started with.  The months
+    they fall in are written anew and switched to together with the note of
+    which sales the table holds; other months stay as they are.
     """
 
+    TABLE = "fact_by_month"
+    DIMENSIONS = ("dim_products", "dim_customers")
+
     def __init__(self, wh: Warehouse):
         self.wh = wh
-        self.path = f"{wh.root}/gold/fact_by_month"
 
-    def initialise(self, fact: DataFrame) -> None:
-        if not self.wh._exists(f"{self.path}/_SUCCESS"):
-            fact.select(*FACT_COLUMNS, F.lit(None).cast("string").alias("source_file"), order_month().alias("order_month")).write.mode(
-                "overwrite"
-            ).partitionBy("order_month").parquet(self.path)
-
-    def apply(self, appender: SalesAppender) -> int:
-        appended = appender.appended()
-        if appended is None:
+    def initialise(self) -> None:
+        """Start from the stored fact, unless the table holds some of the current sales already."""
+        held, sales = self.wh.parts("held_sales", self.TABLE), self.wh.parts("silver", "crm_sales_details")
+        if held and set(held) <= set(sales):
+            return
+        held = self.wh.parts("held_sales", "fact_sales")
+        if not set(held) <= set(sales):
+            raise RuntimeError("the stored fact is older than the stored sales: build the star first")
+        months = self._write(self.wh.read("gold", "fact_sales"))
+        keys = {("keyed_with", name): self.wh.parts("gold", name) for name in self.DIMENSIONS}
+        self.wh.switch({("gold", self.TABLE): months, ("held_sales", self.TABLE): held} | keys)
+
+    def apply(self) -> int:
+        """Add sales appended since; returns the number of batches added."""
+        wh = self.wh
+        sales, held = wh.parts("silver", "crm_sales_details"), wh.parts("held_sales", self.TABLE)
+        new = [p for p in sales if p not in held]
+        if not new:
             return 0
-        applied = appended.select("source_file").distinct()
-        done = _applied(self.wh, "fact_months")
-        pending = applied if done is None else applied.join(done.select(F.col("file_name").alias("source_file")), "source_file", "left_anti")
-        todo = materialize(pending, "fact_pending")
-        batch = appended.join(todo, "source_file", "left_semi")
-        keyed = self._key_with_source(batch.select(*SALES_COLUMNS, "source_file"))
-        new = keyed.select(*FACT_COLUMNS, "source_file", order_month().alias("order_month"))
-        # Months touched by the batch: one row per calendar month (and the undated slot), so broadcast.
-        months = F.broadcast(materialize(new.select(F.col("order_month").alias("_m")).distinct(), "fact_months_touched"))
-        current = self.wh.spark.read.parquet(self.path)
-        kept = (
-            current.join(months, current["order_month"].eqNullSafe(F.col("_m")), "left_semi")
-            .join(broadcast_if_small(todo), "source_file", "left_anti")
-        )
-        rewritten = materialize(kept.unionByName(new), "fact_months")
-        _dynamic_overwrite(rewritten, self.path, ["order_month"])
-        _record_applied(self.wh, "fact_months", todo.select(F.col("source_file").alias("file_name")))
-        return todo.count()
-
-    def _key_with_source(self, lines: DataFrame) -> DataFrame:
-        """Swap business keys for the stored dimensions' keys, as the fact does, keeping the source file."""
-        products = self.wh.read("gold", "dim_products").select(match_key("product_number").alias("_pk"), "product_key")
-        customers = self.wh.read("gold", "dim_customers").select(F.col("customer_id").alias("_ck"), "customer_key")
-        return (
-            lines.withColumn("_sp", match_key("sls_prd_key"))
-            .join(products, F.col("_sp") == F.col("_pk"), "left")
-            .join(customers, F.col("sls_cust_id") == F.col("_ck"), "left")
-            .select(
-                F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
-                F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
-                F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
-                F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"), "source_file",
-            )
-        )
+        dimensions = [wh.read("gold", name, wh.parts("keyed_with", name)) for name in self.DIMENSIONS]
+        lines = materialize(fact_sales(wh.read("silver", "crm_sales_details", new, DELIVERED_SALES), *dimensions), "fact_lines")
+        # One row for each calendar month.
+        touched = {_month_folder(r[0]) for r in lines.select(F.trunc("order_date", "month")).distinct().collect()}
+        months = wh.parts("gold", self.TABLE)
+        old = [p for p in months if p.split("/")[-1] in touched]
+        rows = lines.select(*FACT_COLUMNS)
+        if old:
+            rows = rows.unionByName(self._read(old))
+        switched = [p for p in months if p not in old] + self._write(rows)
+        wh.switch({("gold", self.TABLE): switched, ("held_sales", self.TABLE): sales})
+        return len(new)
+
+    def _write(self, fact: DataFrame) -> list[str]:
+        run_id = new_run_id()
+        # Rebalancing gives a month few files, and a large month several tasks.
+        split = fact.select(*FACT_COLUMNS, F.trunc("order_date", "month").alias("order_month")).hint("rebalance", "order_month")
+        self.wh.write("gold", self.TABLE, split, run_id, by=("order_month",))
+        return self.wh.split_parts("gold", self.TABLE, run_id)
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        return self.wh.read("gold", self.TABLE, parts, schemas.GOLD["fact_sales"]).select(*FACT_COLUMNS)
 
     def table(self) -> DataFrame:
-        return self.wh.spark.read.parquet(self.path).select(*FACT_COLUMNS)
+        months = self.wh.parts("gold", self.TABLE)
+        return self._read(months) if months else self.wh.spark.createDataFrame([], schemas.GOLD["fact_sales"]).select(*FACT_COLUMNS)

@@ -66,13 +66,13 @@ def silver_layer(
     return LazyTables({name: builder(name, job) for name, job in cleanse.SILVER_JOBS.items()})
 
 
-def _extract_state(spark: SparkSession, source_dir: str) -> tuple:
-    """Name, size and modification time of every file behind the extracts."""
+def files_state(spark: SparkSession, paths: list[str]) -> tuple:
+    """Name, size and modification time of every file under some paths."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = path(source_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs = path(paths[0]).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     state = []
-    for name in schemas.BRONZE_TABLES:
-        files = fs.listFiles(path(f"{source_dir.rstrip('/')}/{name}.parquet"), True)
+    for name in paths:
+        files = fs.listFiles(path(name), True)
         while files.hasNext():
             file = files.next()
             state.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
@@ -82,7 +82,7 @@ def _extract_state(spark: SparkSession, source_dir: str) -> tuple:
 def _built(spark: SparkSession, source_dir: str, as_of: dt.date | str | None) -> tuple[tuple, LazyTables, Star]:
     day = run_date(as_of)
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), day.isoformat())
-    state = _extract_state(spark, source_dir)
+    state = files_state(spark, [f"{source_dir.rstrip('/')}/{name}.parquet" for name in schemas.BRONZE_TABLES])
     if key not in _BUILT or _BUILT[key][0] != state:
         silver = silver_layer(bronze_layer(spark, source_dir), day)
         _BUILT[key] = (state, silver, Star(silver, day))

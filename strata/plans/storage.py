@@ -2,16 +2,17 @@
 
 Layout under the warehouse root::
 
-    <root>/<layer>/<table>/run=<run_id>/part-*.parquet   one version per run
-    <root>/_runs/<run_id>.json                          run record (load time, inputs)
-    <root>/_log/                                        run log rows (Parquet, appended)
-
-A version becomes visible only when Spark's commit protocol has written its
-``_SUCCESS`` marker, and readers always take the newest committed version, so
-a reader sees either the old or the new contents of a table, never a
-half-written one.  A job that stops mid-way leaves an uncommitted folder that
-the same run overwrites when it resumes.  Versions are never deleted by the
-library; older ones can be removed by the operator's retention policy.
+    <root>/<layer>/<table>/run=<run_id>/   what one run wrote
+    <root>/_tables/<number>.json           the folders that each table consists of
+    <root>/_runs/<run_id>.json             run record (load time, inputs)
+    <root>/_log/                           run log rows (Parquet, appended)
+
+Readers follow the record with the highest number.  A job first writes its
+folders and then, in one new record, switches one or several tables to them, so
+tables that belong together change together and a job that stops before changes
+nothing.  An append adds a folder to a table.  One job writes to a warehouse at
+a time.  Folders are never deleted by the library; those that no record in use
+names can be removed by the operator's retention policy.
 
 File-system calls go through Hadoop's ``FileSystem`` so the same code works on
 local disks, HDFS and object stores.
@@ -28,6 +29,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from strata.session import is_scratch
 
 LOG_SCHEMA = (
     "run_id STRING, layer STRING, table_name STRING, rows BIGINT, seconds DOUBLE, "
@@ -107,25 +111,50 @@ class Warehouse:
     def committed(self, layer: str, table: str, run_id: str) -> bool:
         return self._exists(f"{self.version_dir(layer, table, run_id)}/_SUCCESS")
 
+    def _records(self) -> list[str]:
+        return [n for n in self._children(f"{self.root}/_tables") if n.endswith(".json")]
+
+    def contents(self) -> dict[str, list[str]]:
+        """The folders of every table, named ``layer.table``."""
+        records = self._records()
+        return json.loads(self._read_text(f"{self.root}/_tables/{records[-1]}")) if records else {}
+
+    def parts(self, layer: str, table: str) -> list[str]:
+        return self.contents().get(f"{layer}.{table}", [])
+
+    def switch(self, changes: dict[tuple[str, str], list[str]]) -> None:
+        """Make readers see other folders of one or several tables, all at once."""
+        records = self._records()
+        path = f"{self.root}/_tables/{int(records[-1].split('.')[0]) + 1 if records else 1:012d}.json"
+        if self._exists(path):
+            raise RuntimeError(f"another job is writing to {self.root}")
+        new = {f"{layer}.{table}": parts for (layer, table), parts in changes.items()}
+        self._write_text(path, json.dumps(self.contents() | new))
+
     def current_version(self, layer: str, table: str) -> str | None:
-        """Newest committed version folder of a table, or None."""
-        base = self.table_dir(layer, table)
-        for name in reversed(self._children(base)):
-            if name.startswith("run=") and self._exists(f"{base}/{name}/_SUCCESS"):
-                return f"{base}/{name}"
-        return None
+        """Newest folder of a table, or None."""
+        parts = self.parts(layer, table)
+        return f"{self.table_dir(layer, table)}/{parts[-1]}" if parts else None
 
     def tables(self, layer: str) -> list[str]:
-        return [t for t in self._children(f"{self.root}/{layer}") if self.current_version(layer, t)]
+        return sorted(name.split(".", 1)[1] for name, parts in self.contents().items() if parts and name.startswith(f"{layer}."))
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        path = self.current_version(layer, table)
-        if path is None:
+    def read(self, layer: str, table: str, parts: list[str] | None = None, schema: StructType | None = None) -> DataFrame:
+        """A table's rows, or those of some of its folders.  Without a ``schema``,
+        a table of several runs has the columns of all of them."""
+        parts = self.parts(layer, table) if parts is None else parts
+        if not parts:
             raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
-        return self.spark.read.parquet(path)
+        base = self.table_dir(layer, table)
+        reader = self.spark.read.option("basePath", base)
+        if schema is not None:
+            reader = reader.schema(schema)
+        elif len({p.split("/")[0] for p in parts}) > 1:
+            reader = reader.option("mergeSchema", True)
+        return reader.parquet(*(f"{base}/{p}" for p in parts)).drop("run")
 
-    def store(self, layer: str, table: str, df: DataFrame, run_id: str) -> int:
-        """Write ``df`` as this run's version of the table and return its row count.
+    def write(self, layer: str, table: str, df: DataFrame, run_id: str, by: tuple[str, ...] = ()) -> int:
+        """Write ``df`` to this run's folder, which readers do not see yet, and return its row count.
 
         Rows are counted while writing (one pass).  When the run already
         committed this table (a resumed run), nothing is rewritten.
@@ -134,23 +163,36 @@ class Warehouse:
         if self.committed(layer, table, run_id):
             return self.spark.read.parquet(path).count()
         seen = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        (writer.partitionBy(*by) if by else writer).parquet(path)
         return int(seen.get["rows"])
 
+    def split_parts(self, layer: str, table: str, run_id: str) -> list[str]:
+        """The folders, one for each value, of a table that a run wrote split by a column."""
+        return [f"run={run_id}/{name}" for name in self._children(self.version_dir(layer, table, run_id)) if "=" in name]
+
+    def store(self, layer: str, table: str, df: DataFrame, run_id: str) -> int:
+        """Replace a table by ``df`` and return its row count.
+
+        Deliveries that the old contents held are pending again.
+        """
+        rows = self.write(layer, table, df, run_id)
+        self.switch({(layer, table): [f"run={run_id}"], (f"{layer}_applied", table): []})
+        return rows
+
     def publish(self, layer: str, table: str) -> None:
-        """Make the current version readable as ``layer.table`` in the session catalog.
+        """Make the current contents readable as ``layer.table`` in the session catalog.
 
-        An existing name is re-pointed to the new version in one catalog
-        change, so readers by name never find the table missing.
+        The name is a view in the layout of the table's first folder, replaced
+        in one catalog change.  A warehouse in the scratch folder publishes nothing.
         """
-        path = self.current_version(layer, table)
-        name = f"`{layer}`.`{table}`"
+        if is_scratch(self.spark, self.root):
+            return
+        paths = [f"{self.table_dir(layer, table)}/{p}" for p in self.parts(layer, table)]
+        columns = ", ".join(f"`{c}`" for c in self.spark.read.parquet(paths[0]).columns)
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        if self.spark.catalog.tableExists(f"{layer}.{table}"):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS {rows}")
 
     # --- runs -----------------------------------------------------------------
 
@@ -190,20 +232,32 @@ class Warehouse:
         if rows:
             self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
+    def logged(self, run_id: str, layer: str, table: str) -> bool:
+        """Whether the log has this step of a run as done."""
+        mine = (F.col("run_id") == run_id) & (F.col("layer") == layer) & (F.col("table_name") == table) & (F.col("status") == "ok")
+        return self._exists(f"{self.root}/_log") and not self.run_log().where(mine).isEmpty()
+
     def run_log(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/_log")
 
 
 def timed_store(
-    wh: Warehouse, layer: str, table: str, build: Callable[[], DataFrame], run_id: str, publish: bool = True
+    wh: Warehouse, layer: str, table: str, build: Callable[[], DataFrame], run_id: str, switch: bool = True
 ) -> StepResult:
-    """Build and store one table, timing it; on failure log the error and raise with the table named."""
+    """Build and store one table and log it as it ends; on failure raise with the table named.
+
+    Without ``switch`` the table is only written, for the caller to switch readers to it.
+    """
     start = time.time()
+    resumed = wh.committed(layer, table, run_id)
     try:
-        rows = wh.store(layer, table, build(), run_id)
+        rows = (wh.store if switch else wh.write)(layer, table, build(), run_id)
     except Exception as exc:
-        wh.log(run_id, [StepResult(layer, table, 0, round(time.time() - start, 3))], "failed", str(exc)[:2000])
+        wh.log(run_id, [StepResult(layer, table, 0, round(time.time() - start, 3))], "failed", str(exc))
         raise RuntimeError(f"loading {layer}.{table} failed: {exc}") from exc
-    if publish:
+    if switch:
         wh.publish(layer, table)
-    return StepResult(layer, table, rows, round(time.time() - start, 3))
+    result = StepResult(layer, table, rows, round(time.time() - start, 3))
+    if not (resumed and wh.logged(run_id, layer, table)):
+        wh.log(run_id, [result])
+    return result

@@ -13,6 +13,7 @@ tables equal those of an uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.operators import cleanse, reports
 from strata.operators.star import dim_customers, dim_products, fact_sales
-from strata.plans.layers import run_date
+from strata.plans.incremental import CustomerMerger, SalesAppender
+from strata.plans.layers import files_state, run_date
 from strata.plans.storage import StepResult, Warehouse, new_run_id, timed_store
 from strata.sources.raw import conform, read_csv_extract, read_raw, split_overlong
 
@@ -45,36 +47,35 @@ def _counts(spark: SparkSession, results: list[StepResult], with_layer: bool, ro
     return spark.createDataFrame([(r.table_name, r.rows) for r in results], f"table_name STRING, {rows_name} BIGINT")
 
 
-def extract_reader(spark: SparkSession, source_dir: str, fmt: str = "parquet", max_bad_rows: int = 10):
+def extract_reader(spark: SparkSession, source_dir: str, fmt: str = "parquet"):
     """A function reading one raw extract by table name in its declared layout.
 
-    ``fmt='csv'`` reads the delivered CSV files (header skipped, no quoting)
-    and fails the table when more than ``max_bad_rows`` rows do not fit.
+    ``fmt='csv'`` reads the delivered CSV files (header skipped, no quoting);
+    rows that do not fit have their line in ``_corrupt_record``.
     """
 
     def read(name: str) -> DataFrame:
         if fmt == "parquet":
             return read_raw(spark, source_dir, name)
-        raw = read_csv_extract(spark, f"{source_dir.rstrip('/')}/{SOURCE_FILES[name]}", name)
-        # Reference every column so the parser reads whole rows, not just the flag.
-        fields = schemas.BRONZE[name].fieldNames()
-        bad = raw.agg(
-            F.count_if(F.col("_corrupt_record").isNotNull()).alias("bad"), F.max(F.hash(*fields)).alias("_all")
-        ).first()["bad"]
-        if bad > max_bad_rows:
-            raise ValueError(f"{name}: more than {max_bad_rows} rows do not fit the declared layout")
-        return conform(raw.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record"), schemas.BRONZE[name])
+        return read_csv_extract(spark, f"{source_dir.rstrip('/')}/{SOURCE_FILES[name]}", name)
 
     return read
 
 
-def _bronze_steps(wh: Warehouse, read, run_id: str, reject_overlong: bool = False) -> list[StepResult]:
-    """Store each extract as read; with ``reject_overlong``, rows holding text over the declared
+def _bronze_steps(wh: Warehouse, read, run_id: str, reject_overlong: bool = False, max_bad_rows: int = 0) -> list[StepResult]:
+    """Store each extract as read.  CSV rows that do not fit the layout go to
+    ``quarantine/csv/<table>``; more than ``max_bad_rows`` fail the table.  With ``reject_overlong``, rows holding text over the declared
     limit go to ``quarantine/bronze/<table>`` instead (a conforming load)."""
 
     def builder(name: str):
         def build() -> DataFrame:
             rows = read(name)
+            if "_corrupt_record" in rows.columns:
+                bad = f"{wh.root}/quarantine/csv/{name}/run={run_id}"
+                rows.where(F.col("_corrupt_record").isNotNull()).write.mode("overwrite").parquet(bad)
+                if (n := wh.spark.read.parquet(bad).count()) > max_bad_rows:
+                    raise ValueError(f"{name}: {n} rows do not fit the declared layout, see {bad}")
+                rows = conform(rows.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record"), schemas.BRONZE[name])
             if not reject_overlong:
                 return rows
             kept, rejected = split_overlong(rows, schemas.BRONZE[name])
@@ -86,106 +87,114 @@ def _bronze_steps(wh: Warehouse, read, run_id: str, reject_overlong: bool = Fals
     return [timed_store(wh, "bronze", name, builder(name), run_id) for name in schemas.BRONZE_TABLES]
 
 
-def _silver_steps(wh: Warehouse, as_of: dt.date, load_time: dt.datetime, run_id: str) -> list[StepResult]:
+def _silver_steps(
+    wh: Warehouse, as_of: dt.date, load_time: dt.datetime, run_id: str, bronze_run: str | None = None
+) -> list[StepResult]:
+    """Cleanse the current bronze tables, or those of one run."""
     stamp = cleanse.load_time_column(load_time)
+    parts = [f"run={bronze_run}"] if bronze_run else None
 
     def builder(name: str, job):
         def build() -> DataFrame:
             if name == "erp_cust_az12":
-                return job(wh.read("bronze", name), as_of, stamp)
-            return job(wh.read("bronze", name), stamp)
+                return job(wh.read("bronze", name, parts), as_of, stamp)
+            return job(wh.read("bronze", name, parts), stamp)
 
         return build
 
     return [timed_store(wh, "silver", name, builder(name, job), run_id) for name, job in cleanse.SILVER_JOBS.items()]
 
 
-def _gold_steps(wh: Warehouse, run_id: str) -> list[StepResult]:
-    """Dimensions first; the fact joins the *stored* dimensions so keys agree."""
-    results = [
-        timed_store(
-            wh, "gold", "dim_customers",
-            lambda: dim_customers(wh.read("silver", "crm_cust_info"), wh.read("silver", "erp_cust_az12"), wh.read("silver", "erp_loc_a101")),
-            run_id,
-        ),
-        timed_store(
-            wh, "gold", "dim_products",
-            lambda: dim_products(wh.read("silver", "crm_prd_info"), wh.read("silver", "erp_px_cat_g1v2")),
-            run_id,
-        ),
-    ]
-    results.append(
-        timed_store(
-            wh, "gold", "fact_sales",
-            lambda: fact_sales(wh.read("silver", "crm_sales_details"), wh.read("gold", "dim_products"), wh.read("gold", "dim_customers")),
-            run_id,
-        )
-    )
-    return results
+def _gold_steps(wh: Warehouse, run_id: str, as_of: dt.date | None = None, silver_run: str | None = None) -> list[StepResult]:
+    """Build the star from the current silver tables, or those of one run, and with ``as_of`` the reports.
 
-
-def _report_steps(wh: Warehouse, as_of: dt.date, run_id: str) -> list[StepResult]:
-    return [
-        timed_store(wh, "gold", "report_customers",
-                    lambda: reports.report_customers(wh.read("gold", "fact_sales"), wh.read("gold", "dim_customers"), as_of), run_id),
-        timed_store(wh, "gold", "report_products",
-                    lambda: reports.report_products(wh.read("gold", "fact_sales"), wh.read("gold", "dim_products"), as_of), run_id),
-    ]
+    The fact joins the *stored* dimensions so keys agree, and readers are
+    switched to all tables at once, so they never see keys of two builds.
+    """
+    sales = [f"run={silver_run}"] if silver_run else wh.parts("silver", "crm_sales_details")
+
+    def silver(name: str) -> DataFrame:
+        return wh.read("silver", name, [f"run={silver_run}"] if silver_run else None)
+
+    def own(name: str) -> DataFrame:
+        return wh.read("gold", name, [f"run={run_id}"])
+
+    builders = {
+        "dim_customers": lambda: dim_customers(silver("crm_cust_info"), silver("erp_cust_az12"), silver("erp_loc_a101")),
+        "dim_products": lambda: dim_products(silver("crm_prd_info"), silver("erp_px_cat_g1v2")),
+        "fact_sales": lambda: fact_sales(wh.read("silver", "crm_sales_details", sales), own("dim_products"), own("dim_customers")),
+    }
+    if as_of is not None:
+        builders["report_customers"] = lambda: reports.report_customers(own("fact_sales"), own("dim_customers"), as_of)
+        builders["report_products"] = lambda: reports.report_products(own("fact_sales"), own("dim_products"), as_of)
+    results = [timed_store(wh, "gold", name, build, run_id, switch=False) for name, build in builders.items()]
+    # The sales folders behind the fact are noted for jobs that bring it up to date.
+    wh.switch({("gold", name): [f"run={run_id}"] for name in builders} | {("held_sales", "fact_sales"): sales})
+    for name in builders:
+        wh.publish("gold", name)
+    return results
 
 
 def load_bronze(
-    spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet", max_bad_rows: int = 10,
+    spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet", max_bad_rows: int = 0,
     reject_overlong: bool = False,
 ) -> DataFrame:
     """Load the six extracts into bronze; returns (table_name, rows_loaded)."""
-    wh = Warehouse(spark, root)
-    run_id = new_run_id()
-    results = _bronze_steps(wh, extract_reader(spark, source_dir, fmt, max_bad_rows), run_id, reject_overlong)
-    wh.log(run_id, results)
+    results = _bronze_steps(Warehouse(spark, root), extract_reader(spark, source_dir, fmt), new_run_id(), reject_overlong, max_bad_rows)
     return _counts(spark, results, False, "rows_loaded")
 
 
 def load_silver(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Cleanse the stored bronze tables into silver, one load time per run; returns (table_name, rows_loaded)."""
-    wh = Warehouse(spark, root)
-    run_id = new_run_id()
     load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    results = _silver_steps(wh, run_date(as_of), load_time, run_id)
-    wh.log(run_id, results)
+    results = _silver_steps(Warehouse(spark, root), run_date(as_of), load_time, new_run_id())
     return _counts(spark, results, False, "rows_loaded")
 
 
 def build_star(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the gold star from stored silver; returns (table_name, rows)."""
-    wh = Warehouse(spark, root)
-    run_id = new_run_id()
-    results = _gold_steps(wh, run_id)
-    wh.log(run_id, results)
-    return _counts(spark, results, False, "rows")
+    return _counts(spark, _gold_steps(Warehouse(spark, root), new_run_id()), False, "rows")
 
 
 def refresh_warehouse(
     spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str | None = None, fmt: str = "parquet",
-    max_bad_rows: int = 10,
+    max_bad_rows: int = 0,
 ) -> DataFrame:
     """Full refresh, restartable: bronze, silver, gold star and the two reports.
 
-    Returns (layer, table_name, rows) for the 17 stored tables.
+    Every step reads what this run stored, and a stopped run is only resumed
+    while the extracts' files are the same.  Returns (layer, table_name, rows)
+    for the 17 stored tables.
     """
     wh = Warehouse(spark, root)
     day = run_date(as_of)
-    record = wh.start_run("refresh_warehouse", {"source_dir": source_dir, "as_of": day.isoformat(), "fmt": fmt})
+    files = [SOURCE_FILES[n] if fmt == "csv" else f"{n}.parquet" for n in schemas.BRONZE_TABLES]
+    state = hashlib.sha256(repr(files_state(spark, [f"{source_dir.rstrip('/')}/{f}" for f in files])).encode()).hexdigest()
+    record = wh.start_run("refresh_warehouse", {"source_dir": source_dir, "as_of": day.isoformat(), "fmt": fmt, "extracts": state})
     run_id = record["run_id"]
     load_time = dt.datetime.fromisoformat(record["load_time"])
-    results = _bronze_steps(wh, extract_reader(spark, source_dir, fmt, max_bad_rows), run_id)
-    results += _silver_steps(wh, day, load_time, run_id)
-    results += _gold_steps(wh, run_id)
-    results += _report_steps(wh, day, run_id)
-    wh.log(run_id, results)
+    results = _bronze_steps(wh, extract_reader(spark, source_dir, fmt), run_id, max_bad_rows=max_bad_rows)
+    results += _silver_steps(wh, day, load_time, run_id, bronze_run=run_id)
+    results += _gold_steps(wh, run_id, day, silver_run=run_id)
     wh.finish_run(record)
     return _counts(spark, results, True, "rows")
 
 
+def refresh_from_deliveries(
+    spark: SparkSession, extract_lines: DataFrame, root: str, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Apply delivered sales and customer files to the stored silver tables, then rebuild the star and reports.
+
+    Returns the stored customer report.  A delivery is applied once; a run that
+    stops after applying it leaves the old star, and the next run builds the new one.
+    """
+    wh = Warehouse(spark, root)
+    SalesAppender(wh).apply(extract_lines)
+    CustomerMerger(wh).apply(extract_lines)
+    _gold_steps(wh, new_run_id(), run_date(as_of))
+    return wh.read("gold", "report_customers")
+
+
 LAYERS = ("bronze", "silver", "gold")
 
 

@@ -36,6 +36,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/{_SCRATCH_SUBDIR}/{label}-{uuid.uuid4().hex}"
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies in the scratch folder that :func:`scratch_path` hands out."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    return bool(base) and path.startswith(f"{base.rstrip('/')}/{_SCRATCH_SUBDIR}/")
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata import schemas
 from strata.plans import incremental
+from strata.plans.storage import Warehouse
 from strata.session import materialize
 from strata.sources import extracts
 
@@ -162,7 +163,7 @@ def monthly_totals(month_orders: DataFrame) -> DataFrame:
 class CustomerChangeStream:
     """Applies delivered customer lines, as they stream in, to a merged customer table.
 
-    The table (``customers``, split by hash bucket) keeps each row's
+    The silver customer table of the warehouse at ``root`` keeps each row's
     provenance, so the winner per customer is decided the same way whether
     lines of one delivery arrive in one batch or several, and re-merging a
     replayed batch changes nothing.
@@ -171,15 +172,12 @@ class CustomerChangeStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.path = f"{self.root}/customers"
+        self.merger = incremental.CustomerMerger(Warehouse(spark, root))
         self.quarantine = f"{self.root}/quarantine"
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def initialise(self, silver_customers: DataFrame) -> None:
-        if not _exists(self.spark, f"{self.path}/_SUCCESS"):
-            incremental.with_provenance(silver_customers).withColumn(
-                "bucket", incremental.customer_bucket("cst_id")
-            ).write.mode("overwrite").partitionBy("bucket").parquet(self.path)
+        self.merger.initialise(silver_customers)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("file_name").contains(extracts.CUSTOMER_FILES))
@@ -190,7 +188,7 @@ class CustomerChangeStream:
                 self.quarantine, batch_id,
             )
             candidates = incremental.cleansed_delivered_customers(classified.where(F.col("reason").isNull()))
-            incremental.merge_customers(self.spark, self.path, candidates)
+            self.merger.merge(candidates)
         finally:
             classified.unpersist()
 
@@ -200,4 +198,4 @@ class CustomerChangeStream:
         return writer.start()
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*incremental.CUSTOMER_COLUMNS)
+        return self.merger.table()

@@ -67,10 +67,7 @@ def test_customer_merge_is_idempotent(spark, lines, workdir):
     merger.initialise(silver)
     merger.apply(lines)
     # A replay of the same deliveries (as after a stop before the log) changes nothing.
-    incremental.merge_customers(
-        spark, merger.path,
-        incremental.cleansed_delivered_customers(extracts.customer_deliveries(lines)),
-    )
+    merger.merge(incremental.cleansed_delivered_customers(extracts.customer_deliveries(lines)))
     assert _sorted(merger.table()) == expected
 
 

@@ -80,12 +80,14 @@ def test_load_bronze_from_csv(spark, workdir, tmp_path):
     (src / "source_erp" / "CUST_AZ12.CSV").write_text("cid,bdate,gen\nNASCU01,1980-05-05,F\n")
     (src / "source_erp" / "LOC_A101.CSV").write_text("cid,cntry\nCU-01,DE\n")
     (src / "source_erp" / "PX_CAT_G1V2.CSV").write_text("id,cat,subcat,maintenance\nAB_CD,Home,Lamps,Yes\n")
-    out = {r.table_name: r.rows_loaded for r in warehouse.load_bronze(spark, str(src), workdir, fmt="csv").collect()}
+    out = {r.table_name: r.rows_loaded for r in warehouse.load_bronze(spark, str(src), workdir, fmt="csv", max_bad_rows=1).collect()}
     assert out["crm_cust_info"] == 2 and out["erp_px_cat_g1v2"] == 1
     cust = {r.cst_id: r for r in Warehouse(spark, workdir).read("bronze", "crm_cust_info").collect()}
     assert cust[1].cst_firstname == " Ann " and cust[2].cst_lastname is None and cust[2].cst_create_date is None
     with pytest.raises(RuntimeError, match="crm_cust_info"):
-        warehouse.load_bronze(spark, str(src), workdir, fmt="csv", max_bad_rows=0)
+        warehouse.load_bronze(spark, str(src), workdir, fmt="csv")
+    rejected = spark.read.parquet(f"{workdir}/quarantine/csv/crm_cust_info")
+    assert {r._corrupt_record for r in rejected.collect()} == {"x,CU03,Cy,Do,S,F,2020-01-02"}
 
 
 def test_conforming_load_rejects_overlong_text(spark, workdir):
