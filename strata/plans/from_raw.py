@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import analyses, cleanse, explore, quality, reports
+from strata.operators import analyses, cleanse, explore, orders, quality, reports
 from strata.plans import incremental, warehouse
 from strata.plans.storage import Warehouse, new_run_id, timed_store
 from strata.plans.layers import bronze_layer, run_date, silver_from_raw, star_from_raw
@@ -320,6 +320,27 @@ def column_profile(spark: SparkSession, source_dir: str, table: str = "crm_sales
     return quality.column_profile(df)
 
 
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.customer_cohorts(star_from_raw(spark, source_dir).fact_sales)
+
+
+def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star_from_raw(spark, source_dir)
+    return orders.shipping_performance(s.fact_sales, s.dim_customers)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.products_bought_together(read_raw(spark, source_dir, "crm_sales_details"))
+
+
+def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.reconcile_sales(read_raw(spark, source_dir, "crm_sales_details"), star_from_raw(spark, source_dir).fact_sales)
+
+
+def late_lines_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.late_lines_by_month(read_extract_lines(spark, source_dir))
+
+
 # --- delivered files -------------------------------------------------------
 
 

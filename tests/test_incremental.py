@@ -120,3 +120,35 @@ def test_ingest_job_fails_files_over_the_reject_limit(spark, lines, workdir):
     assert stored.count() == ok_good
     quarantined = spark.read.parquet(f"{workdir}/quarantine/ingest").count()
     assert quarantined == log.agg(F.sum("rejected_lines")).first()[0]
+
+
+def test_deliveries_reach_the_star_and_its_months(spark, lines, workdir, monkeypatch):
+    from strata.operators.star import fact_sales
+    from strata.plans import warehouse
+
+    small = os.path.join(DATA_DIR, "sf0.001")
+    warehouse.refresh_warehouse(spark, small, workdir, "2024-06-15")
+    wh = Warehouse(spark, workdir)
+    months = incremental.FactMonthRefresher(wh)
+    months.initialise()
+    before = set(wh.parts("gold", "fact_by_month"))
+    incremental.SalesAppender(wh).apply(lines)
+    dimensions = [wh.read("gold", name) for name in ("dim_products", "dim_customers")]
+    expected = _sorted(fact_sales(incremental.SalesAppender(wh).table(), *dimensions))
+
+    # A stop after the months are written, before readers are switched to them, loses and doubles nothing.
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt("stopped before the switch")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "switch", stop)
+        with pytest.raises(KeyboardInterrupt):
+            months.apply()
+    assert set(wh.parts("gold", "fact_by_month")) == before
+    assert months.apply() == 1 and months.apply() == 0
+    assert _sorted(months.table()) == expected
+
+    report = warehouse.refresh_from_deliveries(spark, lines, workdir, "2024-06-15")
+    assert wh.read("gold", "fact_sales").count() >= len(expected)
+    assert report.agg(F.sum("total_sales")).first()[0] > 0
+    assert spark.table("silver.crm_sales_details").count() == incremental.SalesAppender(wh).table().count()
