@@ -50,7 +50,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share:
              .withColumn("copies", F.floor(expected + 1e-9).cast("int"))
              .withColumn("chance", F.greatest(F.lit(0.0), expected - F.col("copies"))))
     blocks = F.ceil(F.col("n_rows") / block_rows)
-    balanced = _balance(units.withColumn("block", F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), blocks)), seed)
+    balanced = _balance(units.withColumn("block", F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), blocks))
+                        .withColumn("last", blocks == 1), seed)
     done = []
     while True:
         balanced = materialize(balanced, "mix")
@@ -63,7 +64,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share:
         seed += 1
         last = max(left.values()) <= block_rows
         blocks = F.lit(0) if last else F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(-(-max(left.values()) // block_rows)))
-        balanced = _balance(rest.withColumn("block", blocks), seed, landing=last)
+        balanced = _balance(rest.withColumn("block", blocks).withColumn("last", F.lit(last)), seed)
     out = done[0]
     for part in done[1:]:
         out = out.unionAll(part)
@@ -105,7 +106,7 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [table["doc_id"].combine_chunks(), table["source"].combine_chunks(), pa.array(counts)], ["doc_id", "source", "size"])
 
 
-def _balance(units: DataFrame, seed: int, landing: bool = False) -> DataFrame:
+def _balance(units: DataFrame, seed: int) -> DataFrame:
     def balance(table: pa.Table) -> pa.Table:
         # Large documents first: those left open at the end are small.
         order = np.lexsort((table["doc_id"].fill_null(-1).to_numpy(), -table["size"].to_numpy()))
@@ -113,7 +114,7 @@ def _balance(units: DataFrame, seed: int, landing: bool = False) -> DataFrame:
         size, chance = table["size"].to_numpy(), table["chance"].to_numpy().copy()
         rng = np.random.default_rng([seed, table["block"][0].as_py(), len(size)])
         _fly(size.tolist(), chance, rng)
-        if landing:
+        if table["last"][0].as_py():
             _land(size, chance, table["chance"].to_numpy())
         table = table.set_column(table.column_names.index("chance"), "chance", pa.array(chance))
         return table.select([c.split()[0] for c in _UNITS.split(", ")])
@@ -144,13 +145,39 @@ def _fly(size: list[int], chance: np.ndarray, rng: np.random.Generator) -> None:
 
 
 def _land(size: np.ndarray, chance: np.ndarray, before: np.ndarray) -> None:
-    """Settle the last open documents by the choice nearest to the totals."""
+    """Settle the last open documents by the choice nearest to the totals.
+
+    A very long document can be among them; then taken documents are swapped
+    for others, pair by pair, while that brings the words nearer to their total.
+    """
     open_ = np.flatnonzero((chance > 0) & (chance < 1))
     if not len(open_):
         return
     words, docs = (size * (before - np.where((chance > 0) & (chance < 1), 0, chance))).sum(), chance[open_].sum()
     chance[open_] = min(product((0.0, 1.0), repeat=len(open_)),
                         key=lambda c: (abs((size[open_] * c).sum() - words), abs(sum(c) - docs)))
+    free = np.flatnonzero((before > 0) & (before < 1))
+    free = free[np.argsort(size[free], kind="stable")]
+    missing = (size * (before - chance)).sum()
+    while abs(missing) >= 0.5:
+        taken, left = free[chance[free] == 1], free[chance[free] == 0]
+        changes = []
+        if len(taken) and len(left):
+            # For every document left out, the taken one whose swap comes nearest.
+            at = np.searchsorted(size[taken], size[left] - missing)
+            near = taken[np.clip(np.stack([at - 1, at]), 0, len(taken) - 1)]
+            after = np.abs(missing - (size[left] - size[near]))
+            k, i = np.unravel_index(after.argmin(), after.shape)
+            changes.append([near[k, i], left[i]])
+        # Where no swap helps, one document more or less.
+        changes += [[one] for one in free[np.abs(missing - size[free] * (1 - 2 * chance[free])).argsort(kind="stable")[:1]]]
+        for change in changes:
+            after = missing - (size[change] * (1 - 2 * chance[change])).sum()
+            if abs(after) <= abs(missing) - 0.5:
+                chance[change], missing = 1 - chance[change], after
+                break
+        else:
+            return
 
 
 def mix_to_weights(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,3 +24,12 @@ def test_mix(spark):
     key = lambda r: (r.doc_id or -1, r.size, r.copies)
     assert sorted(map(key, mix)) == sorted(map(key, mix_sources(df.repartition(7), block_rows=50).collect()))
     assert mix_sources(df.limit(0)).collect() == []
+
+
+def test_small_source_with_one_very_long_text(spark):
+    # "a" can give all of its target; "b" must leave some out, but half of its words are one text.
+    sizes = [("a", 9000)] + [("b", 5000)] + [("b", 20 + 7 * i % 150) for i in range(60)]
+    df = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    mix = mix_sources(df, weights=(5, 1), share=0.9).where("source = 'b'").collect()
+    assert 0 < mix[0].target < mix[0].source_size
+    assert abs(sum(r.taken for r in mix) - mix[0].target) <= 10
