@@ -14,7 +14,7 @@ A global ``row_number()`` window puts every row in one task.  Instead:
 4. when every row is distinct, a row's key is its partition's offset plus
    its position; otherwise a running sum of copies within the partition
    gives each row's first key and the row is expanded back to its copies
-   with consecutive keys.
+   with consecutive keys, a run of copies at a time and spread over tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from strata.session import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id: partition index above bit 33
+_COPIES_AT_ONCE = 10_000
 
 
 def dense_keys(df: DataFrame, order: list[Column], key_name: str, label: str = "keys") -> DataFrame:
@@ -66,7 +67,10 @@ def dense_keys(df: DataFrame, order: list[Column], key_name: str, label: str = "
         .join(F.broadcast(offsets), "_part", "inner")
         .withColumn("_first", F.col("_offset") + before + 1)
     )
-    expanded = first.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)))
+    last = F.col("_copies") - 1
+    runs = first.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(_COPIES_AT_ONCE).cast("bigint"))))
+    expanded = runs.repartition("_first", "_from").withColumn(
+        "_copy", F.explode(F.sequence("_from", F.least(F.col("_from") + _COPIES_AT_ONCE - 1, last))))
     key = (F.col("_first") + F.col("_copy")).cast("bigint").alias(key_name)
     return expanded.select(key, *cols)
 

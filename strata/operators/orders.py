@@ -123,3 +123,56 @@ def reconcile_sales(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
                 "lines_without_product", "lines_without_customer"]
     return before.unionByName(after, allowMissingColumns=True).groupBy("order_month").agg(
         *(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in measures))
+
+
+#: Months of sales that a product's usual demand is taken from, and full years that show the seasons.
+LEVEL_MONTHS, SEASON_YEARS = 24, 3
+
+
+def forecast_product_demand(silver_sales: DataFrame, from_month: str = "2023-01-01") -> DataFrame:
+    """Units each product will sell in the twelve months from ``from_month``, beside what it did sell.
+
+    The forecast is the product's mean monthly units, over 24 months or since
+    its first line if that is later, times how that month of the year usually
+    compares with the others over all products.  Only lines dated before
+    ``from_month`` enter it.  ``actual_units`` and ``last_year_units`` let the
+    forecast be compared with what came and with the year before.
+    """
+    start = F.lit(from_month).cast("date")
+    ago = months_between_boundaries("sls_order_dt", start)
+    monthly = (
+        silver_sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_prd_key").isNotNull())
+        .where(ago > -12)
+        .groupBy(match_key("sls_prd_key").alias("product_number"), ago.alias("ago"))
+        .agg(F.coalesce(F.sum("sls_quantity"), F.lit(0)).alias("units"))
+    )
+    # At most twelve rows: a month's share of all units, 1 where sales are even.
+    seasons = (
+        monthly.where(F.col("ago").between(1, 12 * SEASON_YEARS))
+        .groupBy(F.pmod(-F.col("ago"), F.lit(12)).alias("step"))
+        .agg(F.sum("units").alias("units"))
+        .select("step", (F.col("units") / F.avg("units").over(Window.partitionBy())).alias("season"))
+    )
+    entry = F.when(F.col("ago") <= 12, F.struct("ago", "units"))
+    products = (
+        monthly.groupBy("product_number")
+        .agg(
+            F.max("ago").alias("age"),
+            F.sum(F.when(F.col("ago").between(1, LEVEL_MONTHS), F.col("units"))).alias("sold"),
+            F.map_from_entries(F.collect_list(entry)).alias("units"),
+        )
+        .where("age >= 1")
+    )
+    level = F.coalesce(F.col("sold"), F.lit(0)) / F.least("age", F.lit(LEVEL_MONTHS))
+    units = lambda ago: F.coalesce(F.try_element_at("units", ago.cast("bigint")), F.lit(0)).cast("bigint")
+    return (
+        products.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        .join(F.broadcast(seasons), "step", "left")
+        .select(
+            "product_number",
+            F.add_months(start, F.col("step")).alias("month"),
+            F.greatest(level * F.coalesce("season", F.lit(1.0)), F.lit(0.0)).alias("forecast_units"),
+            units(-F.col("step")).alias("actual_units"),
+            units(12 - F.col("step")).alias("last_year_units"),
+        )
+    )

@@ -18,10 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions import match_key
 from strata.operators.joins import left_lookup
 from strata.operators.keys import dense_keys
-from strata.session import broadcast_if_small, warn_if_skew_handling_off
-
-#: Rows of the category lookup above which it is joined without a broadcast.
-CATEGORY_BROADCAST_LIMIT = 100_000
+from strata.session import warn_if_skew_handling_off
 
 CUSTOMER_KEY_ORDER = [
     "customer_id", "customer_number", "first_name", "last_name", "country",
@@ -79,7 +76,7 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
         match_key("cat_id").alias("_k"),
     )
     cats = categories.select(match_key("id").alias("_ck"), "cat", "subcat", "maintenance")
-    joined = current.join(broadcast_if_small(cats, CATEGORY_BROADCAST_LIMIT), F.col("_k") == F.col("_ck"), "left")
+    joined = current.join(cats, F.col("_k") == F.col("_ck"), "left")
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),

@@ -186,9 +186,9 @@ def running_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.running_sales(star_from_raw(spark, source_dir).fact_sales)
 
 
-def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_performance(spark: SparkSession, source_dir: str, label_by: str = "py_sales") -> DataFrame:
     s = star_from_raw(spark, source_dir)
-    return analyses.product_performance(s.fact_sales, s.dim_products)
+    return analyses.product_performance(s.fact_sales, s.dim_products, label_by)
 
 
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,8 +200,11 @@ def cost_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.cost_bands(star_from_raw(spark, source_dir).dim_products)
 
 
-def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.customer_segments(star_from_raw(spark, source_dir).fact_sales)
+def customer_segments(
+    spark: SparkSession, source_dir: str, min_lifespan: int = analyses.SEGMENT_MIN_LIFESPAN,
+    vip_spend: int = analyses.SEGMENT_VIP_SPEND,
+) -> DataFrame:
+    return analyses.customer_segments(star_from_raw(spark, source_dir).fact_sales, min_lifespan, vip_spend)
 
 
 def category_sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -329,6 +332,10 @@ def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.shipping_performance(s.fact_sales, s.dim_customers)
 
 
+def forecast_product_demand(spark: SparkSession, source_dir: str, from_month: str = "2023-01-01") -> DataFrame:
+    return orders.forecast_product_demand(silver_sales(spark, source_dir), from_month)
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.products_bought_together(read_raw(spark, source_dir, "crm_sales_details"))
 

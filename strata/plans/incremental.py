@@ -17,7 +17,7 @@ from strata import schemas
 from strata.operators import cleanse
 from strata.operators.star import fact_sales
 from strata.plans.storage import Warehouse, new_run_id
-from strata.session import broadcast_if_small, materialize
+from strata.session import materialize
 from strata.sources import extracts
 
 SALES_COLUMNS = [f.name for f in schemas.SILVER["crm_sales_details"].fields if f.name != "dwh_create_date"]
@@ -127,7 +127,7 @@ def ingest_sales_files_job(wh: Warehouse, extract_lines: DataFrame, max_rejects_
     failed = per_delivery.where(F.col("rejected_lines") > limit) if limit is not None else per_delivery.limit(0)
     names = schemas.BRONZE["crm_sales_details"].fieldNames()
     good = classified.where(F.col("reason").isNull()).join(
-        broadcast_if_small(failed.select("file_name", "delivered_at")), ["file_name", "delivered_at"], "left_anti"
+        failed.select("file_name", "delivered_at"), ["file_name", "delivered_at"], "left_anti"
     )
     out = f"{wh.root}/ingest/sales/batch={batch}"
     good.select("file_name", "delivered_at", "line_no", *names).write.mode("overwrite").parquet(out)

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared scratch folder, materialisation, guarded broadcast.
+"""Session-level helpers: the shared scratch folder, materialisation, a check of the session.
 
 Intermediate results that must be computed exactly once (surrogate keys, for
 instance) are written as Parquet under the folder the cluster names in
@@ -12,7 +12,6 @@ import uuid
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _SCRATCH_SUBDIR = "strata"
 
@@ -54,22 +53,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
-#: Default ceiling for broadcasting a side whose size is not known in advance.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the row count; otherwise leave the
-    choice to the planner (sort-merge join, or an adaptive broadcast when the
-    runtime size turns out small)."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
-
-
 def warn_if_skew_handling_off(spark: SparkSession) -> None:
     """Warn when adaptive execution or its skew-join splitting is switched off.
 

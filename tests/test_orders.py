@@ -64,3 +64,25 @@ def test_reconcile_sales(spark):
     lines = fact(spark, [(1, D(2020, 1, 5), None, None, 6), (1, D(2020, 1, 5), None, None, 6), (None, D(2020, 1, 6), None, None, 4), (1, None, None, None, None)])
     assert rows(orders.reconcile_sales(raw, lines)) == [
         (None, 1, 1, 0, 0, 0, 0, 0, 0), (D(2020, 1, 1), 2, 3, 4, 10, 16, 1, 0, 1)]
+
+
+def sales_lines(spark, lines):
+    """Cleansed lines of (product, order date, units)."""
+    return spark.createDataFrame(lines, "sls_prd_key string, sls_order_dt date, sls_quantity int")
+
+
+def test_forecast_product_demand(spark):
+    past = [("a", D(2022, m, 5), 4) for m in range(1, 13)] + [("A ", D(2022, 12, 9), None), ("b", D(2022, 11, 1), 6), ("old", D(2019, 1, 1), 3),
+            (None, D(2022, 1, 1), 9), ("a", None, 9)]
+    later = [("a", D(2023, 2, 1), 7), ("a", D(2024, 1, 1), 100), ("new", D(2023, 1, 1), 5)]
+    found = orders.forecast_product_demand(sales_lines(spark, past + later)).collect()
+    by_key = {(r.product_number, r.month): r for r in found}
+    assert len(found) == len(by_key) == 36 and {r.product_number for r in found} == {"A", "B", "OLD"}
+    assert {r.month for r in found} == {D(2023, m, 1) for m in range(1, 13)}
+    # Month by month 4 units were sold, but 10 in November: 54 in all, 4.5 on average.
+    assert abs(by_key["A", D(2023, 2, 1)].forecast_units - 4 * 4 / 4.5) < 1e-9
+    assert abs(by_key["B", D(2023, 11, 1)].forecast_units - 3 * 10 / 4.5) < 1e-9
+    assert by_key["OLD", D(2023, 5, 1)].forecast_units == 0
+    assert by_key["A", D(2023, 2, 1)][3:] == (7, 4) and by_key["B", D(2023, 11, 1)][3:] == (0, 6)
+    before = orders.forecast_product_demand(sales_lines(spark, past)).collect()
+    assert {(r[0], r[1], r[2]) for r in before} == {(r[0], r[1], r[2]) for r in found}

@@ -165,3 +165,16 @@ def test_column_profile_of_every_raw_table(spark, data_dir):
     cust = {r.column_name: r for r in from_raw.column_profile(spark, folder, "crm_cust_info").collect()}
     raw = spark.read.parquet(f"{folder}/crm_cust_info.parquet")
     assert cust["cst_id"].nulls == raw.where("cst_id IS NULL").count() and cust["cst_create_date"].data_type == "date"
+
+
+def test_segment_limits_and_change_label_are_arguments(spark):
+    customer_segments, product_performance = analyses.customer_segments, analyses.product_performance
+    columns = "product_key long, customer_key long, order_date date, sales_amount int"
+    day = D
+    fact = spark.createDataFrame([(1, 1, day(2020, 1, 1), 50), (1, 1, day(2021, 6, 1), 20)], columns)
+    assert [r.customer_segment for r in customer_segments(fact).collect()] == ["Regular"]
+    assert [r.customer_segment for r in customer_segments(fact, vip_spend=60).collect()] == ["VIP"]
+    assert [r.customer_segment for r in customer_segments(fact, min_lifespan=17).collect()] == ["New"]
+    products = spark.createDataFrame([(1, "p")], "product_key long, product_name string")
+    assert [r.py_change for r in product_performance(fact, products).collect()] == ["No change", "Increase"]
+    assert [r.py_change for r in product_performance(fact, products, "diff_py").collect()] == ["No change", "Decrease"]
