@@ -31,15 +31,25 @@ _DIGITS |= {"plus": "+"}
 
 _number = "zero|one|two|three|four|five|six|seven|eight|nine"
 _spoken = rf"(?:{_number}|[0-9]+)"
-#: Disguises and what they stand for.  Bare "at" and "dot" count only within a whole address.
+_label = "[A-Za-z0-9-]+"
+_dot = r"(?:\.|\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*|\s+dot\s+)"
+_name = "[A-Za-z]{2,}(?![A-Za-z0-9])"
+#: Disguised addresses.  After a bare "at" or a spaced "@" the domain must end in a name, unlike a
+#: price or time; spaced dots count only if all are, so that a full stop after an address does not.
 _ADDRESS = re.compile(
-    r"[A-Za-z0-9._%+-]+\s*(?:@|[\[({]\s*(?:at|@)\s*[\])}]|\sat\s)\s*"
-    r"[A-Za-z0-9-]+(?:\s*(?:\.|[\[({]\s*(?:dot|\.)\s*[\])}]|\sdot\s)\s*[A-Za-z0-9-]+)+", re.I)
-_AT_OR_DOT = re.compile(r"\s*[\[({]\s*(?:(at|@)|(?:dot|\.))\s*[\])}]\s*|\s+(?:(at)|dot)\s+", re.I)
+    rf"[A-Za-z0-9._%+-]+(?:(?:@|\s*[\[({{]\s*(?:at|@)\s*[\])}}]\s*){_label}(?:{_dot}{_label})+"
+    rf"|(?:\s+at\s+|\s*@\s*){_label}(?:{_dot}{_label})*{_dot}{_name}"
+    rf"|\s+(?:@|at)\s+{_label}(?:\s+\.\s+{_label})*\s+\.\s+{_name})", re.I)
+_AT_OR_DOT = re.compile(r"\s*[\[({]\s*(?:(at|@)|(?:dot|\.))\s*[\])}]\s*|\s+(?:(at|@)|dot|\.)\s+|\s+(@)|(@)\s+", re.I)
+#: Disguised dots between the numbers of an IP address.
+_IP_DOT = re.compile(r"\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*|\s+(?:dot|\.)\s+", re.I)
+_SPACED_IP = re.compile(rf"(?<![0-9])[0-9]++(?:(?:\.|{_IP_DOT.pattern})[0-9]++){{3}}", re.I)
 _SPOKEN = re.compile(rf"\b(?:plus[ -]?)?{_spoken}(?:[ -]{_spoken}){{6,}}\b", re.I)
 _SPOKEN_WORD = re.compile(rf"{_number}|plus ?", re.I)
 _GLYPH = re.compile("[" + "".join(_LOOKALIKE) + r"！-～٠-٩۰-۹०-९​-‍⁠﻿]")
-_HINT = re.compile(r"[\[({\s](?:dot|\.)[\])}\s]|[\[({]\s*(?:at|@)", re.I)
+#: Every disguised address holds one of these.
+_HINT = re.compile(r"[\[({]\s*(?:dot|\.|at|@)\s*[\])}]|\s(?:dot|\.)\s|\s@|@\s|\sat\s+[A-Za-z0-9-]+\.[A-Za-z0-9]", re.I)
+_IP_HINT = re.compile(r"[0-9]\s*[\[({\s]\s*(?:dot|\.)\s*[\])}\s]\s*[0-9]", re.I)
 _SPOKEN_HINT = re.compile(rf"\b(?:{_number})[ -](?:{_number})\b", re.I)
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -89,8 +99,11 @@ def disguised_spans(text: str) -> list[Span]:
     if not now.isascii() and _GLYPH.search(now):
         now = _rewrite(now, ((m.start(), m.end(), _plain_character(m[0])) for m in _GLYPH.finditer(now)), steps)
     if _HINT.search(now):
-        now = _rewrite(now, ((a.start() + m.start(), a.start() + m.end(), "@" if m[1] or m[2] else ".")
+        now = _rewrite(now, ((a.start() + m.start(), a.start() + m.end(), "@" if m.lastindex else ".")
                              for a in _addresses(now) for m in _AT_OR_DOT.finditer(a[0])), steps)
+    if _IP_HINT.search(now):
+        now = _rewrite(now, ((a.start() + m.start(), a.start() + m.end(), ".")
+                             for a in _SPACED_IP.finditer(now) for m in _IP_DOT.finditer(a[0])), steps)
     if _SPOKEN_HINT.search(now):
         now = _rewrite(now, ((a.start() + m.start(), a.start() + m.end(), _DIGITS[m[0].strip().lower()])
                              for a in _SPOKEN.finditer(now) for m in _SPOKEN_WORD.finditer(a[0])), steps)

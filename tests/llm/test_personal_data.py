@@ -41,6 +41,12 @@ def test_disguises_map_back_to_the_source():
         "jоe@exаmple.org": "jоe@exаmple.org",
     }.items():
         assert found in [text[a:b] for a, _, b in all_spans(text)[1]], text
+    for text in ("jo at example.org", "jo @ example.org", "jo @ example . org", "jo [at] example.org", "jo@example dot org", "jo at example{.}org",
+                 "192[.]168[.]1[.]10", "192 dot 168 dot 1 dot 10", "192(dot)168.1 . 10"):
+        assert [f"see {text}, ok"[a:b] for a, _, b in all_spans(f"see {text}, ok")[1]] == [text]
+    for text in ("open at 10.30 or at 6.30pm", "two @ 3.50 each", "he was at home. Then", "a 1 . 2 . 3 b", "300 dot 1 dot 1 dot 1"):
+        assert all_spans(text)[1] == [], text
+    assert [b for _, _, b in all_spans("jo@example.org . then")[1]] == [14]
     assert all_spans("meet me at noon. dot the letters one by one, two at a time")[1] == []
 
 
