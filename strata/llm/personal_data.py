@@ -162,9 +162,9 @@ def _source(notes: tuple[list, list], at: int, is_end: int) -> int:
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and these with the disguised ones that overlap none of their kind."""
+    """Plain spans, and these with the disguised ones that reach beyond every plain one of their kind."""
     plain = plain_spans(text)
-    more = [s for s in disguised_spans(text) if not any(k == s[1] and a < s[2] and s[0] < b for a, k, b in plain)]
+    more = [s for s in disguised_spans(text) if not any(k == s[1] and a <= s[0] and s[2] <= b for a, k, b in plain)]
     return plain, sorted(plain + more) if more else plain
 
 
@@ -176,8 +176,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in each text.
 
     Takes ``doc_id`` and ``text``.  Returns ``doc_id``, ``plain`` (spans as
-    written) and ``spans`` (with disguised ones), one row for each row.  Spans
-    count code points, exclude their end and are ordered by start, then kind.
+    written) and ``spans`` (with disguised ones), one row for each row.  Where a
+    disguise hides a part only, the part as written and the whole are both in
+    ``spans``.  Spans count code points, exclude their end and are ordered by
+    start, then kind.
     A NULL text has none.
     """
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_find, _FOUND)
@@ -196,6 +198,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def redact(documents: DataFrame) -> DataFrame:
     """Replace personal data in ``text`` by its kind, such as ``<EMAIL>``.
 
+    Spans that overlap are replaced as one, named after the first.
     Keeps all columns and rows; ``n_chars``, if there, is counted again where a
     text changed.  NULL texts stay NULL.
     """

@@ -50,6 +50,13 @@ def test_disguises_map_back_to_the_source():
     assert all_spans("meet me at noon. dot the letters one by one, two at a time")[1] == []
 
 
+def test_a_disguise_within_a_plain_match_is_masked_whole(spark):
+    texts = ["jоe@example.org", "joe@mail.example.cоm", "joe@mail.example dot org", "joe@mail.exаmple.org"]  # some letters are Cyrillic
+    df = spark.createDataFrame([(i, f"to {t}, ok") for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r.text for r in redact(df).collect()] == ["to <EMAIL>, ok"] * len(texts)
+    assert [tuple(s) for s in find_personal_data(df.limit(1)).first().plain] == [("email", 5, 18)]
+
+
 def test_frames(spark):
     df = spark.createDataFrame([(1, "é a@b.org", 9, "k"), (2, None, None, None), (None, "", 0, "k")], "doc_id long, text string, n_chars long, spans string")
     assert {r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(df).collect()} == {1: [("email", 2, 9)], 2: [], None: []}
