@@ -1,8 +1,9 @@
 """Licence detection with a positional index of rare words.
 
-Every licence template is posted under its rarest words with their positions.
-Where a text has such a word, the template's other words are looked up at the
-same relative positions, and its mandatory phrases must stand there exactly.
+Every licence template is posted under the rarest word of its mandatory
+phrases, with its position.  Where a text has this word, the template's other
+words are looked up at the same relative positions, and its mandatory phrases
+must stand there exactly, so no match is without the word.
 """
 
 from __future__ import annotations
@@ -38,8 +39,7 @@ NOTICES = [
      ["free and unencumbered software"]),
     ("cc-by-sa", "creative commons attribution sharealike", ["creative commons attribution sharealike"]),
 ]
-#: Words each template is posted under, and the share of its words that must be in place.
-RARE_WORDS = 3
+#: The share of a template's words that must be in place.
 MIN_AGREEMENT = 0.8
 
 
@@ -63,9 +63,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     seen = dict(worded.select(F.explode(known).alias("word")).groupBy("word").count().collect())
     postings = []
     for label, words, keys, named in templates:
-        rarest = sorted(range(len(words)), key=lambda i: (seen.get(words[i], 0), words[i], i))[:1 if named else RARE_WORDS]
         required = [(_place(words, k), k) for k in keys]
-        postings += [(words[i], i, label, named, words, required) for i in rarest]
+        rarest = min((at + i for at, k in required for i in range(len(k))), key=lambda i: (seen.get(words[i], 0), words[i], i))
+        postings.append((words[rarest], rarest, label, named, words, required))
     return worded.select("doc_id", F.size("words").cast("long").alias("n_words"), _places(F.col("words"), postings).alias("places"))
 
 

@@ -16,6 +16,7 @@ def test_scan(spark):
         "Released Under The MIT License. under the mit license", "Licensed under the Apache License, Version 2.0.", "CC-BY-NC cc by ncx",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this program and associated documentation files",
         "mit mit mit under the", None, "", "é under the mit license " * 40, "GNU General Public License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ]
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, words string")
     got = {r.doc_id: r for r in scan_licenses(df).collect()}
@@ -23,4 +24,6 @@ def test_scan(spark):
         assert sorted((p.start, p.label) for p in got[i].places if p.named) == places(text)
     assert {p.label for p in got[3].places} == {"mit"} and 0.8 <= got[3].places[0].agreement < 1
     assert {p.label for p in got[8].places} == {"gpl"} and got[5].n_words == 0
+    assert [(p.label, p.agreement) for p in got[9].places] == [("mit", 0.8)]
+    assert {p.label for p in scan_licenses(df.where("doc_id = 9")).first().places} == {"mit"}  # no text has the missing words
     assert scan_licenses(df.limit(0)).collect() == []
