@@ -26,11 +26,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split())
-#: Words in a class, id or role that mark an element as no main text.
+#: Whole names in a class, id or role that mark an element as no main text.  Parts of names say
+#: little: "no-sidebar" and "comments-open" stand on articles.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner sponsored promo cookie cookies consent notice notices newsletter subscribe popup "
     "modal sidebar menu nav navigation navbar breadcrumb breadcrumbs header footer comment comments respond disqus "
-    "share sharing social related complementary contentinfo".split())
+    "share sharing social related complementary contentinfo "
+    "ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comment-respond comment-section comments-area "
+    "comments-section cookie-banner cookie-consent cookie-notice main-menu main-nav main-navigation nav-bar nav-menu "
+    "newsletter-signup page-footer related-articles related-posts share-buttons side-bar site-footer site-header site-nav "
+    "site-navigation social-links social-share user-comments widget-area".split())
 #: Elements that close an open paragraph.
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu "
@@ -42,14 +47,40 @@ MIN_TEXT = 0.8
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_PART = re.compile(r"[a-z]+")
 
 
-def _read(page: str) -> Iterator[tuple[str, bool, str | None]]:
+def _read(page: str) -> list[tuple[str, bool, str | None]]:
     """Pieces of a page in order: the path of the element they stand in,
-    whether that is an aside, and the text, or None where a block begins or ends."""
-    stack: list[tuple[str, str, bool]] = []  # element, path, aside
-    at, path, aside = 0, "", False
+    whether that is an aside, and the text, or None where a block begins or ends.
+
+    The name of an article, a main element or anything around them makes an
+    aside only on a page that has another article, free of such names.
+    """
+    holders: set[int] = set()  # elements with an aside's name that are or hold an article or main element
+    has_other = False
+    pieces = []
+    for path, (aside, marked), text in _pieces(page):
+        if text is _CONTENT_BEGINS:
+            if not aside:
+                holders.update(marked)
+                has_other |= not marked and path == "article"
+        else:
+            pieces.append((path, aside, marked, text))
+    if has_other:
+        holders.clear()
+    return [(path, aside or not holders.issuperset(marked), text) for path, aside, marked, text in pieces]
+
+
+_CONTENT_BEGINS = object()
+
+
+def _pieces(page: str) -> Iterator[tuple[str, tuple[bool, tuple[int, ...]], object]]:
+    """As ``_read``, but with whether an element's kind makes it an aside, and
+    the places of the elements around it whose names would.  Where an article
+    or main element begins, its kind stands for the path."""
+    stack: list[tuple[str, str, tuple]] = []  # element, path, aside
+    nothing = (False, ())
+    at, path, aside = 0, "", nothing
     while at < len(page):
         tag = _TAG.search(page, at)
         end = tag.start() if tag else len(page)
@@ -76,13 +107,16 @@ def _read(page: str) -> Iterator[tuple[str, bool, str | None]]:
                 depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
                 if depth is not None and stack[depth][0] == "p":
                     del stack[depth:]
-            path, aside = stack[-1][1:] if stack else ("", False)
+            path, aside = stack[-1][1:] if stack else ("", nothing)
             names = " ".join(filter(None, (x for m in _NAMES.findall(tag[3]) for x in m))) if "=" in tag[3] else ""
-            marks = set(_PART.findall(names.lower())) if names else ()
-            if name not in INLINE or marks:
+            if name not in INLINE or names:
                 path = f"{path}/{name}.{names}" if names else f"{path}/{name}"
-            stack.append((name, path, aside or name in ASIDE or (name not in ("html", "body") and not ASIDE_NAMES.isdisjoint(marks))))
-        path, aside = stack[-1][1:] if stack else ("", False)
+            by_name = name not in ("html", "body") and not ASIDE_NAMES.isdisjoint(names.lower().split())
+            aside = (aside[0] or name in ASIDE, (*aside[1], tag.start()) if by_name else aside[1])
+            stack.append((name, path, aside))
+            if name in ("article", "main"):
+                yield name, aside, _CONTENT_BEGINS
+        path, aside = stack[-1][1:] if stack else ("", nothing)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

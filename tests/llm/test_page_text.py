@@ -18,6 +18,16 @@ def test_article(spark):
     assert got == dict.fromkeys((0, 1), "One & two\nBold.\nNext line <x> ab")
 
 
+def test_names_do_not_hide_the_article(spark):
+    pages = ['<main class="no-sidebar"><p>text</p></main>', '<article class="post comments-open">text</article>',
+             '<div class="has-header"><article>text</article></div>', '<div class="sidebar"><main class="menu"><p>text</p></main></div>',
+             '<main><article class="post share">text</article></main>',
+             '<main><article>text</article><div class="comments"><article>no</article></div></main>',
+             '<article class="sponsored">no</article><article>text</article><nav><article>no</article></nav>']
+    got = texts(spark, [(f"http://d{i}.example", f"<body>{p}<p>end</p></body>") for i, p in enumerate(pages)])
+    assert got == dict.fromkeys(range(len(pages)), "text")
+
+
 def test_slot_of_a_template_without_article(spark):
     page = lambda i: FRAME.format(i, f'<p>Welcome back</p><div class="text"><p>{"story " * 30}{i}</p></div>')
     got = texts(spark, [(f"http://b.example/{i}", page(i)) for i in range(5)])
