@@ -17,20 +17,24 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.words import (
-    BLANKS, NON_ALNUM, mix, shapes, slices, window_hashes, window_starts, word_hashes, words_of,
+    BLANKS, NON_ALNUM, Words, mix, shapes, slices, window_hashes, window_starts, word_hashes, words_of,
 )
 from strata.session import materialize
 
-#: Both models have one probability for each of this many hash values.
-BUCKETS = 1 << 18
+#: Both models have one probability for each of this many hash values.  With fewer, n-grams of
+#: long clean texts often share one with a bad word.
+BUCKETS = 1 << 22
 #: Word beginnings of these lengths also count, as inflected words share them.
 STEM_BYTES = (4, 5)
 #: Text bytes handled at once; every word gives several n-grams.
 SLICE_BYTES = 2 << 20
+#: Longer texts are weighed in equal parts of at most this many bytes, and the worst part counts.
+PART_BYTES = 4096
 #: Labelled documents that the models are fitted on, at most.
 MAX_LABELS = 200_000
 #: Differences that chance explains, and those too small to tell texts apart, count as none.
@@ -74,6 +78,8 @@ def score(documents: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS)
     """``doc_id`` and ``log_weight`` of every document; NULL for a text without words.
 
     Weights end at 1 (a log of 0), so a long text does not outweigh a short one.
+    A long text weighs as much as its worst part, so that no amount of ordinary
+    text makes up for a bad passage.
     """
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = (labels.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -82,32 +88,41 @@ def score(documents: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS)
     labelled = docs.join(F.broadcast(known), "doc_id").select("text", "good")
     counts = (labelled.mapInArrow(_count, "bucket int, good long, raw long")
               .groupBy("bucket").agg(F.sum("good").alias("good"), F.sum("raw").alias("raw")))
-    table = counts.toPandas()  # BUCKETS rows and one for the totals, at most
-    return docs.mapInArrow(_score(_log_ratios(table)), "doc_id long, log_weight double")
+    return docs.mapInArrow(_score(*_log_ratios(materialize(counts, "counts"))), "doc_id long, log_weight double")
 
 
-def _features(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _features(table: pa.Table, first: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Rows and buckets of the distinct n-grams of each text: bare lower-case
     words, their pairs and first letters, pairs of word shapes, and a word said
-    three times on end."""
+    three times on end.  With the number of each text's ``first`` part, parts
+    stand for rows."""
     bare = words_of(table["text"], NON_ALNUM, lower=True)
-    written = shapes(words_of(table["text"], BLANKS), BLANKS)
+    written = words_of(table["text"], BLANKS)
+    bare_rows, written_rows = (w.rows if first is None else _parts(w, first) for w in (bare, written))
+    written = shapes(written, BLANKS)
     single, shape, parts = word_hashes(bare), mix(word_hashes(written) + np.uint64(1)), []
-    for words, hashes in ((bare, single), (written, shape)):
+    for words, rows, hashes in ((bare, bare_rows, single), (written, written_rows, shape)):
         at = window_starts(words, 2)
-        parts += [(words.rows, hashes), (words.rows[at], window_hashes(hashes, 2)[at])]
+        parts += [(rows, hashes), (rows[at], window_hashes(hashes, 2)[at])]
     for size in STEM_BYTES:
         stems = replace(bare, ends=np.minimum(bare.ends, bare.starts + size))
-        parts.append((bare.rows, mix(word_hashes(stems) + np.uint64(size))))
+        parts.append((bare_rows, mix(word_hashes(stems) + np.uint64(size))))
     at = window_starts(bare, 3)
     at = at[(single[at] == single[at + 1]) & (single[at] == single[at + 2])]
-    parts.append((bare.rows[at], np.zeros(len(at), np.uint64)))
+    parts.append((bare_rows[at], np.zeros(len(at), np.uint64)))
     both = np.concatenate([(rows.astype(np.uint64) * np.uint64(BUCKETS) + hashes % np.uint64(BUCKETS)) for rows, hashes in parts])
     both.sort()
     both = both[np.append(True, both[1:] != both[:-1])].astype(np.int64) if len(both) else both.astype(np.int64)
     return both // BUCKETS, both % BUCKETS
 
 
+def _parts(words: Words, first: np.ndarray) -> np.ndarray:
+    """The part of its text that each word begins in."""
+    rows = words.rows
+    size = np.diff(words.offsets).astype(np.int64)[rows]
+    return first[rows] + (words.starts - words.offsets[rows]).astype(np.int64) * np.diff(first)[rows] // size
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents of each kind that hold each n-gram; bucket -1 counts all documents."""
     good, raw = np.zeros(BUCKETS + 1, np.int64), np.zeros(BUCKETS + 1, np.int64)
@@ -123,28 +138,30 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(good[used]), pa.array(raw[used])], ["bucket", "good", "raw"])
 
 
-def _log_ratios(counts) -> np.ndarray:
-    out = np.zeros(BUCKETS, np.float32)
-    totals = counts[counts.bucket == -1]
-    if not len(totals) or not totals.good.iloc[0]:
-        return out
-    share = totals.good.iloc[0] / totals.raw.iloc[0]
-    counts = counts[counts.bucket >= 0]
-    seen, due = counts.good.to_numpy(float), counts.raw.to_numpy(float) * share
-    ratio = np.log((seen + 0.5) / (due + 0.5))
-    real = ((seen - due) ** 2 / due >= MIN_CHI_SQUARE) & (np.abs(ratio) >= MIN_LOG_RATIO)
-    out[counts.bucket.to_numpy()[real]] = ratio[real]
-    return out
+def _log_ratios(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that tell the models apart, and by how much; only these reach the driver."""
+    totals = counts.where("bucket = -1").first()
+    if not totals or not totals.good:
+        return np.zeros(0, np.int64), np.zeros(0)
+    seen, due = F.col("good"), F.col("raw") * F.lit(totals.good / totals.raw)
+    ratio = F.log((seen + 0.5) / (due + 0.5))
+    real = (F.pow(seen - due, F.lit(2.0)) / due >= MIN_CHI_SQUARE) & (F.abs(ratio) >= MIN_LOG_RATIO)
+    found = counts.where("bucket >= 0").where(real).select("bucket", ratio.alias("ratio")).toPandas()
+    return found.bucket.to_numpy(np.int64), found.ratio.to_numpy(float)
 
 
-def _score(ratios: np.ndarray):
+def _score(known: np.ndarray, values: np.ndarray):
     def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios = np.zeros(BUCKETS, np.float32)
+        ratios[known] = values
         for table in slices(batches, "text", SLICE_BYTES):
-            rows, buckets = _features(table)
-            n = table.num_rows
-            found = np.bincount(rows, minlength=n)
-            weight = np.bincount(rows, ratios[buckets], n) + ORDINARY * found * ratios.any()
-            empty = found == 0
+            size = pc.fill_null(pc.binary_length(table["text"]), 0).to_numpy().astype(np.int64)
+            first = np.concatenate([[0], np.cumsum(np.maximum(1, -(-size // PART_BYTES)))])
+            parts, buckets = _features(table, first)
+            n = first[-1]
+            found = np.bincount(parts, minlength=n)
+            weight = np.bincount(parts, ratios[buckets], n) + ORDINARY * found * (len(known) > 0)
+            weight, empty = np.minimum.reduceat(weight, first[:-1]), np.add.reduceat(found, first[:-1]) == 0
             yield pa.RecordBatch.from_arrays(
                 [table["doc_id"].combine_chunks(), pa.array(np.minimum(weight, 0.0), mask=empty)], ["doc_id", "log_weight"])
 

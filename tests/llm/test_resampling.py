@@ -24,3 +24,14 @@ def test_held_out(spark):
     assert resample(df, labels.limit(0)).count() == 1200
     assert resample(df.limit(0), labels).collect() == []
     assert {r.log_weight for r in score(df, labels).where("doc_id >= 2000").collect()} == {None}
+
+
+def test_a_bad_passage_counts_in_a_long_text(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(20000)]
+    text = lambda n: " ".join(rng.choices(words, k=n))
+    rows = [(i, text(60) + " vile " * (i % 4 == 0) + " " + text(20)) for i in range(1200)]
+    rows += [(2000, text(15000)), (2001, f"{text(7000)} vile {text(8000)}")]  # "vile" stands for a toxic word
+    labels = spark.createDataFrame([(i, i % 4 != 0) for i in range(1200)], "doc_id long, target boolean")
+    drawn = resample(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert [r.doc_id for r in drawn.where("doc_id >= 2000").collect()] == [2000]
