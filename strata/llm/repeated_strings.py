@@ -44,9 +44,9 @@ class PrefixHashes:
     """Polynomial hashes of any part of a byte buffer, from sums over its prefixes."""
 
     def __init__(self, data: np.ndarray, base: int = _BASES[0]):
-        powers, self._inverse = _powers(base, 1 << int(len(data)).bit_length())
+        self._powers, self._inverse = _powers(base, 1 << int(len(data)).bit_length())
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * powers[: len(data)], out=self._sums[1:])
+        np.cumsum(_VALUES[data] * self._powers[: len(data)], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         return (self._sums[starts + lengths] - self._sums[starts]) * self._inverse[starts]
@@ -56,6 +56,18 @@ class PrefixHashes:
         n = len(self._sums) - length
         return (self._sums[length:] - self._sums[:n]) * self._inverse[:n]
 
+    def common(self, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+        """How many bytes from ``a`` and ``b`` on are equal, up to ``most``, by binary search."""
+        shift = self._inverse[a] * self._powers[b]
+        # Sums differ by the same amount from ``b`` on as from ``a`` on, once shifted, for as long as the bytes are equal.
+        offset = self._sums[b] - self._sums[a] * shift
+        equal = np.zeros(len(a), np.int64)
+        for step in (1 << k for k in reversed(range(most.bit_length()))):
+            ahead = np.minimum(equal + step, most)
+            same = self._sums[b + ahead] - self._sums[a + ahead] * shift == offset
+            equal = np.where(same, ahead, equal)
+        return equal
+
 
 @lru_cache(maxsize=2)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -222,7 +234,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Sort the suffixes around each gram and mark windows that an earlier document has.
 
     The first and the last gram of a batch may have more rows elsewhere, so
-    their windows are returned with hashes, to be compared across batches.
+    their windows not marked yet are returned with hashes, one for all equal
+    ones, to be compared across batches.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -240,15 +253,14 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         group = np.searchsorted(keys, keys[row]) * WINDOW + ahead
         order, same = sort_suffixes(data, suffixes, group, WINDOW)
         head = np.flatnonzero(~same)
-        first = np.repeat(np.minimum.reduceat(docs[row[order]], head), np.diff(np.append(head, len(order))))
-        late = order[docs[row[order]] > first]
-        cut = (keys[row] == keys[0]) | (keys[row] == keys[-1])
-        late = late[~cut[late]]
+        owner = docs[row[order]]
+        late = owner > np.repeat(np.minimum.reduceat(owner, head), np.diff(np.append(head, len(order))))
         repeats = np.zeros(len(keys), np.int64)
-        np.bitwise_or.at(repeats, row[late], np.int64(1) << bit[late])
+        np.bitwise_or.at(repeats, row[order[late]], np.int64(1) << bit[order[late]])
         some = np.flatnonzero(repeats)
         yield _found(docs[some], start[some], repeats[some])
-        cut = np.flatnonzero(cut)
+        cut = order[~late]
+        cut = cut[(keys[row[cut]] == keys[0]) | (keys[row[cut]] == keys[-1])]
         a, b = (mix(h.of(suffixes[cut], WINDOW)).view(np.int64) for h in (hashes, PrefixHashes(data, _BASES[1])))
         yield _found(docs[row[cut]], start[row[cut]], np.int64(1) << bit[cut], a, b)
 
@@ -312,12 +324,8 @@ def _merge_sort(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, grou
 
 
 def _compare(data: np.ndarray, hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
-    """The sign of each comparison: a binary search finds how many first bytes are equal, the next one decides."""
-    equal, most = np.zeros(len(a), np.int64), np.full(len(a), depth)
-    while (equal < most).any():
-        middle = (equal + most + 1) // 2
-        same = hashes.of(a, middle) == hashes.of(b, middle)
-        equal, most = np.where(same, middle, equal), np.where(same, most, middle - 1)
+    """The sign of each comparison, decided by the first byte after the common ones."""
+    equal = hashes.common(a, b, depth)
     last = np.minimum(equal, depth - 1)
     return np.where(equal == depth, 0, data[a + last].astype(np.int16) - data[b + last])
 
