@@ -377,9 +377,9 @@ def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_bronze(
-    spark: SparkSession, source_dir: str, root: str | None = None, fmt: str = "parquet", max_bad_rows: int = 0
+    spark: SparkSession, source_dir: str, root: str | None = None, fmt: str = "parquet", max_rejected: int | None = 0
 ) -> DataFrame:
-    return warehouse.load_bronze(spark, source_dir, root or scratch_path(spark, "warehouse"), fmt, max_bad_rows)
+    return warehouse.load_bronze(spark, source_dir, root or scratch_path(spark, "warehouse"), fmt, max_rejected)
 
 
 def load_silver(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:

@@ -40,7 +40,7 @@ def _record_applied(wh: Warehouse, table: str, deliveries: DataFrame, batch: str
     wh.write("silver_applied", table, deliveries.withColumn("applied_at", F.current_timestamp()), batch)
     applied = [*wh.parts("silver_applied", table), f"run={batch}"]
     wh.switch({("silver", table): parts, ("silver_applied", table): applied})
-    wh.publish("silver", table)
+    wh.publish(("silver", table))
 
 
 # --- sales ------------------------------------------------------------------
@@ -242,6 +242,7 @@ class CustomerMerger:
         batch = new_run_id()
         self._write_merged(candidates, batch)
         self.wh.switch({("silver", self.TABLE): [f"run={batch}"]})
+        self.wh.publish(("silver", self.TABLE))
 
     def _write_merged(self, candidates: DataFrame, batch: str) -> None:
         existing = self.wh.read("silver", self.TABLE)

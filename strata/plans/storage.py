@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 from strata.session import is_scratch
 
 LOG_SCHEMA = (
-    "run_id STRING, layer STRING, table_name STRING, rows BIGINT, seconds DOUBLE, "
+    "run_id STRING, layer STRING, table_name STRING, rows BIGINT, rejected BIGINT, seconds DOUBLE, "
     "status STRING, error STRING, finished_at TIMESTAMP"
 )
 
@@ -50,6 +50,7 @@ class StepResult:
     table_name: str
     rows: int
     seconds: float
+    rejected: int = 0
 
 
 class Warehouse:
@@ -172,27 +173,66 @@ class Warehouse:
         return [f"run={run_id}/{name}" for name in self._children(self.version_dir(layer, table, run_id)) if "=" in name]
 
     def store(self, layer: str, table: str, df: DataFrame, run_id: str) -> int:
-        """Replace a table by ``df`` and return its row count.
+        """Replace a table by ``df`` and return its row count."""
+        rows = self.write(layer, table, df, run_id)
+        self.replace(layer, table, run_id)
+        return rows
+
+    def replace(self, layer: str, table: str, run_id: str) -> None:
+        """Make readers see what a run wrote instead of the table's old contents.
 
         Deliveries that the old contents held are pending again.
         """
-        rows = self.write(layer, table, df, run_id)
         self.switch({(layer, table): [f"run={run_id}"], (f"{layer}_applied", table): []})
-        return rows
 
-    def publish(self, layer: str, table: str) -> None:
-        """Make the current contents readable as ``layer.table`` in the session catalog.
+    def publish(self, *tables: tuple[str, str]) -> None:
+        """Make the current contents of tables readable as ``layer.table`` in the session catalog, all at once.
+
+        Each name is a view over all folders of its table that keeps the runs
+        listed in ``strata.published``.  Replacing that one small view is a
+        single catalog change, so readers never see tables of two builds
+        together.  A view has the columns of the table's first folder.
 
-        The name is a view in the layout of the table's first folder, replaced
-        in one catalog change.  A warehouse in the scratch folder publishes nothing.
+        A warehouse in the scratch folder shares no names: its tables become
+        temporary views of the session, called ``fact_sales`` in the gold layer
+        and ``silver_crm_cust_info`` or the like below, where names repeat.
         """
         if is_scratch(self.spark, self.root):
+            for layer, table in tables:
+                self.read(layer, table).createOrReplaceTempView(table if layer == "gold" else f"{layer}_{table}")
             return
-        paths = [f"{self.table_dir(layer, table)}/{p}" for p in self.parts(layer, table)]
-        columns = ", ".join(f"`{c}`" for c in self.spark.read.parquet(paths[0]).columns)
-        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS {rows}")
+        sql, contents = self.spark.sql, self.contents()
+        runs = {self.table_dir(*t): [p.removeprefix("run=") for p in contents[".".join(t)]] for t in tables}
+        sql("CREATE DATABASE IF NOT EXISTS strata")
+        if self.spark.catalog.tableExists("strata.published"):
+            runs = {r.folder: r.runs for r in self.spark.table("strata.published").collect()} | runs
+        rows = ", ".join(f"({_quoted(folder)}, array({', '.join(map(_quoted, own))}))" for folder, own in runs.items())
+        sql(f"CREATE OR REPLACE VIEW strata.published AS SELECT * FROM VALUES {rows} AS t(folder, runs)")
+        for layer, table in tables:
+            folder = self.table_dir(layer, table)
+            columns = self.spark.read.parquet(f"{folder}/{contents[f'{layer}.{table}'][0]}").columns
+            view = (f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM parquet.`{folder}` WHERE array_contains("
+                    f"(SELECT first(runs) FROM strata.published WHERE folder = {_quoted(folder)}), CAST(run AS STRING))")
+            if self._definition(f"{layer}.{table}") != view:
+                sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+                sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS {view}")
+
+    def _definition(self, name: str) -> str | None:
+        """The query behind a view, or None."""
+        if not self.spark.catalog.tableExists(name):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'View Text'").collect()
+        return rows[0].data_type if rows else None
+
+    def quarantine_dir(self, name: str, run_id: str) -> str:
+        return f"{self.root}/quarantine/{name}/run={run_id}"
+
+    def set_aside(self, rows: DataFrame, name: str, run_id: str) -> int:
+        """Write rows left out of a table to quarantine, once for each run, and count them."""
+        path = self.quarantine_dir(name, run_id)
+        if not self._exists(f"{path}/_SUCCESS"):
+            rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).count()
 
     # --- runs -----------------------------------------------------------------
 
@@ -228,7 +268,7 @@ class Warehouse:
     def log(self, run_id: str, results: list[StepResult], status: str = "ok", error: str | None = None) -> None:
         """Append run-log rows (one per table step)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(run_id, r.layer, r.table_name, r.rows, r.seconds, status, error, now) for r in results]
+        rows = [(run_id, r.layer, r.table_name, r.rows, r.rejected, r.seconds, status, error, now) for r in results]
         if rows:
             self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
@@ -241,23 +281,34 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.root}/_log")
 
 
+def _quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def timed_store(
-    wh: Warehouse, layer: str, table: str, build: Callable[[], DataFrame], run_id: str, switch: bool = True
+    wh: Warehouse, layer: str, table: str, build: Callable[[], DataFrame], run_id: str, switch: bool = True,
+    rejects: Callable[[], int] | None = None,
 ) -> StepResult:
     """Build and store one table and log it as it ends; on failure raise with the table named.
 
     Without ``switch`` the table is only written, for the caller to switch readers to it.
+    ``rejects`` is called once the table is written, before readers see it: it sets
+    aside and counts the rows left out, or fails the step.
     """
     start = time.time()
     resumed = wh.committed(layer, table, run_id)
     try:
-        rows = (wh.store if switch else wh.write)(layer, table, build(), run_id)
+        rows = wh.write(layer, table, build(), run_id)
+        rejected = rejects() if rejects else 0
+        if switch:
+            wh.replace(layer, table, run_id)
     except Exception as exc:
         wh.log(run_id, [StepResult(layer, table, 0, round(time.time() - start, 3))], "failed", str(exc))
         raise RuntimeError(f"loading {layer}.{table} failed: {exc}") from exc
     if switch:
-        wh.publish(layer, table)
-    result = StepResult(layer, table, rows, round(time.time() - start, 3))
+        wh.publish((layer, table))
+    result = StepResult(layer, table, rows, round(time.time() - start, 3), rejected)
     if not (resumed and wh.logged(run_id, layer, table)):
         wh.log(run_id, [result])
     return result

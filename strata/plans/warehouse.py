@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
@@ -24,7 +24,8 @@ from strata.operators.star import dim_customers, dim_products, fact_sales
 from strata.plans.incremental import CustomerMerger, SalesAppender
 from strata.plans.layers import files_state, run_date
 from strata.plans.storage import StepResult, Warehouse, new_run_id, timed_store
-from strata.sources.raw import conform, read_csv_extract, read_raw, split_overlong
+from strata.sources.extracts import check_lines
+from strata.sources.raw import read_csv_lines, read_raw, split_overlong
 
 SOURCE_FILES = {
     "crm_cust_info": "source_crm/cust_info.csv",
@@ -47,44 +48,54 @@ def _counts(spark: SparkSession, results: list[StepResult], with_layer: bool, ro
     return spark.createDataFrame([(r.table_name, r.rows) for r in results], f"table_name STRING, {rows_name} BIGINT")
 
 
-def extract_reader(spark: SparkSession, source_dir: str, fmt: str = "parquet"):
-    """A function reading one raw extract by table name in its declared layout.
+def _bronze_steps(
+    wh: Warehouse, source_dir: str, run_id: str, fmt: str = "parquet", max_rejected: int | None = 0, reject_overlong: bool = False
+) -> list[StepResult]:
+    """Store each extract as delivered, in its declared layout.
 
-    ``fmt='csv'`` reads the delivered CSV files (header skipped, no quoting);
-    rows that do not fit have their line in ``_corrupt_record``.
+    Of CSV files, lines that do not fit go to ``quarantine/csv/<table>``.  Parquet
+    rows are stored as they are; with ``reject_overlong``, those with text over
+    the declared limit go to ``quarantine/bronze/<table>`` instead.
     """
+    folder = source_dir.rstrip("/")
 
-    def read(name: str) -> DataFrame:
-        if fmt == "parquet":
-            return read_raw(spark, source_dir, name)
-        return read_csv_extract(spark, f"{source_dir.rstrip('/')}/{SOURCE_FILES[name]}", name)
+    def parquet(name: str) -> StepResult:
+        rows = read_raw(wh.spark, folder, name)
+        if not reject_overlong:
+            return timed_store(wh, "bronze", name, lambda: rows, run_id)
+        kept, rejected = split_overlong(rows, schemas.BRONZE[name])
+        return timed_store(wh, "bronze", name, lambda: kept, run_id, rejects=lambda: wh.set_aside(rejected, f"bronze/{name}", run_id))
 
-    return read
+    def csv(name: str) -> StepResult:
+        return _store_csv(wh, name, f"{folder}/{SOURCE_FILES[name]}", run_id, max_rejected)
 
+    return [(csv if fmt == "csv" else parquet)(name) for name in schemas.BRONZE_TABLES]
 
-def _bronze_steps(wh: Warehouse, read, run_id: str, reject_overlong: bool = False, max_bad_rows: int = 0) -> list[StepResult]:
-    """Store each extract as read.  CSV rows that do not fit the layout go to
-    ``quarantine/csv/<table>``; more than ``max_bad_rows`` fail the table.  With ``reject_overlong``, rows holding text over the declared
-    limit go to ``quarantine/bronze/<table>`` instead (a conforming load)."""
 
-    def builder(name: str):
-        def build() -> DataFrame:
-            rows = read(name)
-            if "_corrupt_record" in rows.columns:
-                bad = f"{wh.root}/quarantine/csv/{name}/run={run_id}"
-                rows.where(F.col("_corrupt_record").isNotNull()).write.mode("overwrite").parquet(bad)
-                if (n := wh.spark.read.parquet(bad).count()) > max_bad_rows:
-                    raise ValueError(f"{name}: {n} rows do not fit the declared layout, see {bad}")
-                rows = conform(rows.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record"), schemas.BRONZE[name])
-            if not reject_overlong:
-                return rows
-            kept, rejected = split_overlong(rows, schemas.BRONZE[name])
-            rejected.write.mode("overwrite").parquet(f"{wh.root}/quarantine/bronze/{name}/run={run_id}")
-            return kept
+def _store_csv(wh: Warehouse, name: str, path: str, run_id: str, max_rejected: int | None) -> StepResult:
+    """Store the good lines of one extract and set the others aside, with file and reason.
 
-        return build
+    Rejects are counted while the good lines are written, so the files are only
+    read again if there are any, or if a resumed run no longer knows.  More
+    than ``max_rejected`` fail the table, which then keeps its previous contents.
+    """
+    checked = check_lines(read_csv_lines(wh.spark, path), schemas.BRONZE[name])
+    seen = None if wh.committed("bronze", name, run_id) else Observation()
+    bad = F.col("reason").isNotNull()
+
+    def good() -> DataFrame:
+        lines = checked if seen is None else checked.observe(seen, F.count_if(bad).alias("rejected"))
+        return lines.where(~bad).select(*schemas.BRONZE[name].fieldNames())
 
-    return [timed_store(wh, "bronze", name, builder(name), run_id) for name in schemas.BRONZE_TABLES]
+    def set_aside() -> int:
+        if seen is not None and not seen.get["rejected"]:
+            return 0
+        count = wh.set_aside(checked.where(bad).select("file_name", "line", "reason"), f"csv/{name}", run_id)
+        if max_rejected is not None and count > max_rejected:
+            raise ValueError(f"{count} lines do not fit the declared layout, see {wh.quarantine_dir(f'csv/{name}', run_id)}")
+        return count
+
+    return timed_store(wh, "bronze", name, good, run_id, rejects=set_aside)
 
 
 def _silver_steps(
@@ -130,20 +141,30 @@ def _gold_steps(wh: Warehouse, run_id: str, as_of: dt.date | None = None, silver
     results = [timed_store(wh, "gold", name, build, run_id, switch=False) for name, build in builders.items()]
     # The sales folders behind the fact are noted for jobs that bring it up to date.
     wh.switch({("gold", name): [f"run={run_id}"] for name in builders} | {("held_sales", "fact_sales"): sales})
-    for name in builders:
-        wh.publish("gold", name)
+    wh.publish(*(("gold", name) for name in builders))
     return results
 
 
 def load_bronze(
-    spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet", max_bad_rows: int = 0,
+    spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet", max_rejected: int | None = 0,
     reject_overlong: bool = False,
 ) -> DataFrame:
     """Load the six extracts into bronze; returns (table_name, rows_loaded)."""
-    results = _bronze_steps(Warehouse(spark, root), extract_reader(spark, source_dir, fmt), new_run_id(), reject_overlong, max_bad_rows)
+    results = _bronze_steps(Warehouse(spark, root), source_dir, new_run_id(), fmt, max_rejected, reject_overlong)
     return _counts(spark, results, False, "rows_loaded")
 
 
+def load_csv_extracts(spark: SparkSession, source_dir: str, root: str, max_rejected: int | None = None) -> DataFrame:
+    """Load the six extracts from CSV files into bronze without losing a line.
+
+    Returns for each table the lines after the headers, those loaded and those
+    set aside.  A table with more than ``max_rejected`` of the latter fails.
+    """
+    results = _bronze_steps(Warehouse(spark, root), source_dir, new_run_id(), "csv", max_rejected)
+    return spark.createDataFrame([(r.table_name, r.rows + r.rejected, r.rows, r.rejected) for r in results],
+                                 "table_name STRING, data_lines BIGINT, rows_loaded BIGINT, rows_rejected BIGINT")
+
+
 def load_silver(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Cleanse the stored bronze tables into silver, one load time per run; returns (table_name, rows_loaded)."""
     load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -158,7 +179,7 @@ def build_star(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_warehouse(
     spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str | None = None, fmt: str = "parquet",
-    max_bad_rows: int = 0,
+    max_rejected: int | None = 0,
 ) -> DataFrame:
     """Full refresh, restartable: bronze, silver, gold star and the two reports.
 
@@ -173,7 +194,7 @@ def refresh_warehouse(
     record = wh.start_run("refresh_warehouse", {"source_dir": source_dir, "as_of": day.isoformat(), "fmt": fmt, "extracts": state})
     run_id = record["run_id"]
     load_time = dt.datetime.fromisoformat(record["load_time"])
-    results = _bronze_steps(wh, extract_reader(spark, source_dir, fmt), run_id, max_bad_rows=max_bad_rows)
+    results = _bronze_steps(wh, source_dir, run_id, fmt, max_rejected)
     results += _silver_steps(wh, day, load_time, run_id, bronze_run=run_id)
     results += _gold_steps(wh, run_id, day, silver_run=run_id)
     wh.finish_run(record)

@@ -97,21 +97,20 @@ def _data_lines(extract_lines: DataFrame, marker: str) -> DataFrame:
     return extract_lines.where(F.col("file_name").contains(marker) & (F.col("line_no") != 1))
 
 
-def classify_lines(extract_lines: DataFrame, marker: str, schema: T.StructType) -> DataFrame:
-    """Every data line of the matching files with its reject reason (NULL when good) and typed fields."""
-    lines = _data_lines(extract_lines, marker)
+def check_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Each ``line`` with its reject reason (NULL when good) and typed fields, after all other columns."""
     text = _text()
     parsed = F.struct(text.alias("t"), _fields(text).alias("f"))
     # The checks read the split fields many times.  Binding them once through a
     # lambda keeps the line split once per row even after the optimizer pushes
     # a filter on ``reason`` below the projection.
     reason = F.transform(F.array(parsed), lambda p: _reject_reason(p["t"], p["f"], schema))[0]
-    fields = F.col("_parsed.f")
-    return lines.select("file_name", "delivered_at", "line_no", "line", parsed.alias("_parsed")).select(
-        "file_name", "delivered_at", "line_no", "line",
-        reason.alias("reason"),
-        *_typed(fields, schema),
-    )
+    return lines.withColumn("_parsed", parsed).select(*lines.columns, reason.alias("reason"), *_typed(F.col("_parsed.f"), schema))
+
+
+def classify_lines(extract_lines: DataFrame, marker: str, schema: T.StructType) -> DataFrame:
+    """Every data line of the matching files, checked."""
+    return check_lines(_data_lines(extract_lines, marker).select("file_name", "delivered_at", "line_no", "line"), schema)
 
 
 def classify_sales_lines(extract_lines: DataFrame) -> DataFrame:

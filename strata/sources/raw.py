@@ -1,9 +1,9 @@
 """Read the raw CRM and ERP extracts in their declared layouts.
 
 Extracts may arrive as Parquet tables (one folder or file per table) or as
-comma-separated files with one header row.  Either way fields bind by
-position to the declared layout in :mod:`strata.schemas`; types are never
-inferred.
+comma-separated files with one header row, read here line by line and checked in
+:mod:`strata.sources.extracts`.  Either way fields bind by position to the
+declared layout in :mod:`strata.schemas`; types are never inferred.
 """
 
 from __future__ import annotations
@@ -52,40 +52,16 @@ def read_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(source_dir, "extract_lines")), schemas.EXTRACT_LINES)
 
 
-def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A comma-separated extract with one header row, fields bound by position.
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of comma-separated files after each file's header: ``file_name`` and ``line``.
 
-    No quoting convention is assumed.  Empty fields become NULL and spaces are
-    kept.  Rows that do not fit the layout are kept in ``_corrupt_record`` so
-    the load can count and reject them.
+    Every line is kept, also a blank one.  Lines end at a line feed; a carriage
+    return before it stays.  A header is known by its place, the first line of
+    a file, whatever it says.  Its number comes from a first scan, which returns
+    one row for each file, small enough to send to every task.
     """
-    schema = schemas.BRONZE[name]
-    with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
-    return (
-        spark.read.schema(with_corrupt)
-        .option("header", True)
-        .option("quote", "")
-        .option("escape", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
-
-
-class RawTables:
-    """The six raw extracts of one source folder, read lazily."""
-
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
-        self.source_dir = source_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.BRONZE:
-            return read_raw(self.spark, self.source_dir, name)
-        raise AttributeError(name)
-
-    def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.source_dir, name)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_line"), F.col("value").alias("line"))
+    headers = lines.where("_start = 0").groupBy("file_name").agg(F.min("_line").alias("_line"))
+    return lines.join(F.broadcast(headers), ["file_name", "_line"], "left_anti").select("file_name", "line")

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata import schemas
@@ -50,16 +51,26 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What earlier batches wrote to ``path``, in a declared layout: no batch may have had a row for it yet."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+_BATCH = T.StructField("batch_id", T.LongType())
+ACCEPTED = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("delivered_at", T.TimestampType()), _BATCH])
+SALES = T.StructType([*incremental.DELIVERED_SALES.fields, _BATCH])
+MONTH_ORDERS = T.StructType([
+    T.StructField("order_month", T.DateType()), T.StructField("sls_ord_num", T.StringType()),
+    *(T.StructField(name, T.LongType()) for name in ("sales", "quantity", "lines")), _BATCH,
+])
+MONTHLY = T.StructType([
+    T.StructField("order_month", T.DateType()),
+    *(T.StructField(name, T.LongType()) for name in ("total_sales", "total_quantity", "total_orders", "total_lines")),
+])
 
 
 class SalesStream:
@@ -91,12 +102,10 @@ class SalesStream:
             lines.unpersist()
 
     def _process_sales(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> None:
-        earlier = _earlier(spark, self.accepted, batch_id)
+        earlier = _stored(spark, self.accepted, ACCEPTED).where(F.col("batch_id") < batch_id)
         firsts = lines.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
-        if earlier is not None:
-            firsts = firsts.join(earlier.select("file_name"), "file_name", "left_anti")
-        firsts = materialize(firsts, "stream_firsts")
-        accepted = firsts if earlier is None else firsts.unionByName(earlier.select("file_name", "delivered_at"))
+        firsts = materialize(firsts.join(earlier.select("file_name"), "file_name", "left_anti"), "stream_firsts")
+        accepted = firsts.unionByName(earlier.select("file_name", "delivered_at"))
         # Lines of an accepted delivery, including lines of it that arrive in later batches.
         mine = lines.join(accepted, ["file_name", "delivered_at"], "left_semi")
         classified = extracts.classify_sales_lines(mine)
@@ -123,7 +132,7 @@ class SalesStream:
 
     def _refresh_months(self, touched: DataFrame) -> None:
         """Recompute the months a batch touched from all contributions; other months stay as they are."""
-        all_parts = self.spark.read.parquet(self.month_orders)
+        all_parts = _stored(self.spark, self.month_orders, MONTH_ORDERS)
         touched = materialize(touched, "stream_touched_months")
         monthly = materialize(
             monthly_totals(all_parts.join(F.broadcast(touched), "order_month", "left_semi")), "stream_months"
@@ -138,16 +147,13 @@ class SalesStream:
         return writer.start()
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.sales).select(*SALES_OUTPUT)
+        return _stored(self.spark, self.sales, SALES).select(*SALES_OUTPUT)
 
     def monthly(self) -> DataFrame:
-        return monthly_totals(self.spark.read.parquet(self.month_orders))
+        return monthly_totals(_stored(self.spark, self.month_orders, MONTH_ORDERS))
 
     def stored_monthly(self) -> DataFrame:
-        return self.spark.read.parquet(self.monthly_path).select(*MONTHLY_COLUMNS)
-
-
-MONTHLY_COLUMNS = ["order_month", "total_sales", "total_quantity", "total_orders", "total_lines"]
+        return _stored(self.spark, self.monthly_path, MONTHLY)
 
 
 def monthly_totals(month_orders: DataFrame) -> DataFrame:

@@ -152,3 +152,18 @@ def test_deliveries_reach_the_star_and_its_months(spark, lines, workdir, monkeyp
     assert wh.read("gold", "fact_sales").count() >= len(expected)
     assert report.agg(F.sum("total_sales")).first()[0] > 0
     assert spark.table("silver.crm_sales_details").count() == incremental.SalesAppender(wh).table().count()
+
+
+def test_stream_that_starts_without_sales(spark, lines, tmp_path):
+    """The first batch has customer files only; the stream is stopped and started again before sales come."""
+    landing = tmp_path / "landing"
+    is_sales = F.col("file_name").contains(extracts.SALES_FILES)
+    for n, part in enumerate([lines.where(~is_sales), lines.where(is_sales)]):
+        part.coalesce(1).write.parquet(str(landing / f"part{n}"))
+        stream = SalesStream(spark, str(tmp_path / "out"))
+        stream.start(delivered_lines_stream(spark, f"{landing}/*")).awaitTermination()
+        if not n:
+            assert stream.table().count() == stream.stored_monthly().count() == 0
+    nothing = cleanse.silver_sales(read_raw(spark, SMALL, "crm_sales_details")).limit(0)
+    expected = incremental.append_sales_deliveries(nothing, lines).select(*stream.table().columns)
+    assert _sorted(stream.table()) == _sorted(expected)

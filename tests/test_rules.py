@@ -16,6 +16,7 @@ def test_sales_and_price_repair(spark):
         (25, 2, None, 25, 12), (-7, 2, None, -7, -3), (20, 2, -10, 20, 10), (30, 2, -10, 20, 15),
         (20, 2, 0, 0, 10), (20, 0, 10, 0, 10), (20, 0, None, None, None), (None, 2, None, None, None),
         (20, None, 10, 20, 10),
+        (-2147483648, -1, None, None, None),  # neither result fits its column
     ]
     df = spark.createDataFrame([c[:3] for c in cases], "sls_sales INT, sls_quantity INT, sls_price INT")
     got = df.select(cleanse.repair_sales().alias("s"), cleanse.repair_price().alias("p")).collect()

@@ -1,6 +1,7 @@
 """Stored layers: atomic replacement, counts, resume after a stop, CSV loading, inventory."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,14 +81,14 @@ def test_load_bronze_from_csv(spark, workdir, tmp_path):
     (src / "source_erp" / "CUST_AZ12.CSV").write_text("cid,bdate,gen\nNASCU01,1980-05-05,F\n")
     (src / "source_erp" / "LOC_A101.CSV").write_text("cid,cntry\nCU-01,DE\n")
     (src / "source_erp" / "PX_CAT_G1V2.CSV").write_text("id,cat,subcat,maintenance\nAB_CD,Home,Lamps,Yes\n")
-    out = {r.table_name: r.rows_loaded for r in warehouse.load_bronze(spark, str(src), workdir, fmt="csv", max_bad_rows=1).collect()}
+    out = {r.table_name: r.rows_loaded for r in warehouse.load_bronze(spark, str(src), workdir, fmt="csv", max_rejected=1).collect()}
     assert out["crm_cust_info"] == 2 and out["erp_px_cat_g1v2"] == 1
     cust = {r.cst_id: r for r in Warehouse(spark, workdir).read("bronze", "crm_cust_info").collect()}
     assert cust[1].cst_firstname == " Ann " and cust[2].cst_lastname is None and cust[2].cst_create_date is None
     with pytest.raises(RuntimeError, match="crm_cust_info"):
         warehouse.load_bronze(spark, str(src), workdir, fmt="csv")
     rejected = spark.read.parquet(f"{workdir}/quarantine/csv/crm_cust_info")
-    assert {r._corrupt_record for r in rejected.collect()} == {"x,CU03,Cy,Do,S,F,2020-01-02"}
+    assert {(r.line, r.reason) for r in rejected.collect()} == {("x,CU03,Cy,Do,S,F,2020-01-02\r", "cst_id not a valid bigint")}
 
 
 def test_conforming_load_rejects_overlong_text(spark, workdir):
@@ -113,8 +114,45 @@ def test_load_run_log(spark, workdir):
 def test_publish_repoints_to_the_new_version(spark, workdir):
     wh = Warehouse(spark, workdir)
     wh.store("gold", "t_publish", spark.range(3), "run1")
-    wh.publish("gold", "t_publish")
+    wh.publish(("gold", "t_publish"))
     assert spark.table("gold.t_publish").count() == 3
     wh.store("gold", "t_publish", spark.range(5), "run2")
-    wh.publish("gold", "t_publish")
+    wh.publish(("gold", "t_publish"))
     assert spark.table("gold.t_publish").count() == 5
+
+
+def test_names_switch_together(spark, workdir, monkeypatch):
+    wh = Warehouse(spark, workdir)
+    names = [("gold", "t_dimension"), ("gold", "t_fact")]
+
+    def by_name():
+        return {tuple(r.v for r in spark.table(f"gold.{table}").distinct().collect()) for _, table in names}
+
+    def build(run):
+        for layer, table in names:
+            wh.write(layer, table, spark.range(2).selectExpr(f"'{run}' AS v"), run)
+        wh.switch({name: [f"run={run}"] for name in names})
+
+    build("first")
+    wh.publish(*names)
+    build("second")
+    assert by_name() == {("first",)}
+    seen, run_sql = [], type(spark).sql
+
+    def sql_then_look(self, *args, **kwargs):
+        out = run_sql(self, *args, **kwargs)
+        seen.append(by_name())
+        return out
+
+    monkeypatch.setattr(type(spark), "sql", sql_then_look)
+    wh.publish(*names)
+    assert all(len(values) == 1 for values in seen) and seen[-1] == {("second",)}
+    monkeypatch.undo()
+    # Only the published run's files are read.
+    plan = spark.table("gold.t_fact")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\n]*array_contains\(", plan)
+
+
+def test_scratch_warehouse_is_readable_by_name(spark):
+    counts = {r.table_name: r.rows for r in from_raw.build_star(spark, SMALL).collect()}
+    assert {name: spark.table(name).count() for name in counts} == counts
