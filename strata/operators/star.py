@@ -9,16 +9,17 @@ and trailing spaces.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import match_key
 from strata.operators.joins import left_lookup
 from strata.operators.keys import dense_keys
-from strata.session import warn_if_skew_handling_off
+from strata.session import materialize, warn_if_skew_handling_off
 
 CUSTOMER_KEY_ORDER = [
     "customer_id", "customer_number", "first_name", "last_name", "country",
@@ -107,12 +108,39 @@ def fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFra
     split by adaptive skew-join handling.
     """
     warn_if_skew_handling_off(sales.sparkSession)
-    pmap = dim_products.select(match_key("product_number").alias("_pk"), "product_key").where(F.col("_pk").isNotNull())
-    cmap = dim_customers.select(F.col("customer_id").alias("_ck"), "customer_key").where(F.col("_ck").isNotNull())
-    lines = sales.select(
+    lines = sales_lines(sales)
+    for dimension, rows in ((PRODUCT, dim_products), (CUSTOMER, dim_customers)):
+        lines = left_lookup(lines, dimension.line_key, _key_map(rows, dimension), "_key", LINE_SPREAD)
+        lines = lines.drop("_key")
+    return lines.select(
+        "order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
+        "sales_amount", "quantity", "price",
+    )
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """How sales lines find a dimension's rows."""
+
+    line_key: str
+    business_key: str
+    compared_as: Callable[[str], Column]
+    surrogate_key: str
+
+
+PRODUCT = Dimension("_product", "product_number", match_key, "product_key")
+CUSTOMER = Dimension("_customer", "customer_id", F.col, "customer_key")
+
+#: Columns that spread lines without a business key over tasks.
+LINE_SPREAD = ["order_number", "_product", "_customer", "order_date", "sales_amount", "quantity", "price"]
+
+
+def sales_lines(sales: DataFrame) -> DataFrame:
+    """Cleansed sales lines under the fact's column names, with ``_product`` and ``_customer`` to look up."""
+    return sales.select(
         F.col("sls_ord_num").alias("order_number"),
-        match_key("sls_prd_key").alias("_sp"),
-        F.col("sls_cust_id").alias("_sc"),
+        match_key("sls_prd_key").alias("_product"),
+        F.col("sls_cust_id").alias("_customer"),
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
@@ -120,12 +148,10 @@ def fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFra
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
-    spread = ["order_number", "_sp", "_sc", "order_date", "sales_amount", "quantity", "price"]
-    joined = left_lookup(left_lookup(lines, "_sp", pmap, "_pk", spread), "_sc", cmap, "_ck", spread)
-    return joined.select(
-        "order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
-        "sales_amount", "quantity", "price",
-    )
+
+
+def _key_map(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    return rows.select(dimension.compared_as(dimension.business_key).alias("_key"), dimension.surrogate_key).where(F.col("_key").isNotNull())
 
 
 class Star:
@@ -134,10 +160,15 @@ class Star:
     Each part is built when first asked for.  ``customers`` and ``products``
     are the dimensions' rows without surrogate keys, for questions that need
     none; the fact stays lazy, so a query reads only the columns it uses.
+
+    Most measures need no fact.  ``lines`` has its lines without keys, and
+    ``totals`` sums them for each product or customer before any key is looked
+    up, so only the sums are shuffled.
     """
 
     def __init__(self, silver: Mapping[str, DataFrame], as_of: dt.date | str | None = None):
         self._silver, self.as_of = silver, as_of
+        self._repeated: dict[Dimension, DataFrame | None] = {}
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -158,3 +189,43 @@ class Star:
     @cached_property
     def fact_sales(self) -> DataFrame:
         return fact_sales(self._silver["crm_sales_details"], self.dim_products, self.dim_customers)
+
+    def _repeats(self, dimension: Dimension) -> DataFrame | None:
+        """Business keys on several rows of a dimension, with their number, or None: the fact has such lines as often."""
+        if dimension not in self._repeated:
+            rows = self.products if dimension is PRODUCT else self.customers
+            key = dimension.compared_as(dimension.business_key).alias("_key")
+            counts = rows.groupBy(key).agg(F.count("*").cast("int").alias("_times")).where("_times > 1 AND _key IS NOT NULL")
+            counts = materialize(counts, "repeated_keys")
+            self._repeated[dimension] = None if counts.isEmpty() else counts
+        return self._repeated[dimension]
+
+    def _lines(self, *repeated_for: Dimension) -> DataFrame:
+        """Sales lines, repeated as looking up these dimensions would."""
+        lines = sales_lines(self._silver["crm_sales_details"])
+        for dimension in repeated_for:
+            if (repeats := self._repeats(dimension)) is not None:
+                found = left_lookup(lines, dimension.line_key, repeats, "_key", LINE_SPREAD)
+                times = F.explode(F.when(F.col("_times").isNull(), F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), "_times")))
+                lines = found.withColumn("_time", times).drop("_key", "_times", "_time")
+        return lines
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The fact's lines without surrogate keys: no line is looked up or shuffled."""
+        return self._lines(PRODUCT, CUSTOMER).drop("_product", "_customer")
+
+    def totals(self, dimension: Dimension, period: str | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+        """Sales and units for each surrogate key of one dimension, NULL for lines that match none.
+
+        With a ``period`` ('month' or 'year') also by its first day, as
+        ``order_date``, and by more columns of the fact.  Sums over these rows
+        equal sums over the fact's lines.
+        """
+        lines = self._lines(CUSTOMER if dimension is PRODUCT else PRODUCT)
+        if period:
+            lines, by = lines.withColumn("order_date", F.trunc("order_date", period)), ("order_date", *by)
+        sums = lines.groupBy(dimension.line_key, *by).agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
+        rows = self.dim_products if dimension is PRODUCT else self.dim_customers
+        found = left_lookup(sums, dimension.line_key, _key_map(rows, dimension), "_key", [dimension.line_key, *by])
+        return found.select(dimension.surrogate_key, *by, "sales_amount", "quantity")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import analyses, cleanse, explore, orders, quality, reports
+from strata.operators.star import CUSTOMER, PRODUCT
 from strata.plans import incremental, warehouse
 from strata.plans.storage import Warehouse, new_run_id, timed_store
 from strata.plans.layers import bronze_layer, run_date, silver_from_raw, star_from_raw
@@ -96,27 +97,27 @@ def customer_age_range(spark: SparkSession, source_dir: str, as_of: dt.date | st
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.order_date_range(star_from_raw(spark, source_dir).fact_sales)
+    return explore.order_date_range(star_from_raw(spark, source_dir).lines)
 
 
 def ordering_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.ordering_customers(star_from_raw(spark, source_dir).fact_sales)
+    return explore.ordering_customers(star_from_raw(spark, source_dir).totals(CUSTOMER))
 
 
 def total_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.total_sales(star_from_raw(spark, source_dir).fact_sales)
+    return explore.total_sales(star_from_raw(spark, source_dir).lines)
 
 
 def total_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.total_quantity(star_from_raw(spark, source_dir).fact_sales)
+    return explore.total_quantity(star_from_raw(spark, source_dir).lines)
 
 
 def average_price(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.average_price(star_from_raw(spark, source_dir).fact_sales)
+    return explore.average_price(star_from_raw(spark, source_dir).lines)
 
 
 def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.total_orders(star_from_raw(spark, source_dir).fact_sales)
+    return explore.total_orders(star_from_raw(spark, source_dir).lines)
 
 
 def total_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,67 +134,67 @@ def key_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star_from_raw(spark, source_dir)
-    return explore.revenue_by_category(s.fact_sales, s.dim_products)
+    return explore.revenue_by_category(s.totals(PRODUCT), s.dim_products)
 
 
 def revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star_from_raw(spark, source_dir)
-    return explore.revenue_by_customer(s.fact_sales, s.dim_customers)
+    return explore.revenue_by_customer(s.totals(CUSTOMER), s.dim_customers)
 
 
 def items_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star_from_raw(spark, source_dir)
-    return explore.items_by_country(s.fact_sales, s.dim_customers)
+    return explore.items_by_country(s.totals(CUSTOMER), s.dim_customers)
 
 
 def top_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     s = star_from_raw(spark, source_dir)
-    return explore.top_products(s.fact_sales, s.dim_products, n)
+    return explore.top_products(s.totals(PRODUCT), s.dim_products, n)
 
 
 def bottom_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     s = star_from_raw(spark, source_dir)
-    return explore.bottom_products(s.fact_sales, s.dim_products, n)
+    return explore.bottom_products(s.totals(PRODUCT), s.dim_products, n)
 
 
 def ranked_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     s = star_from_raw(spark, source_dir)
-    return explore.ranked_products(s.fact_sales, s.dim_products, n)
+    return explore.ranked_products(s.totals(PRODUCT), s.dim_products, n)
 
 
 def top_customers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     s = star_from_raw(spark, source_dir)
-    return explore.top_customers(s.fact_sales, s.dim_customers, n)
+    return explore.top_customers(s.totals(CUSTOMER), s.dim_customers, n)
 
 
 def least_active_customers(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
     s = star_from_raw(spark, source_dir)
-    return explore.least_active_customers(s.fact_sales, s.dim_customers, n)
+    return explore.least_active_customers(s.totals(CUSTOMER, by=("order_number",)), s.dim_customers, n)
 
 
 # --- analyses -----------------------------------------------------------------
 
 
 def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.sales_by_year(star_from_raw(spark, source_dir).fact_sales)
+    return analyses.sales_by_year(star_from_raw(spark, source_dir).totals(CUSTOMER, "year"))
 
 
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.sales_by_month(star_from_raw(spark, source_dir).fact_sales)
+    return analyses.sales_by_month(star_from_raw(spark, source_dir).totals(CUSTOMER, "month"))
 
 
 def running_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.running_sales(star_from_raw(spark, source_dir).fact_sales)
+    return analyses.running_sales(star_from_raw(spark, source_dir).lines)
 
 
 def product_performance(spark: SparkSession, source_dir: str, label_by: str = "py_sales") -> DataFrame:
     s = star_from_raw(spark, source_dir)
-    return analyses.product_performance(s.fact_sales, s.dim_products, label_by)
+    return analyses.product_performance(s.totals(PRODUCT, "year"), s.dim_products, label_by)
 
 
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star_from_raw(spark, source_dir)
-    return analyses.category_share(s.fact_sales, s.dim_products)
+    return analyses.category_share(s.totals(PRODUCT), s.dim_products)
 
 
 def cost_bands(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,7 +205,7 @@ def customer_segments(
     spark: SparkSession, source_dir: str, min_lifespan: int = analyses.SEGMENT_MIN_LIFESPAN,
     vip_spend: int = analyses.SEGMENT_VIP_SPEND,
 ) -> DataFrame:
-    return analyses.customer_segments(star_from_raw(spark, source_dir).fact_sales, min_lifespan, vip_spend)
+    return analyses.customer_segments(star_from_raw(spark, source_dir).totals(CUSTOMER, "month"), min_lifespan, vip_spend)
 
 
 def category_sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:

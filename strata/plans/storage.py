@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -62,6 +63,8 @@ class Warehouse:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # One job may write several tables at the same time; records and names change one after the other.
+        self._lock = threading.RLock()
 
     # --- file system -------------------------------------------------------
 
@@ -125,12 +128,13 @@ class Warehouse:
 
     def switch(self, changes: dict[tuple[str, str], list[str]]) -> None:
         """Make readers see other folders of one or several tables, all at once."""
-        records = self._records()
-        path = f"{self.root}/_tables/{int(records[-1].split('.')[0]) + 1 if records else 1:012d}.json"
-        if self._exists(path):
-            raise RuntimeError(f"another job is writing to {self.root}")
         new = {f"{layer}.{table}": parts for (layer, table), parts in changes.items()}
-        self._write_text(path, json.dumps(self.contents() | new))
+        with self._lock:
+            records = self._records()
+            path = f"{self.root}/_tables/{int(records[-1].split('.')[0]) + 1 if records else 1:012d}.json"
+            if self._exists(path):
+                raise RuntimeError(f"another job is writing to {self.root}")
+            self._write_text(path, json.dumps(self.contents() | new))
 
     def current_version(self, layer: str, table: str) -> str | None:
         """Newest folder of a table, or None."""
@@ -197,6 +201,10 @@ class Warehouse:
         temporary views of the session, called ``fact_sales`` in the gold layer
         and ``silver_crm_cust_info`` or the like below, where names repeat.
         """
+        with self._lock:
+            self._publish(tables)
+
+    def _publish(self, tables: tuple[tuple[str, str], ...]) -> None:
         if is_scratch(self.spark, self.root):
             for layer, table in tables:
                 self.read(layer, table).createOrReplaceTempView(table if layer == "gold" else f"{layer}_{table}")
@@ -270,7 +278,8 @@ class Warehouse:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(run_id, r.layer, r.table_name, r.rows, r.rejected, r.seconds, status, error, now) for r in results]
         if rows:
-            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+            with self._lock:
+                self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
     def logged(self, run_id: str, layer: str, table: str) -> bool:
         """Whether the log has this step of a run as done."""

@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +51,17 @@ def _counts(spark: SparkSession, results: list[StepResult], with_layer: bool, ro
     return spark.createDataFrame([(r.table_name, r.rows) for r in results], f"table_name STRING, {rows_name} BIGINT")
 
 
+def _at_once(*steps: Callable[[], StepResult]) -> list[StepResult]:
+    """Run steps that do not need each other at the same time, as jobs of one session.
+
+    Small tables then fill the executors that a large one leaves idle.  All
+    steps end before a failure is raised, so a resumed run keeps what was stored.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(step) for step in steps]
+    return [step.result() for step in started]
+
+
 def _bronze_steps(
     wh: Warehouse, source_dir: str, run_id: str, fmt: str = "parquet", max_rejected: int | None = 0, reject_overlong: bool = False
 ) -> list[StepResult]:
@@ -69,7 +83,7 @@ def _bronze_steps(
     def csv(name: str) -> StepResult:
         return _store_csv(wh, name, f"{folder}/{SOURCE_FILES[name]}", run_id, max_rejected)
 
-    return [(csv if fmt == "csv" else parquet)(name) for name in schemas.BRONZE_TABLES]
+    return _at_once(*(partial(csv if fmt == "csv" else parquet, name) for name in schemas.BRONZE_TABLES))
 
 
 def _store_csv(wh: Warehouse, name: str, path: str, run_id: str, max_rejected: int | None) -> StepResult:
@@ -113,7 +127,7 @@ def _silver_steps(
 
         return build
 
-    return [timed_store(wh, "silver", name, builder(name, job), run_id) for name, job in cleanse.SILVER_JOBS.items()]
+    return _at_once(*(partial(timed_store, wh, "silver", name, builder(name, job), run_id) for name, job in cleanse.SILVER_JOBS.items()))
 
 
 def _gold_steps(wh: Warehouse, run_id: str, as_of: dt.date | None = None, silver_run: str | None = None) -> list[StepResult]:
@@ -130,18 +144,24 @@ def _gold_steps(wh: Warehouse, run_id: str, as_of: dt.date | None = None, silver
     def own(name: str) -> DataFrame:
         return wh.read("gold", name, [f"run={run_id}"])
 
-    builders = {
-        "dim_customers": lambda: dim_customers(silver("crm_cust_info"), silver("erp_cust_az12"), silver("erp_loc_a101")),
-        "dim_products": lambda: dim_products(silver("crm_prd_info"), silver("erp_px_cat_g1v2")),
-        "fact_sales": lambda: fact_sales(wh.read("silver", "crm_sales_details", sales), own("dim_products"), own("dim_customers")),
-    }
+    def store(name: str, build: Callable[[], DataFrame]) -> Callable[[], StepResult]:
+        return partial(timed_store, wh, "gold", name, build, run_id, switch=False)
+
+    results = _at_once(
+        store("dim_customers", lambda: dim_customers(silver("crm_cust_info"), silver("erp_cust_az12"), silver("erp_loc_a101"))),
+        store("dim_products", lambda: dim_products(silver("crm_prd_info"), silver("erp_px_cat_g1v2"))),
+    )
+    results += _at_once(store("fact_sales", lambda: fact_sales(
+        wh.read("silver", "crm_sales_details", sales), own("dim_products"), own("dim_customers"))))
     if as_of is not None:
-        builders["report_customers"] = lambda: reports.report_customers(own("fact_sales"), own("dim_customers"), as_of)
-        builders["report_products"] = lambda: reports.report_products(own("fact_sales"), own("dim_products"), as_of)
-    results = [timed_store(wh, "gold", name, build, run_id, switch=False) for name, build in builders.items()]
+        results += _at_once(
+            store("report_customers", lambda: reports.report_customers(own("fact_sales"), own("dim_customers"), as_of)),
+            store("report_products", lambda: reports.report_products(own("fact_sales"), own("dim_products"), as_of)),
+        )
+    built = [r.table_name for r in results]
     # The sales folders behind the fact are noted for jobs that bring it up to date.
-    wh.switch({("gold", name): [f"run={run_id}"] for name in builders} | {("held_sales", "fact_sales"): sales})
-    wh.publish(*(("gold", name) for name in builders))
+    wh.switch({("gold", name): [f"run={run_id}"] for name in built} | {("held_sales", "fact_sales"): sales})
+    wh.publish(*(("gold", name) for name in built))
     return results
 
 

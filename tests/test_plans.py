@@ -56,3 +56,12 @@ def test_version_successor_is_a_position_join(spark):
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan.split("Join")[0]
     assert sorted((r.v, r.next_v) for r in out.collect()) == [(1, 2), (2, None), (3, None)]
+
+
+@pytest.mark.parametrize("name", ["category_share", "top_products", "revenue_by_customer", "sales_by_month", "least_active_customers"])
+def test_lines_are_summed_before_keys_are_looked_up(spark, name):
+    """Above the scan of the sales lines comes an aggregate before any shuffle or shuffled join."""
+    plan = _plan(getattr(from_raw, name)(spark, FOLDER)).splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and ("sls_prd_key" in line or "sls_cust_id" in line))
+    first = next(line for line in reversed(plan[:scan]) if "Aggregate" in line or "Exchange hash" in line or "SortMergeJoin" in line)
+    assert "HashAggregate" in first
