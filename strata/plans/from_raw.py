@@ -12,12 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import analyses, cleanse, explore, orders, quality, reports
+from strata.operators import analyses, cleanse, distinct, explore, orders, quality, reports
 from strata.operators.star import CUSTOMER, PRODUCT
 from strata.plans import incremental, warehouse
 from strata.plans.storage import Warehouse, new_run_id, timed_store
 from strata.plans.layers import bronze_layer, run_date, silver_from_raw, star_from_raw
-from strata.session import scratch_path
+from strata.session import materialize, scratch_path
 from strata.sources import extracts
 from strata.sources.raw import read_extract_lines, read_raw
 from strata.streaming.deliveries import CustomerChangeStream, SalesStream, delivered_lines_stream
@@ -324,6 +324,12 @@ def column_profile(spark: SparkSession, source_dir: str, table: str = "crm_sales
     return quality.column_profile(df)
 
 
+def customers_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buying customers per month, quarter and year, from one pass over the lines."""
+    months = distinct.monthly_keys(star_from_raw(spark, source_dir).totals(CUSTOMER, "month"))
+    return distinct.distinct_by_period(materialize(months, "monthly_keys"))
+
+
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.customer_cohorts(star_from_raw(spark, source_dir).fact_sales)
 
@@ -407,6 +413,13 @@ def load_run_log(spark: SparkSession, source_dir: str, root: str | None = None,
     return Warehouse(spark, root).run_log().select("run_id", "layer", "table_name", "rows", "seconds", "status", "error")
 
 
+def load_checks(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
+    """Refreshes the warehouse and returns the violations counted while its tables were written."""
+    root = root or scratch_path(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, source_dir, root, as_of)
+    return Warehouse(spark, root).read("quality", "load_checks")
+
+
 def table_inventory(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
     root = root or scratch_path(spark, "warehouse")
     warehouse.refresh_warehouse(spark, source_dir, root, as_of)

@@ -26,9 +26,9 @@ import threading
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +52,8 @@ class StepResult:
     rows: int
     seconds: float
     rejected: int = 0
+    #: Rows that fail a check, by check and target.
+    violations: dict[tuple[str, str], int] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -297,18 +299,24 @@ def _quoted(text: str) -> str:
 
 def timed_store(
     wh: Warehouse, layer: str, table: str, build: Callable[[], DataFrame], run_id: str, switch: bool = True,
-    rejects: Callable[[], int] | None = None,
+    rejects: Callable[[], int] | None = None, checks: dict[tuple[str, str], Column] | None = None,
 ) -> StepResult:
     """Build and store one table and log it as it ends; on failure raise with the table named.
 
     Without ``switch`` the table is only written, for the caller to switch readers to it.
     ``rejects`` is called once the table is written, before readers see it: it sets
-    aside and counts the rows left out, or fails the step.
+    aside and counts the rows left out, or fails the step.  Rows that meet a
+    condition of ``checks`` are counted as they are written.
     """
     start = time.time()
     resumed = wh.committed(layer, table, run_id)
+    counts = [F.count_if(bad).alias(" ".join(name)) for name, bad in (checks or {}).items()]
+    seen = Observation() if counts and not resumed else None
+    found = {}
     try:
-        rows = wh.write(layer, table, build(), run_id)
+        rows = wh.write(layer, table, build().observe(seen, *counts) if seen else build(), run_id)
+        if counts:
+            found = seen.get if seen else wh.read(layer, table, [f"run={run_id}"]).agg(*counts).first().asDict()
         rejected = rejects() if rejects else 0
         if switch:
             wh.replace(layer, table, run_id)
@@ -317,7 +325,7 @@ def timed_store(
         raise RuntimeError(f"loading {layer}.{table} failed: {exc}") from exc
     if switch:
         wh.publish((layer, table))
-    result = StepResult(layer, table, rows, round(time.time() - start, 3), rejected)
+    result = StepResult(layer, table, rows, round(time.time() - start, 3), rejected, {tuple(n.split(" ")): c for n, c in found.items()})
     if not (resumed and wh.logged(run_id, layer, table)):
         wh.log(run_id, [result])
     return result

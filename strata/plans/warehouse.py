@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.operators import cleanse, reports
+from strata.operators import cleanse, quality, reports
 from strata.operators.star import dim_customers, dim_products, fact_sales
 from strata.plans.incremental import CustomerMerger, SalesAppender
 from strata.plans.layers import files_state, run_date
@@ -63,7 +63,8 @@ def _at_once(*steps: Callable[[], StepResult]) -> list[StepResult]:
 
 
 def _bronze_steps(
-    wh: Warehouse, source_dir: str, run_id: str, fmt: str = "parquet", max_rejected: int | None = 0, reject_overlong: bool = False
+    wh: Warehouse, source_dir: str, run_id: str, fmt: str = "parquet", max_rejected: int | None = 0, reject_overlong: bool = False,
+    as_of: dt.date | None = None,
 ) -> list[StepResult]:
     """Store each extract as delivered, in its declared layout.
 
@@ -76,17 +77,18 @@ def _bronze_steps(
     def parquet(name: str) -> StepResult:
         rows = read_raw(wh.spark, folder, name)
         if not reject_overlong:
-            return timed_store(wh, "bronze", name, lambda: rows, run_id)
+            return timed_store(wh, "bronze", name, lambda: rows, run_id, checks=quality.row_checks("bronze", name, as_of))
         kept, rejected = split_overlong(rows, schemas.BRONZE[name])
-        return timed_store(wh, "bronze", name, lambda: kept, run_id, rejects=lambda: wh.set_aside(rejected, f"bronze/{name}", run_id))
+        return timed_store(wh, "bronze", name, lambda: kept, run_id, rejects=lambda: wh.set_aside(rejected, f"bronze/{name}", run_id),
+                           checks=quality.row_checks("bronze", name, as_of))
 
     def csv(name: str) -> StepResult:
-        return _store_csv(wh, name, f"{folder}/{SOURCE_FILES[name]}", run_id, max_rejected)
+        return _store_csv(wh, name, f"{folder}/{SOURCE_FILES[name]}", run_id, max_rejected, as_of)
 
     return _at_once(*(partial(csv if fmt == "csv" else parquet, name) for name in schemas.BRONZE_TABLES))
 
 
-def _store_csv(wh: Warehouse, name: str, path: str, run_id: str, max_rejected: int | None) -> StepResult:
+def _store_csv(wh: Warehouse, name: str, path: str, run_id: str, max_rejected: int | None, as_of: dt.date | None) -> StepResult:
     """Store the good lines of one extract and set the others aside, with file and reason.
 
     Rejects are counted while the good lines are written, so the files are only
@@ -109,7 +111,7 @@ def _store_csv(wh: Warehouse, name: str, path: str, run_id: str, max_rejected: i
             raise ValueError(f"{count} lines do not fit the declared layout, see {wh.quarantine_dir(f'csv/{name}', run_id)}")
         return count
 
-    return timed_store(wh, "bronze", name, good, run_id, rejects=set_aside)
+    return timed_store(wh, "bronze", name, good, run_id, rejects=set_aside, checks=quality.row_checks("bronze", name, as_of))
 
 
 def _silver_steps(
@@ -127,7 +129,8 @@ def _silver_steps(
 
         return build
 
-    return _at_once(*(partial(timed_store, wh, "silver", name, builder(name, job), run_id) for name, job in cleanse.SILVER_JOBS.items()))
+    return _at_once(*(partial(
+        timed_store, wh, "silver", name, builder(name, job), run_id, checks=quality.row_checks("silver", name, as_of)) for name, job in cleanse.SILVER_JOBS.items()))
 
 
 def _gold_steps(wh: Warehouse, run_id: str, as_of: dt.date | None = None, silver_run: str | None = None) -> list[StepResult]:
@@ -203,7 +206,8 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Full refresh, restartable: bronze, silver, gold star and the two reports.
 
-    Every step reads what this run stored, and a stopped run is only resumed
+    Quality checks of single rows are counted as tables are written and stored
+    as ``quality.load_checks``.  Every step reads what this run stored, and a stopped run is only resumed
     while the extracts' files are the same.  Returns (layer, table_name, rows)
     for the 17 stored tables.
     """
@@ -214,9 +218,11 @@ def refresh_warehouse(
     record = wh.start_run("refresh_warehouse", {"source_dir": source_dir, "as_of": day.isoformat(), "fmt": fmt, "extracts": state})
     run_id = record["run_id"]
     load_time = dt.datetime.fromisoformat(record["load_time"])
-    results = _bronze_steps(wh, source_dir, run_id, fmt, max_rejected)
+    results = _bronze_steps(wh, source_dir, run_id, fmt, max_rejected, as_of=day)
     results += _silver_steps(wh, day, load_time, run_id, bronze_run=run_id)
     results += _gold_steps(wh, run_id, day, silver_run=run_id)
+    violations = [(*name, count) for r in results for name, count in r.violations.items()]
+    wh.store("quality", "load_checks", spark.createDataFrame(violations, "check_name STRING, target STRING, violations BIGINT"), run_id)
     wh.finish_run(record)
     return _counts(spark, results, True, "rows")
 

@@ -30,6 +30,10 @@ def test_refresh_counts_match_queries(spark, workdir):
     fact = spark.table("gold.fact_sales")
     orphans = fact.where(F.col("customer_key").isNotNull()).join(spark.table("gold.dim_customers"), "customer_key", "left_anti")
     assert orphans.count() == 0
+    # Checks counted while writing agree with those that read the tables.
+    counted = {(r.check_name, r.target): r.violations for r in Warehouse(spark, workdir).read("quality", "load_checks").collect()}
+    full = {(r.check_name, r.target): r.violations for r in from_raw.run_quality_checks(spark, SMALL, as_of=AS_OF).collect()}
+    assert len(counted) == 12 and counted == {name: full[name] for name in counted} and sum(counted.values()) > 0
     inv = {(r.layer, r.table_name): r.rows for r in warehouse.table_inventory(spark, workdir).collect()}
     assert inv == out
 
