@@ -49,7 +49,15 @@ _SPOKEN_WORD = re.compile(rf"{_number}|plus ?", re.I)
 _GLYPH = re.compile("[" + "".join(_LOOKALIKE) + r"！-～٠-٩۰-۹०-९​-‍⁠﻿]")
 #: Every disguised address holds one of these.
 _HINT = re.compile(r"[\[({]\s*(?:dot|\.|at|@)\s*[\])}]|\s(?:dot|\.)\s|\s@|@\s|\sat\s+[A-Za-z0-9-]+\.[A-Za-z0-9]", re.I)
-_IP_HINT = re.compile(r"[0-9]\s*[\[({\s]\s*(?:dot|\.)\s*[\])}\s]\s*[0-9]", re.I)
+_IP_HINT = re.compile(r"[0-9](?:\s*+[\[({]\s*+|\s++)(?:dot|\.)(?:\s*+[\])}]\s*+|\s++)[0-9]", re.I)
+#: "look at example.com" names a site.  After these words a bare "at" makes an address only where one is announced.
+_BEFORE_SITES = frozenset(
+    "available based bought buy docs documentation download downloads find found here hosted info information it join live "
+    "look looked looking looks me meet more now online order page published read register see shop sign site sold start "
+    "store them this us visit website work worked working works".split())
+_BARE_AT = re.compile(r"([A-Za-z]+)\s+at\s+[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", re.I)
+_CUE = re.compile(r"\b(?:e-?mail(?:s|ed|ing)?|mail|write|writing|contact|reach|address|send|sent|message)\b", re.I)
+_CUE_REACH = 60
 _SPOKEN_HINT = re.compile(rf"\b(?:{_number})[ -](?:{_number})\b", re.I)
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -124,10 +132,16 @@ def _addresses(text: str) -> Iterator[re.Match]:
         if hint.start() >= end:
             start = max(end, text.rfind("\n", 0, hint.start()) + 1, hint.start() - 320)
             for m in _ADDRESS.finditer(text, start, hint.end() + 320):
-                yield m
+                if not _is_site(text, m):
+                    yield m
                 end = m.end()
 
 
+def _is_site(text: str, address: re.Match) -> bool:
+    bare = _BARE_AT.fullmatch(address[0])
+    return bool(bare) and bare[1].lower() in _BEFORE_SITES and not _CUE.search(text, max(0, address.start() - _CUE_REACH), address.start())
+
+
 def _plain_character(c: str) -> str:
     if c in _LOOKALIKE:
         return _LOOKALIKE[c]

@@ -28,6 +28,13 @@ def test_names_do_not_hide_the_article(spark):
     assert got == dict.fromkeys(range(len(pages)), "text")
 
 
+def test_quotes_in_attributes(spark):
+    pages = ["<article><p title=it's>Hello world</p><p>It isn't lost</p></article>", '<article><p title="a > b" x=\'">\'>Hello world</p><p>It isn\'t lost</p></article>',
+             '<article><p a"b>Hello world</p><p x=">It isn\'t lost</p></article>', "<article><p x = 'a>b' y=>Hello world</p><p>It isn't lost</article>"]
+    got = texts(spark, [(f"http://e{i}.example", f"<body>{p}<p>end</p></body>") for i, p in enumerate(pages)])
+    assert got == dict.fromkeys(range(len(pages)), "Hello world\nIt isn't lost")
+
+
 def test_slot_of_a_template_without_article(spark):
     page = lambda i: FRAME.format(i, f'<p>Welcome back</p><div class="text"><p>{"story " * 30}{i}</p></div>')
     got = texts(spark, [(f"http://b.example/{i}", page(i)) for i in range(5)])

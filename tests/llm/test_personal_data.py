@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from strata.llm.personal_data import KINDS, all_spans, find_personal_data, plain_spans, redact
 
@@ -46,10 +47,25 @@ def test_disguises_map_back_to_the_source():
         assert [f"see {text}, ok"[a:b] for a, _, b in all_spans(f"see {text}, ok")[1]] == [text]
     for text in ("open at 10.30 or at 6.30pm", "two @ 3.50 each", "he was at home. Then", "a 1 . 2 . 3 b", "300 dot 1 dot 1 dot 1"):
         assert all_spans(text)[1] == [], text
+    assert all_spans("look at example.com")[1] == all_spans("Looking at node.js now")[1] == []
+    assert redact_text("write jo at example.org or email us at example.com") == "write <EMAIL> or email <EMAIL>"
     assert [b for _, _, b in all_spans("jo@example.org . then")[1]] == [14]
     assert all_spans("meet me at noon. dot the letters one by one, two at a time")[1] == []
 
 
+def redact_text(text):
+    for start, _, end in reversed(all_spans(text)[1]):
+        text = text[:start] + "<EMAIL>" + text[end:]
+    return text
+
+
+def test_long_runs_of_white_space_take_no_time():
+    for gap in (" ", "\n", " ( "):
+        started = time.process_time()
+        assert all_spans("call 5" + gap * 1_000_000 + "6 dot 7")[1] == []
+        assert time.process_time() - started < 2
+
+
 def test_a_disguise_within_a_plain_match_is_masked_whole(spark):
     texts = ["jоe@example.org", "joe@mail.example.cоm", "joe@mail.example dot org", "joe@mail.exаmple.org"]  # some letters are Cyrillic
     df = spark.createDataFrame([(i, f"to {t}, ok") for i, t in enumerate(texts)], "doc_id long, text string")

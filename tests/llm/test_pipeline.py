@@ -13,4 +13,6 @@ def test_stages(spark, data_dir):
         counts.append(docs.count())
     assert counts == sorted(counts, reverse=True) and counts[2] < counts[1] and counts[-1] > 0
     assert docs.where("text RLIKE '[a-z]+@[a-z]+[.][a-z]+'").count() == 0
-    assert pipeline.STAGES[-1][1](spark, docs, folder).count() == counts[-1]
+    mix = pipeline.STAGES[-1][1](spark, docs, folder)
+    assert mix.columns == [*columns, "copies"] and mix.count() == counts[-1]
+    assert mix.where("copies > 0 AND text IS NOT NULL").count() > 0
