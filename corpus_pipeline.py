@@ -9,6 +9,7 @@ stage that fails is the only one to run again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.llm.decontamination import find_contamination
 from strata.llm.mixing import mix_sources
@@ -43,8 +44,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Decide how often the mix takes each document."""
-    return mix_sources(docs)
+    """Add to each document how often the mix takes it, as ``copies``.
+
+    Rows with the same id become one, taken as often as they were together.
+    """
+    mix = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.sum("copies").alias("copies"))
+    return docs.drop("copies").dropDuplicates(["doc_id"]).join(mix, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id")
 
 
 STAGES = [
