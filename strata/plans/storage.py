@@ -197,7 +197,8 @@ class Warehouse:
         Each name is a view over all folders of its table that keeps the runs
         listed in ``strata.published``.  Replacing that one small view is a
         single catalog change, so readers never see tables of two builds
-        together.  A view has the columns of the table's first folder.
+        together.  A view has the columns of the table's first folder that its
+        oldest version has too.
 
         A warehouse in the scratch folder shares no names: its tables become
         temporary views of the session, called ``fact_sales`` in the gold layer
@@ -220,7 +221,8 @@ class Warehouse:
         sql(f"CREATE OR REPLACE VIEW strata.published AS SELECT * FROM VALUES {rows} AS t(folder, runs)")
         for layer, table in tables:
             folder = self.table_dir(layer, table)
-            columns = self.spark.read.parquet(f"{folder}/{contents[f'{layer}.{table}'][0]}").columns
+            known = self.spark.read.parquet(folder).columns
+            columns = [c for c in self.spark.read.parquet(f"{folder}/{contents[f'{layer}.{table}'][0]}").columns if c in known]
             view = (f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM parquet.`{folder}` WHERE array_contains("
                     f"(SELECT first(runs) FROM strata.published WHERE folder = {_quoted(folder)}), CAST(run AS STRING))")
             if self._definition(f"{layer}.{table}") != view:
