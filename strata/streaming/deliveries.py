@@ -153,7 +153,7 @@ class SalesStream:
         return monthly_totals(_stored(self.spark, self.month_orders, MONTH_ORDERS))
 
     def stored_monthly(self) -> DataFrame:
-        return _stored(self.spark, self.monthly_path, MONTHLY)
+        return _stored(self.spark, self.monthly_path, MONTHLY).select(*MONTHLY.fieldNames())
 
 
 def monthly_totals(month_orders: DataFrame) -> DataFrame:

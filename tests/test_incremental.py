@@ -164,6 +164,7 @@ def test_stream_that_starts_without_sales(spark, lines, tmp_path):
         stream.start(delivered_lines_stream(spark, f"{landing}/*")).awaitTermination()
         if not n:
             assert stream.table().count() == stream.stored_monthly().count() == 0
+            assert stream.stored_monthly().columns == stream.monthly().columns
     nothing = cleanse.silver_sales(read_raw(spark, SMALL, "crm_sales_details")).limit(0)
     expected = incremental.append_sales_deliveries(nothing, lines).select(*stream.table().columns)
     assert _sorted(stream.table()) == _sorted(expected)
