@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.operators import analyses, cleanse, distinct, explore, orders, quality, reports
+from strata.operators import analyses, cleanse, customers, distinct, explore, orders, quality, reports
 from strata.operators.star import CUSTOMER, PRODUCT
-from strata.plans import incremental, warehouse
+from strata.plans import compaction, incremental, warehouse
 from strata.plans.storage import Warehouse, new_run_id, timed_store
 from strata.plans.layers import bronze_layer, run_date, silver_from_raw, star_from_raw
 from strata.session import materialize, scratch_path
@@ -343,6 +344,18 @@ def forecast_product_demand(spark: SparkSession, source_dir: str, from_month: st
     return orders.forecast_product_demand(silver_sales(spark, source_dir), from_month)
 
 
+def forecast_customer_value(spark: SparkSession, source_dir: str, from_date: str = "2023-01-01") -> DataFrame:
+    return customers.forecast_value(silver_sales(spark, source_dir), from_date)
+
+
+def recommend_products(spark: SparkSession, source_dir: str, from_date: str = "2023-01-01", n: int = 10) -> DataFrame:
+    return customers.recommend_products(silver_sales(spark, source_dir), from_date, n)
+
+
+def find_duplicate_customers(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    return customers.find_duplicates(star_from_raw(spark, source_dir, as_of).dim_customers)
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.products_bought_together(read_raw(spark, source_dir, "crm_sales_details"))
 
@@ -448,6 +461,24 @@ def upsert_customer_deliveries(spark: SparkSession, source_dir: str, root: str |
     return merger.table()
 
 
+def compact_warehouse(
+    spark: SparkSession, source_dir: str, root: str | None = None, target_bytes: int = compaction.TARGET_BYTES,
+    min_age: dt.timedelta = compaction.MIN_AGE, runs: int = 4,
+) -> DataFrame:
+    """Applies sales and customer deliveries in several runs, as they came in, then merges the small files they left."""
+    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    if wh.current_version("silver", "crm_sales_details") is None:
+        timed_store(wh, "silver", "crm_sales_details", lambda: silver_sales(spark, source_dir), new_run_id())
+    sales, merger = incremental.SalesAppender(wh), incremental.CustomerMerger(wh)
+    merger.initialise(silver_customers(spark, source_dir))
+    lines = read_extract_lines(spark, source_dir)
+    ends = lines.agg(F.percentile_approx("delivered_at", [n / runs for n in range(1, runs)])).first()[0] or []
+    for arrived in [*(lines.where(F.col("delivered_at") <= F.lit(end)) for end in ends), lines]:
+        sales.apply(arrived)
+        merger.apply(arrived)
+    return compaction.compact_tables(wh, target_bytes, min_age)
+
+
 def refresh_fact_months(spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
     """Builds the star, stores the fact by month, appends delivered sales and rewrites the months they touch."""
     root = root or scratch_path(spark, "warehouse")

@@ -11,8 +11,9 @@ Readers follow the record with the highest number.  A job first writes its
 folders and then, in one new record, switches one or several tables to them, so
 tables that belong together change together and a job that stops before changes
 nothing.  An append adds a folder to a table.  One job writes to a warehouse at
-a time.  Folders are never deleted by the library; those that no record in use
-names can be removed by the operator's retention policy.
+a time.  ``remove_unused`` deletes folders that no table uses any more, but only
+those that the same ``Warehouse`` object wrote; older ones are left to the
+operator's retention policy.
 
 File-system calls go through Hadoop's ``FileSystem`` so the same code works on
 local disks, HDFS and object stores.
@@ -67,6 +68,8 @@ class Warehouse:
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         # One job may write several tables at the same time; records and names change one after the other.
         self._lock = threading.RLock()
+        # Folders that this object made, by table and run.
+        self._made: set[str] = set()
 
     # --- file system -------------------------------------------------------
 
@@ -169,6 +172,8 @@ class Warehouse:
         path = self.version_dir(layer, table, run_id)
         if self.committed(layer, table, run_id):
             return self.spark.read.parquet(path).count()
+        if not self._exists(path):
+            self._made.add(path)
         seen = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         (writer.partitionBy(*by) if by else writer).parquet(path)
@@ -191,6 +196,32 @@ class Warehouse:
         """
         self.switch({(layer, table): [f"run={run_id}"], (f"{layer}_applied", table): []})
 
+    def data_files(self, layer: str, table: str, parts: list[str]) -> tuple[int, int]:
+        """Number and total size of the data files in some folders of a table."""
+        count = size = 0
+        for part in parts:
+            files = self._fs.listFiles(self._Path(f"{self.table_dir(layer, table)}/{part}"), True)
+            while files.hasNext():
+                file = files.next()
+                if not file.getPath().getName().startswith(("_", ".")):
+                    count, size = count + 1, size + file.getLen()
+        return count, size
+
+    def remove_unused(self, min_age: dt.timedelta) -> list[str]:
+        """Delete folders that this object wrote, no table uses and are older than ``min_age``; returns them."""
+        with self._lock:
+            used = {part.split("/")[0] for parts in self.contents().values() for part in parts}
+            oldest = (time.time() - min_age.total_seconds()) * 1000
+            removed = []
+            for path in sorted(self._made):
+                done = self._Path(f"{path}/_SUCCESS")
+                unused = path.rsplit("/", 1)[1] not in used and self._fs.exists(done)
+                if unused and self._fs.getFileStatus(done).getModificationTime() <= oldest:
+                    self._fs.delete(self._Path(path), True)
+                    self._made.discard(path)
+                    removed.append(path)
+            return removed
+
     def publish(self, *tables: tuple[str, str]) -> None:
         """Make the current contents of tables readable as ``layer.table`` in the session catalog, all at once.
 
