@@ -22,7 +22,7 @@ def compact_tables(wh: Warehouse, target_bytes: int = TARGET_BYTES, min_age: dt.
     Afterwards a table has at most ``1 + 2 * bytes / target_bytes`` files.
     Readers switch to the new files at once; a job that stops earlier has
     changed nothing and can start again.  Deliveries count as applied as before.
-    Of the folders that no table uses any more, those that ``wh`` itself wrote
+    Of the folders that no table uses any more, those that this process wrote
     are deleted once they are older than ``min_age``.
 
     Returns for each table its rows, its data files before and after, and

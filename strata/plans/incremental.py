@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata import schemas
 from strata.operators import cleanse
+from strata.operators.erasure import without_erased
 from strata.operators.star import fact_sales
 from strata.plans.storage import Warehouse, new_run_id
 from strata.session import materialize
@@ -92,7 +93,7 @@ class SalesAppender:
         batch = new_run_id()
         lines = extract_lines.join(todo, ["file_name", "delivered_at"], "left_semi")
         classified = extracts.classify_sales_lines(lines)
-        good = cleansed_delivered_sales(classified.where(F.col("reason").isNull()))
+        good = without_erased(self.TABLE, cleansed_delivered_sales(classified.where(F.col("reason").isNull())), self.wh.erased())
         stamped = good.select(*SALES_COLUMNS, cleanse.load_time_column(None).alias("dwh_create_date"), "source_file", "source_line")
         self.wh.write("silver", self.TABLE, stamped, batch)
         classified.where(F.col("reason").isNotNull()).select(
@@ -245,6 +246,7 @@ class CustomerMerger:
         self.wh.publish(("silver", self.TABLE))
 
     def _write_merged(self, candidates: DataFrame, batch: str) -> None:
+        candidates = without_erased(self.TABLE, candidates, self.wh.erased())
         existing = self.wh.read("silver", self.TABLE)
         if "_src" not in existing.columns:
             existing = with_provenance(existing)

@@ -12,8 +12,8 @@ folders and then, in one new record, switches one or several tables to them, so
 tables that belong together change together and a job that stops before changes
 nothing.  An append adds a folder to a table.  One job writes to a warehouse at
 a time.  ``remove_unused`` deletes folders that no table uses any more, but only
-those that the same ``Warehouse`` object wrote; older ones are left to the
-operator's retention policy.
+those that the same process wrote; older ones are left to the operator's
+retention policy.
 
 File-system calls go through Hadoop's ``FileSystem`` so the same code works on
 local disks, HDFS and object stores.
@@ -41,6 +41,10 @@ LOG_SCHEMA = (
 )
 
 
+#: Table folders that this process made.
+_MADE: set[str] = set()
+
+
 def new_run_id() -> str:
     """Sortable, unique run id: UTC time to the microsecond plus a random suffix."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -68,8 +72,6 @@ class Warehouse:
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         # One job may write several tables at the same time; records and names change one after the other.
         self._lock = threading.RLock()
-        # Folders that this object made, by table and run.
-        self._made: set[str] = set()
 
     # --- file system -------------------------------------------------------
 
@@ -173,7 +175,7 @@ class Warehouse:
         if self.committed(layer, table, run_id):
             return self.spark.read.parquet(path).count()
         if not self._exists(path):
-            self._made.add(path)
+            _MADE.add(path)
         seen = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         (writer.partitionBy(*by) if by else writer).parquet(path)
@@ -207,21 +209,30 @@ class Warehouse:
                     count, size = count + 1, size + file.getLen()
         return count, size
 
+    def unused(self) -> list[str]:
+        """Folders of stored tables that no table uses any more."""
+        contents = self.contents()
+        used = {part.split("/")[0] for parts in contents.values() for part in parts}
+        folders = [self.table_dir(*name.split(".", 1)) for name in contents]
+        return [f"{folder}/{run}" for folder in folders for run in self._children(folder) if run.startswith("run=") and run not in used]
+
     def remove_unused(self, min_age: dt.timedelta) -> list[str]:
-        """Delete folders that this object wrote, no table uses and are older than ``min_age``; returns them."""
+        """Delete unused folders that this process wrote and that are older than ``min_age``; returns them."""
         with self._lock:
-            used = {part.split("/")[0] for parts in self.contents().values() for part in parts}
             oldest = (time.time() - min_age.total_seconds()) * 1000
             removed = []
-            for path in sorted(self._made):
+            for path in self.unused():
                 done = self._Path(f"{path}/_SUCCESS")
-                unused = path.rsplit("/", 1)[1] not in used and self._fs.exists(done)
-                if unused and self._fs.getFileStatus(done).getModificationTime() <= oldest:
+                if path in _MADE and self._fs.exists(done) and self._fs.getFileStatus(done).getModificationTime() <= oldest:
                     self._fs.delete(self._Path(path), True)
-                    self._made.discard(path)
+                    _MADE.discard(path)
                     removed.append(path)
             return removed
 
+    def erased(self) -> DataFrame | None:
+        """Ids and keys of erased customers, whom no load may bring back; None if there are none."""
+        return self.read("erased", "customers") if self.parts("erased", "customers") else None
+
     def publish(self, *tables: tuple[str, str]) -> None:
         """Make the current contents of tables readable as ``layer.table`` in the session catalog, all at once.
 

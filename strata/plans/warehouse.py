@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import warnings
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators import cleanse, quality, reports
+from strata.operators.erasure import CUSTOMER_TABLES, erased_keys, mark_erased, without_erased
 from strata.operators.star import dim_customers, dim_products, fact_sales
 from strata.plans.incremental import CustomerMerger, SalesAppender
 from strata.plans.layers import files_state, run_date
@@ -75,7 +77,7 @@ def _bronze_steps(
     folder = source_dir.rstrip("/")
 
     def parquet(name: str) -> StepResult:
-        rows = read_raw(wh.spark, folder, name)
+        rows = without_erased(name, read_raw(wh.spark, folder, name), wh.erased())
         if not reject_overlong:
             return timed_store(wh, "bronze", name, lambda: rows, run_id, checks=quality.row_checks("bronze", name, as_of))
         kept, rejected = split_overlong(rows, schemas.BRONZE[name])
@@ -101,7 +103,7 @@ def _store_csv(wh: Warehouse, name: str, path: str, run_id: str, max_rejected: i
 
     def good() -> DataFrame:
         lines = checked if seen is None else checked.observe(seen, F.count_if(bad).alias("rejected"))
-        return lines.where(~bad).select(*schemas.BRONZE[name].fieldNames())
+        return without_erased(name, lines.where(~bad).select(*schemas.BRONZE[name].fieldNames()), wh.erased())
 
     def set_aside() -> int:
         if seen is not None and not seen.get["rejected"]:
@@ -242,6 +244,63 @@ def refresh_from_deliveries(
     return wh.read("gold", "report_customers")
 
 
+def erase_customers(spark: SparkSession, root: str, requested: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Erase customers, given by ``id``, from all stored tables; their sales lines stay without a customer.
+
+    Bronze loses their rows, and silver, star and reports are built anew from
+    it, so delivered files count as pending again.  Ids and keys of erased
+    customers are kept, and later loads leave them out.  A run that stops is
+    resumed when it is started again with the same ids.
+
+    Older versions of the tables are deleted if this process wrote them; a
+    warning names the folders of others that are left to delete.  Returns for
+    each stored table its rows and how many were erased: rows removed, or sales
+    lines that lost their customer; NULL for gold tables.
+    """
+    wh, day = Warehouse(spark, root), run_date(as_of)
+    ids = requested.select(F.col("id").cast("bigint").alias("id")).dropna().distinct()
+    digest = ids.agg(F.count("*"), F.sum(F.xxhash64("id").cast("decimal(38,0)"))).first()
+    record = wh.start_run("erase_customers", {"as_of": day.isoformat(), "requested": [str(v) for v in digest]})
+    run_id, load_time = record["run_id"], dt.datetime.fromisoformat(record["load_time"])
+    changing = [(layer, name) for layer in ("bronze", "silver") for name in CUSTOMER_TABLES]
+    if f"run={run_id}" not in wh.parts("erased", "customers"):
+        erased, earlier = erased_keys(ids, wh.read("bronze", "crm_cust_info")), wh.erased()
+        wh.write("erased", "customers", erased if earlier is None else erased.unionByName(earlier).distinct(), run_id)
+        # What the tables were before is noted too, so a resumed run still counts from there.
+        before = {(f"before_{layer}", name): wh.parts(layer, name) for layer, name in changing}
+        wh.switch({("erased", "customers"): [f"run={run_id}"]} | before)
+    erased = wh.erased()
+
+    def bronze(name: str) -> StepResult:
+        old = wh.read("bronze", name, wh.parts("before_bronze", name))
+        return timed_store(wh, "bronze", name, lambda: without_erased(name, old, erased), run_id, switch=False)
+
+    def lost(layer: str, name: str, parts: list[str]) -> int:
+        held = F.count("sls_cust_id" if name == "crm_sales_details" else "*")
+        old, new = (wh.read(layer, name, p).agg(held).first()[0] for p in (wh.parts(f"before_{layer}", name), parts))
+        return old - new
+
+    _at_once(*(partial(bronze, name) for name in CUSTOMER_TABLES))
+    counts = {("bronze", name): lost("bronze", name, [f"run={run_id}"]) for name in CUSTOMER_TABLES}
+    # Deliveries may have brought customers that bronze never had.
+    delivered = (mark_erased(n, wh.read("silver", n), erased).where("erased") for n in ("crm_cust_info", "crm_sales_details"))
+    if any(counts.values()) or not all(rows.isEmpty() for rows in delivered):
+        by_month = [("gold", "fact_by_month"), ("held_sales", "fact_by_month"), ("keyed_with", "dim_products"), ("keyed_with", "dim_customers")]
+        wh.switch({("bronze", name): [f"run={run_id}"] for name in CUSTOMER_TABLES} | {table: [] for table in by_month})
+        wh.publish(*(("bronze", name) for name in CUSTOMER_TABLES))
+        _silver_steps(wh, day, load_time, run_id)
+        _gold_steps(wh, run_id, day)
+    counts |= {("silver", name): lost("silver", name, wh.parts("silver", name)) for name in CUSTOMER_TABLES}
+    wh.switch({(f"before_{layer}", name): [] for layer, name in changing})
+    wh.finish_run(record)
+    wh.remove_unused(dt.timedelta(0))
+    if left := wh.unused():
+        warnings.warn(f"folders that may still hold erased customers: {', '.join(left)}", stacklevel=2)
+    rows = [(layer, name, wh.read(layer, name).count(), None if layer == "gold" else counts.get((layer, name), 0))
+            for layer in LAYERS for name in wh.tables(layer)]
+    return spark.createDataFrame(rows, "layer STRING, table_name STRING, rows BIGINT, erased_rows BIGINT")
+
+
 LAYERS = ("bronze", "silver", "gold")
 
 

@@ -51,6 +51,7 @@ def test_lines_a_fact_lacks_stay_apart(spark, workdir):
     assert _rows(open_reader) == _rows(wh.read("silver", "crm_sales_details")) == _rows(spark.range(9))
     compact_tables(wh)
     assert wh.parts("silver", "crm_sales_details") == parts  # nothing left to merge
-    assert Warehouse(spark, workdir).remove_unused(dt.timedelta(0)) == []  # made by another object
-    assert len(wh.remove_unused(dt.timedelta(0))) == 3
+    spark.range(1).write.parquet(f"{workdir}/silver/crm_sales_details/run=other")  # not made by the library
+    assert wh.remove_unused(dt.timedelta(days=1)) == [] and len(wh.remove_unused(dt.timedelta(0))) == 3
+    assert [path.rsplit("/", 1)[1] for path in wh.unused()] == ["run=other"]
     assert _rows(wh.read("silver", "crm_sales_details")) == _rows(spark.range(9))
