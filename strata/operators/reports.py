@@ -3,19 +3,24 @@
 Each report aggregates the dated fact on the surrogate key first (two exact
 distinct counts, sums and date bounds), then joins the dimension's
 attributes to the aggregated rows and derives bands, recency and ratios.
+The fact is read once for the sums and once for each distinct count, so it
+should be a stored table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import int_div, months_between_boundaries, round_half_away, years_between
 from strata.operators.analyses import dated, segment_customers
 from strata.operators.cleanse import as_of_column
 
+#: What the reports read of the sales fact.
+FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity")
+
 #: Product performance thresholds on total sales.
 HIGH_PERFORMER_SALES = 50000
 MID_PERFORMER_SALES = 10000
@@ -36,14 +41,27 @@ def _ratio(total: str, den: str, zero_value: F.Column) -> F.Column:
     return F.when(F.col(den) == 0, zero_value).otherwise(int_div(F.col(total), F.col(den)))
 
 
+def _per_key(lines: DataFrame, key: str, distinct: dict[str, str], *measures: Column) -> DataFrame:
+    """``measures`` of the lines of each ``key``, and how many different values some columns have.
+
+    ``distinct`` names each count and its column.  Several distinct counts in one
+    aggregate would shuffle every line once for each, with room for all sums.
+    Here a line's key and one value are shuffled, and sums only once they are made.
+    """
+    rows = lines
+    for name, column in distinct.items():
+        values = lines.select(key, F.col(column).alias(f"_{name}")).where(F.col(column).isNotNull()).distinct()
+        rows = rows.unionByName(values, allowMissingColumns=True)
+    return rows.groupBy(key).agg(*measures, *(F.count(f"_{name}").alias(name) for name in distinct))
+
+
 def report_customers(fact: DataFrame, dim_customers: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Customer report: age band, order totals, recency, lifespan, segment and spend ratios."""
     day = as_of_column(as_of)
-    per = dated(fact).groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("total_orders"),
+    per = _per_key(
+        dated(fact), "customer_key", {"total_orders": "order_number", "total_products": "product_key"},
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.count_distinct("product_key").alias("total_products"),
         F.min("order_date").alias("_first"),
         F.max("order_date").alias("last_order_date"),
     )
@@ -87,11 +105,10 @@ def report_products(fact: DataFrame, dim_products: DataFrame, as_of: dt.date | s
     """Product report: recency, performance segment, lifespan, counts and price and revenue ratios."""
     day = as_of_column(as_of)
     unit_price = F.when(F.col("quantity") != 0, F.col("sales_amount") / F.col("quantity"))
-    per = dated(fact).groupBy("product_key").agg(
+    per = _per_key(
+        dated(fact), "product_key", {"total_orders": "order_number", "total_customers": "customer_key"},
         F.max("order_date").alias("last_sales_date"),
         F.min("order_date").alias("_first"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.avg(unit_price).alias("_avg_price"),

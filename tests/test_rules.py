@@ -155,6 +155,21 @@ def test_product_segments(spark):
     assert got[0].avg_selling_price == 4999.5 and got[9].avg_selling_price is None
 
 
+def test_reports_count_distinct_values_without_repeating_lines(spark):
+    # Made-up lines for the test: an order twice, and lines without order, customer or product.
+    fact = spark.createDataFrame(
+        [("a", 1, 1, D(2001, 1, 1), 5, 1), ("a", 1, 1, D(2001, 1, 1), 5, 1), ("b", 1, 2, D(2001, 2, 1), 5, 1), (None, 1, None, D(2001, 3, 1), 5, 1),
+         ("b", None, 2, D(2001, 1, 1), 5, 1), (None, 2, None, D(2001, 1, 1), 5, 1), ("c", 1, 3, None, 5, 1)],
+        "order_number STRING, product_key BIGINT, customer_key BIGINT, order_date DATE, sales_amount INT, quantity INT")
+    products = spark.createDataFrame([(1, "p", "c", "s", 1)], "product_key BIGINT, product_name STRING, category STRING, subcategory STRING, cost INT")
+    customers = spark.createDataFrame([(1, "C1", "A", "B", None)], "customer_key BIGINT, customer_number STRING, first_name STRING, last_name STRING, birthdate DATE")
+    by_product, by_customer = reports.report_products(fact, products, "2002-01-01"), reports.report_customers(fact, customers, "2002-01-01")
+    assert {r.product_key: (r.total_orders, r.total_customers, r.total_sales) for r in by_product.collect()} == {1: (2, 2, 20), 2: (0, 0, 5), None: (1, 1, 5)}
+    assert {r.customer_key: (r.total_orders, r.total_products, r.total_sales) for r in by_customer.collect()} == {1: (1, 1, 10), 2: (1, 1, 10), None: (0, 2, 10)}
+    for report in (by_product, by_customer):
+        assert "Expand" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_column_profile_of_every_raw_table(spark, data_dir):
     import os
 
