@@ -177,7 +177,7 @@ class Warehouse:
         if not self._exists(path):
             _MADE.add(path)
         seen = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "zstd")
         (writer.partitionBy(*by) if by else writer).parquet(path)
         return int(seen.get["rows"])
 

@@ -38,6 +38,12 @@ def test_refresh_counts_match_queries(spark, workdir):
     assert inv == out
 
 
+def test_stored_tables_are_compressed_with_zstd(spark, workdir):
+    Warehouse(spark, workdir).store("gold", "numbers", spark.range(3), "one")
+    files = [f for f in os.listdir(f"{workdir}/gold/numbers/run=one") if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_resume_after_stop_gives_same_tables(spark, workdir, monkeypatch, tmp_path):
     real = warehouse.dim_products
 
