@@ -3,24 +3,28 @@
 Each report aggregates the dated fact on the surrogate key first (two exact
 distinct counts, sums and date bounds), then joins the dimension's
 attributes to the aggregated rows and derives bands, recency and ratios.
-The fact is read once for the sums and once for each distinct count, so it
-should be a stored table.
+The fact is read several times, for the sums and for the distinct counts, so
+it should be a stored table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import int_div, months_between_boundaries, round_half_away, years_between
 from strata.operators.analyses import dated, segment_customers
 from strata.operators.cleanse import as_of_column
+from strata.session import materialize
 
 #: What the reports read of the sales fact.
 FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity")
 
+#: A key with more lines than this is counted by several tasks.
+CROWDED = 1_000_000
+
 #: Product performance thresholds on total sales.
 HIGH_PERFORMER_SALES = 50000
 MID_PERFORMER_SALES = 10000
@@ -44,15 +48,31 @@ def _ratio(total: str, den: str, zero_value: F.Column) -> F.Column:
 def _per_key(lines: DataFrame, key: str, distinct: dict[str, str], *measures: Column) -> DataFrame:
     """``measures`` of the lines of each ``key``, and how many different values some columns have.
 
-    ``distinct`` names each count and its column.  Several distinct counts in one
-    aggregate would shuffle every line once for each, with room for all sums.
-    Here a line's key and one value are shuffled, and sums only once they are made.
+    ``distinct`` names each count and its column.  Lines meet the others of
+    their key in one task, with the counted columns only, and are sorted there to
+    count the first line of each value.  So they are shuffled once for all counts,
+    and no task holds the lines it reads.  Keys with more than ``CROWDED`` lines are
+    spread over tasks by the values instead, which shuffles them for each count.
     """
-    rows = lines
+    values = lines.select(key, *distinct.values())
+    sizes = lines.groupBy(F.col(key).alias("_crowded")).count()
+    crowded = materialize(sizes.where(F.col("count") > CROWDED).select("_crowded"), "crowded_keys")
+    counts = []
+    if not crowded.isEmpty():
+        same = F.col(key).eqNullSafe(F.col("_crowded"))
+        for name, column in distinct.items():
+            pairs = values.join(F.broadcast(crowded), same, "left_semi").select(key, column).where(F.col(column).isNotNull()).distinct()
+            counts.append(pairs.groupBy(key).agg(F.count("*").alias(name)))
+        values = values.join(F.broadcast(crowded), same, "left_anti")
+    together = values.repartition(key)
     for name, column in distinct.items():
-        values = lines.select(key, F.col(column).alias(f"_{name}")).where(F.col(column).isNotNull()).distinct()
-        rows = rows.unionByName(values, allowMissingColumns=True)
-    return rows.groupBy(key).agg(*measures, *(F.count(f"_{name}").alias(name) for name in distinct))
+        place = F.row_number().over(Window.partitionBy(key, column).orderBy(column))
+        together = together.withColumn(name, (place == 1) & F.col(column).isNotNull())
+    counts.append(together.groupBy(key).agg(*(F.count_if(name).alias(name) for name in distinct)))
+    rows = lines
+    for count in counts:
+        rows = rows.unionByName(count, allowMissingColumns=True)
+    return rows.groupBy(key).agg(*measures, *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in distinct))
 
 
 def report_customers(fact: DataFrame, dim_customers: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """Hand-written cases for every cleansing, star and report rule, including edge values."""
 
 import datetime as dt
+import re
 
+from pyspark.sql import functions as F
 
 from strata.functions import int_div, months_between_boundaries, parse_yyyymmdd, percent_text
 from strata.operators import analyses, cleanse, reports
@@ -170,6 +172,26 @@ def test_reports_count_distinct_values_without_repeating_lines(spark):
         assert "Expand" not in report._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_reports_shuffle_lines_by_their_key_only(spark, monkeypatch):
+    # Made-up lines for the test: many orders of one product, and lines without a customer.
+    lines = spark.range(400).selectExpr(
+        "concat('o', id % 150) AS order_number", "CASE WHEN id % 4 = 0 THEN id % 7 ELSE 50 END AS product_key", "nullif(id % 9, 3) AS customer_key",
+        "DATE'2001-01-01' AS order_date", "5 AS sales_amount", "1 AS quantity")
+    products = spark.createDataFrame([(50, "p", "c", "s", 1)], "product_key BIGINT, product_name STRING, category STRING, subcategory STRING, cost INT")
+    expected = {r[0]: tuple(r)[1:] for r in lines.groupBy("product_key").agg(
+        F.countDistinct("order_number"), F.countDistinct("customer_key"), F.sum("sales_amount")).collect()}
+    report = reports.report_products(lines, products, "2002-01-01")
+    dealt_by = re.findall(r"hashpartitioning\(([^)]*)\)", report._jdf.queryExecution().executedPlan().toString())
+    assert dealt_by and all(len(columns.split(",")) == 2 for columns in dealt_by)  # one column, and the number of partitions
+    monkeypatch.setattr(reports, "CROWDED", 60)
+    for rows in (report, reports.report_products(lines, products, "2002-01-01")):
+        assert {r.product_key: (r.total_orders, r.total_customers, r.total_sales) for r in rows.collect()} == expected
+    customers = spark.createDataFrame([(1, "C1", "A", "B", None)], "customer_key BIGINT, customer_number STRING, first_name STRING, last_name STRING, birthdate DATE")
+    monkeypatch.setattr(reports, "CROWDED", 44)  # some customers and the lines without one have more lines, others fewer
+    by_customer = {r[0]: tuple(r)[1:] for r in lines.groupBy("customer_key").agg(F.countDistinct("order_number"), F.countDistinct("product_key")).collect()}
+    assert {r.customer_key: (r.total_orders, r.total_products) for r in reports.report_customers(lines, customers, "2002-01-01").collect()} == by_customer
+
+
 def test_column_profile_of_every_raw_table(spark, data_dir):
     import os
 
