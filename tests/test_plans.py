@@ -42,6 +42,8 @@ def test_fact_lookups_spread_null_keys(spark):
     df = fact_sales(sales, products, customers)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "xxhash64" in plan and "coalesce" in plan
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 2 and not any("isnotnull" in line for line in joins)  # keys are not shuffled beside their copies
     row = df.first()
     assert row.product_key is None and row.customer_key is None
 
