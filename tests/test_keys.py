@@ -33,3 +33,10 @@ def test_large_group_of_copies(spark):
     assert [r.k for r in keyed] == list(range(1, 3001))
     assert [r.v for r in keyed][:1000] == [-1] * 1000
     assert [r.v for r in keyed][1000:] == sorted(r.v for r in keyed if r.v != -1)
+
+
+def test_few_copies_stay_in_their_tasks(spark):
+    df = spark.createDataFrame([(1,), (1,), (2,)], "v INT")
+    keyed = dense_keys(df, [F.col("v").asc()], "k")
+    assert "Repartition" not in keyed._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.k, r.v) for r in keyed.collect()) == [(1, 1), (2, 1), (3, 2)]
