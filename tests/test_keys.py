@@ -2,6 +2,9 @@
 
 from pyspark.sql import functions as F
 
+import pytest
+
+from strata.operators import joins
 from strata.operators.keys import dense_keys
 
 
@@ -38,5 +41,30 @@ def test_large_group_of_copies(spark):
 def test_few_copies_stay_in_their_tasks(spark):
     df = spark.createDataFrame([(1,), (1,), (2,)], "v INT")
     keyed = dense_keys(df, [F.col("v").asc()], "k")
-    assert "Repartition" not in keyed._jdf.queryExecution().optimizedPlan().toString()
+    plan = keyed._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan and "_copies" not in plan.split("Join")[0]  # no running sum over copies
     assert sorted((r.k, r.v) for r in keyed.collect()) == [(1, 1), (2, 1), (3, 2)]
+
+
+@pytest.mark.parametrize("most", [joins.MOST_BLOCKS, 0])
+def test_numbers_are_looked_up_like_any_key(spark, monkeypatch, most):
+    monkeypatch.setattr(joins, "MOST_BLOCKS", most)
+    pairs = [(i, n) for n, i in enumerate([-70, -64, -1, 0, 5, 63, 64, 127], 1)]  # keys in order
+    pairs += [(200, 10), (200, 11), (201, 12), (260, 30), (261, 20), (330, None), (None, 40)]  # repeated, out of order, without a value or key
+    right = spark.createDataFrame(pairs, "id INT, k BIGINT")
+    asked = [None, *range(-130, 400), 5, 200]
+    left = spark.createDataFrame([(i,) for i in asked], "own INT")
+    found = joins.number_lookup(left, "own", right, "id", "k", ["own"])
+    expected = [(i, k) for i in asked for k in [k for id, k in pairs if id == i and i is not None] or [None]]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_lines_stay_where_they_are_to_find_customers(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        right = spark.range(1, 50_001).selectExpr("CAST(id + 10000 AS INT) AS id", "id AS k")
+        found = joins.number_lookup(spark.range(20_000).selectExpr("CAST(id AS INT) AS own"), "own", right, "id", "k", ["own"])
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.where("k IS NOT NULL").agg(F.count("*"), F.sum(F.col("own") - F.col("k"))).first()[:] == (9999, 99_990_000)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
