@@ -10,8 +10,9 @@ it should be a stored table.
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from strata.functions import int_div, months_between_boundaries, round_half_away, years_between
@@ -24,6 +25,8 @@ FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "sa
 
 #: A key with more lines than this is counted by several tasks.
 CROWDED = 1_000_000
+#: Lines that a task sorts for the other keys, unless that takes more tasks than the session's shuffles have.
+LINES_A_TASK = 250_000
 
 #: Product performance thresholds on total sales.
 HIGH_PERFORMER_SALES = 50000
@@ -55,8 +58,10 @@ def _per_key(lines: DataFrame, key: str, distinct: dict[str, str], *measures: Co
     spread over tasks by the values instead, which shuffles them for each count.
     """
     values = lines.select(key, *distinct.values())
-    sizes = lines.groupBy(F.col(key).alias("_crowded")).count()
-    crowded = materialize(sizes.where(F.col("count") > CROWDED).select("_crowded"), "crowded_keys")
+    seen = Observation()
+    sums = lines.groupBy(key).agg(*measures, F.count("*").alias("_lines")).observe(seen, F.sum("_lines").alias("lines"))
+    sums = materialize(sums, "sums_per_key")
+    crowded = sums.where(F.col("_lines") > CROWDED).select(F.col(key).alias("_crowded"))
     counts = []
     if not crowded.isEmpty():
         same = F.col(key).eqNullSafe(F.col("_crowded"))
@@ -64,15 +69,19 @@ def _per_key(lines: DataFrame, key: str, distinct: dict[str, str], *measures: Co
             pairs = values.join(F.broadcast(crowded), same, "left_semi").select(key, column).where(F.col(column).isNotNull()).distinct()
             counts.append(pairs.groupBy(key).agg(F.count("*").alias(name)))
         values = values.join(F.broadcast(crowded), same, "left_anti")
-    together = values.repartition(key)
+    # Left to itself, Spark joins partitions up to a compressed size, however many lines that is.
+    most = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = values.repartition(max(1, min(most, ceil((seen.get["lines"] or 0) / LINES_A_TASK))), key)
     for name, column in distinct.items():
         place = F.row_number().over(Window.partitionBy(key, column).orderBy(column))
         together = together.withColumn(name, (place == 1) & F.col(column).isNotNull())
     counts.append(together.groupBy(key).agg(*(F.count_if(name).alias(name) for name in distinct)))
-    rows = lines
+    rows = sums.drop("_lines")
+    summed = [name for name in rows.columns if name != key]
     for count in counts:
         rows = rows.unionByName(count, allowMissingColumns=True)
-    return rows.groupBy(key).agg(*measures, *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in distinct))
+    # Each key has one row with its sums, and one with each count or with all.
+    return rows.groupBy(key).agg(*(F.max(name).alias(name) for name in summed), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in distinct))
 
 
 def report_customers(fact: DataFrame, dim_customers: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
